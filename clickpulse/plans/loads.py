@@ -43,6 +43,11 @@ from clickpulse.sources import ledger_store
 from clickpulse.sources import warehouse
 
 
+def _day(value) -> "F.Column":
+    """A date literal from a ``date`` or ISO text (any year)."""
+    return F.lit(str(value)).cast("date")
+
+
 class RunRecorder:
     """Records one run's states in the ledger: started, then success or failed."""
 
@@ -160,7 +165,7 @@ def ingest(
         warehouse.register_table(spark, req.database, req.table, req.warehouse_path)
         source = raw if raw is not None else csv_source.read_raw_csv(spark, list(req.inputs))
         curated = sessionize(source, req.gap_minutes, zone)
-        in_range = curated.where(F.col("event_date").between(F.lit(req.start_date), F.lit(req.end_date)))
+        in_range = curated.where(F.col("event_date").between(_day(req.start_date), _day(req.end_date)))
         _load_days(spark, in_range, req.warehouse_path, req.database, req.table, req.repair_partitions)
     except BaseException as exc:
         recorder.failed(exc)
@@ -197,10 +202,10 @@ def backfill_lookback(
         gap = gap_seconds_of(req.gap_minutes)
         valid = valid_events(raw).withColumn(T_COL, epoch_seconds("event_time_utc"))
         day = local_date(T_COL, zone)
-        lo = F.date_sub(F.lit(req.start_date), lookback_days)
-        context = valid.where(day.between(lo, F.lit(req.end_date)))
+        lo = F.date_sub(_day(req.start_date), lookback_days)
+        context = valid.where(day.between(lo, _day(req.end_date)))
         curated = curated_projection(assign_sessions(context, gap), zone)
-        in_range = curated.where(F.col("event_date").between(F.lit(req.start_date), F.lit(req.end_date)))
+        in_range = curated.where(F.col("event_date").between(_day(req.start_date), _day(req.end_date)))
         _load_days(spark, in_range, warehouse_path, database, table, True)
     except BaseException as exc:
         recorder.failed(exc)
@@ -226,10 +231,10 @@ def backfill_seeded(
     """
     req = ingest_request(["<dataframe>"], warehouse_path, warehouse_path, start_date, end_date, gap_minutes)
     gap = gap_seconds_of(req.gap_minutes)
-    stored = warehouse.read_location(spark, warehouse_path).where(F.col("event_date") <= F.lit(req.end_date))
+    stored = warehouse.read_location(spark, warehouse_path).where(F.col("event_date") <= _day(req.end_date))
     context = stored.select("user_id", epoch_seconds("event_time_utc").alias(T_COL))
     valid = valid_events(raw).withColumn(T_COL, epoch_seconds("event_time_utc"))
-    new_rows = valid.where(local_date(T_COL, zone).between(F.lit(req.start_date), F.lit(req.end_date)))
+    new_rows = valid.where(local_date(T_COL, zone).between(_day(req.start_date), _day(req.end_date)))
     curated = curated_projection(assign_sessions(new_rows, gap, context=context), zone)
     # Materialize before writing into the folder the context was read from.
     curated = curated.checkpoint(eager=True)
@@ -241,7 +246,7 @@ def backfill_seeded(
 def read_days(spark: SparkSession, location: str, start, end) -> DataFrame:
     """Curated rows stored for a day range, read back by path with partition pruning."""
     df = warehouse.read_location(spark, location)
-    return df.where(F.col("event_date").between(F.lit(start), F.lit(end))).select(*CURATED_COLUMNS)
+    return df.where(F.col("event_date").between(_day(start), _day(end))).select(*CURATED_COLUMNS)
 
 
 def late_days(late: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
