@@ -17,7 +17,9 @@ from clickpulse.config import DEFAULT_ZONE
 GOOD_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}( UTC)?$"
 UTC_SUFFIX = " UTC"
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _col(c: Column | str) -> Column:
@@ -62,7 +64,7 @@ def ntz_epoch_seconds(ts: Column | str) -> Column:
 
     Sub-second parts are dropped (times are truncated to the second).
     """
-    return F.timestamp_diff("SECOND", _EPOCH_NTZ, _col(ts))
+    return F.timestamp_diff("SECOND", _epoch_ntz(), _col(ts))
 
 
 def instant_from_epoch(seconds: Column | str) -> Column:
@@ -72,7 +74,7 @@ def instant_from_epoch(seconds: Column | str) -> Column:
 
 def wall_clock(seconds: Column | str, zone: str = DEFAULT_ZONE) -> Column:
     """Wall clock (``TIMESTAMP_NTZ``) at ``zone`` of an instant given as epoch seconds."""
-    utc_wall = F.timestamp_add("SECOND", _col(seconds), _EPOCH_NTZ)
+    utc_wall = F.timestamp_add("SECOND", _col(seconds), _epoch_ntz())
     if zone in ("UTC", "+00:00", "Z"):
         return utc_wall
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall)
