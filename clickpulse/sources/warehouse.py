@@ -147,7 +147,7 @@ def scan_table(spark: SparkSession, database: str, table: str, start: str | None
 
 def describe_columns(spark: SparkSession, database: str, table: str) -> DataFrame:
     """The registered table's columns in order: ordinal, name, type and partition flag."""
-    cols = spark.catalog.listColumns(table, database)
+    cols = spark.catalog.listColumns(f"{quote_identifier(database)}.{quote_identifier(table)}")
     rows = [(i + 1, c.name, c.dataType, bool(c.isPartition)) for i, c in enumerate(cols)]
     return spark.createDataFrame(rows, "ordinal int, column_name string, data_type string, is_partition boolean")
 
