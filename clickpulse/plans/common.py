@@ -36,6 +36,17 @@ def _checkpoint_dir(spark: SparkSession) -> str | None:
     return jdir.get() if jdir.isDefined() else None
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder used to cut lineage; see :func:`scratch_dir` for the rules."""
+    base = _checkpoint_dir(spark)
+    if base:
+        if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+            spark.sparkContext.setCheckpointDir(base)
+        return base
+    scratch_dir(spark, "checkpoint")
+    return _checkpoint_dir(spark)
+
+
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run's written tables and stream checkpoints.
 

@@ -38,6 +38,7 @@ from clickpulse.operators.events import T_COL, valid_events
 from clickpulse.operators.ledger import crashed_runs
 from clickpulse.operators.requests import IngestRequest, ingest_request
 from clickpulse.operators.sessionize import assign_sessions, curated_projection, gap_seconds_of, sessionize
+from clickpulse.plans.common import ensure_checkpoint_dir
 from clickpulse.sources import csv as csv_source
 from clickpulse.sources import ledger_store
 from clickpulse.sources import warehouse
@@ -88,6 +89,7 @@ def recover_crashed(
     materialized (a reliable checkpoint in the shared checkpoint folder) before
     the recovered rows are appended, so the returned rows stay those found.
     """
+    ensure_checkpoint_dir(spark)
     location = ledger_store.ledger_location(checkpoint_path)
     now = now or ledger_store.utc_now()
     ledger = ledger_store.read_ledger(spark, location)
@@ -237,6 +239,7 @@ def backfill_seeded(
     new_rows = valid.where(local_date(T_COL, zone).between(_day(req.start_date), _day(req.end_date)))
     curated = curated_projection(assign_sessions(new_rows, gap, context=context), zone)
     # Materialize before writing into the folder the context was read from.
+    ensure_checkpoint_dir(spark)
     curated = curated.checkpoint(eager=True)
     warehouse.write_days(curated, warehouse_path)
     warehouse.refresh(spark, warehouse_path)
@@ -270,14 +273,30 @@ def reload_late_days(
     Exactly the affected days are overwritten; all others are kept.  Returns
     the reloaded rows read back from the warehouse.
     """
+    ensure_checkpoint_dir(spark)
     days = late_days(late, zone).checkpoint(eager=True)
-    curated = sessionize(raw.unionByName(late), gap_minutes, zone)
-    reloaded = curated.join(days, "event_date", "left_semi")
+    reloaded = sessionize_days(raw.unionByName(late), days, gap_minutes, zone)
     _load_days(spark, reloaded, warehouse_path, database, table, True)
     stored = warehouse.read_location(spark, warehouse_path)
     return stored.join(days, "event_date", "left_semi").select(*CURATED_COLUMNS)
 
 
+def sessionize_days(raw: DataFrame, days: DataFrame, gap_minutes: int, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Curated rows of the local days listed in ``days`` (column ``event_date``), sessionized over all rows.
+
+    Only the rows of those days go through the per-row join and projection;
+    every valid row still shapes the session cells (two columns, aggregated
+    before the shuffle), so ids match a full load exactly.
+    """
+    gap = gap_seconds_of(gap_minutes)
+    valid = valid_events(raw).withColumn(T_COL, epoch_seconds("event_time_utc"))
+    context = valid.select("user_id", T_COL)
+    chosen = valid.withColumn("_day", local_date(T_COL, zone)).join(
+        days.select(F.col("event_date").alias("_day")), "_day", "left_semi"
+    )
+    return curated_projection(assign_sessions(chosen.drop("_day"), gap, context=context), zone)
+
+
 def load_range(
     spark: SparkSession,
     raw: DataFrame,
@@ -309,14 +328,14 @@ def resume_crashed_load(
     are sessionized and only the crashed runs' days are overwritten.  Returns
     the reloaded rows read back from the warehouse.
     """
+    ensure_checkpoint_dir(spark)
     crashed = recover_crashed(spark, checkpoint_path, now, min_age_hours)
     days = crashed.select(F.col("day").alias("event_date")).distinct().checkpoint(eager=True)
     bounds = days.agg(F.min("event_date").alias("lo"), F.max("event_date").alias("hi")).first()
     recorder = RunRecorder(spark, checkpoint_path, bounds["lo"], bounds["hi"], gap_minutes, [])
     recorder.start()
     try:
-        curated = sessionize(raw, gap_minutes, zone)
-        reloaded = curated.join(days, "event_date", "left_semi")
+        reloaded = sessionize_days(raw, days, gap_minutes, zone)
         _load_days(spark, reloaded, warehouse_path, None, None, False)
     except BaseException as exc:
         recorder.failed(exc)
