@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickpulse.config import DEFAULT_GAP_MINUTES, DEFAULT_ZONE
-from clickpulse.functions import instant_from_epoch, week_start
+from clickpulse.functions import instant_from_epoch, wall_clock, week_start
 from clickpulse.operators.sessionize import COUNT, FIRST, LAST, START, raw_session_cells
 
 
@@ -42,6 +42,17 @@ def session_summary(raw: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES, zone
     )
 
 
+def session_ids(raw: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """One row per session: its id, user, and start as a UTC instant and a local wall clock."""
+    cells = raw_session_cells(raw, gap_minutes, zone, by_date=False)
+    return cells.select("session_id", "user_id", START).distinct().select(
+        "session_id",
+        "user_id",
+        instant_from_epoch(START).alias("session_start_utc"),
+        wall_clock(START, zone).alias("session_start_kst"),
+    )
+
+
 def events_per_session_histogram(raw: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES) -> DataFrame:
     """Number of sessions for each session size (events, repeats included)."""
     s = sessions_table(raw_session_cells(raw, gap_minutes))

@@ -129,6 +129,11 @@ def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.session_summary(_raw(spark, data_dir))
 
 
+def session_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every session's deterministic id with its user and start."""
+    return sessions.session_ids(_raw(spark, data_dir))
+
+
 def events_per_session_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions by number of events."""
     return sessions.events_per_session_histogram(_raw(spark, data_dir))

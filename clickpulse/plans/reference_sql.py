@@ -143,6 +143,12 @@ SESSION_SUMMARY_SQL = (
     "CAST(date_diff('day', first_event_date, last_event_date) + 1 AS INTEGER) AS days_spanned FROM per"
 )
 
+SESSION_IDS_SQL = (
+    f"{RAW_SESSIONS} SELECT DISTINCT CAST(user_id AS VARCHAR) || '_' || CAST(start_t AS VARCHAR) AS session_id, user_id, "
+    f"make_timestamp(start_t * 1000000) AS session_start_utc, "
+    f"make_timestamp((start_t + {KST_OFFSET_SECONDS}) * 1000000) AS session_start_kst FROM s"
+)
+
 EVENTS_PER_SESSION_HISTOGRAM_SQL = f"{SESSIONS_OF_RAW} SELECT events, count(*) AS sessions FROM per GROUP BY 1"
 
 SESSION_DURATION_HISTOGRAM_SQL = (
@@ -407,6 +413,8 @@ PARQUET_SCAN_SQL = (
     "source_user_session, session_id, session_start_kst, event_date FROM warehouse_events"
 )
 
+REPORT_RANGE_SQL = f"{PARQUET_SCAN_SQL} WHERE {REPORT_RANGE}"
+
 TABLE_SCAN_SQL = f"{PARQUET_SCAN_SQL} WHERE event_date BETWEEN DATE '2025-02-20' AND DATE '2025-02-26'"
 
 REGISTER_EXTERNAL_TABLE_SQL = (
@@ -490,6 +498,13 @@ def reference_queries() -> dict[str, str]:
         "hot_users": HOT_USERS_SQL,
         "weekly_events_by_type": WEEKLY_EVENTS_BY_TYPE_SQL,
         "session_summary": SESSION_SUMMARY_SQL,
+        "session_id": SESSION_IDS_SQL,
+        "curated_projection": SESSIONIZE_SQL,
+        "report_range": REPORT_RANGE_SQL,
+        "ordered_weeks": WEEKLY_REPORT_SQL,
+        "ingest": INGEST_EVENTS_SQL,
+        "external_table": REGISTER_EXTERNAL_TABLE_SQL,
+        "partition_repair": STORED_ROWS_PER_DAY_SQL,
         "events_per_session_histogram": EVENTS_PER_SESSION_HISTOGRAM_SQL,
         "session_duration_histogram": SESSION_DURATION_HISTOGRAM_SQL,
         "sessions_crossing_days": SESSIONS_CROSSING_DAYS_SQL,

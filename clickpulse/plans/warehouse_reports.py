@@ -21,6 +21,11 @@ def weekly_report(spark: SparkSession, data_dir: str, start: str = REPORT_FROM,
     return activity.weekly_report(_curated(spark, data_dir), start, end)
 
 
+def report_range(spark: SparkSession, data_dir: str, start: str = REPORT_FROM, end: str = REPORT_TO) -> DataFrame:
+    """Curated rows of a report's day range: the partition filter every weekly report starts from."""
+    return activity.in_date_range(_curated(spark, data_dir), start, end)
+
+
 def wau_by_user(spark: SparkSession, data_dir: str, start: str = REPORT_FROM, end: str = REPORT_TO) -> DataFrame:
     """Exact distinct users per Monday-start week over a day range."""
     return activity.wau_by_user(_curated(spark, data_dir), start, end)
