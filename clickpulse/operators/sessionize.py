@@ -184,8 +184,8 @@ def raw_session_cells(
 # --- per-event predecessor operators -----------------------------------------
 
 
-def replicate(df: DataFrame, copies: str) -> DataFrame:
-    """Emit ``copies`` copies of each row, with bounded arrays and spread over tasks.
+def replicate(df: DataFrame, copies: str, index: str = "_k") -> DataFrame:
+    """Emit ``copies`` copies of each row, numbered 1.. in ``index``, with bounded arrays spread over tasks.
 
     Rows needing at most ``REPLICATE_CHUNK`` copies are exploded in place.
     Larger counts are first split into chunk rows, which are hash-distributed
@@ -194,14 +194,15 @@ def replicate(df: DataFrame, copies: str) -> DataFrame:
     """
     n = F.col(copies)
     small = df.where((n > 0) & (n <= REPLICATE_CHUNK))
-    small = small.withColumn("_k", F.explode(F.sequence(F.lit(1), n.cast("int")))).drop("_k")
+    small = small.withColumn(index, F.explode(F.sequence(F.lit(1).cast("long"), n.cast("long"))))
     large = df.where(n > REPLICATE_CHUNK)
     chunks = large.withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0), ((n - 1) / REPLICATE_CHUNK).cast("long")))
     )
     chunk_size = F.least(F.lit(REPLICATE_CHUNK).cast("long"), n - F.col("_chunk") * REPLICATE_CHUNK)
-    spread = chunks.repartition(*[F.col(c) for c in df.columns if c != copies], F.col("_chunk"))
-    large_rows = spread.withColumn("_k", F.explode(F.sequence(F.lit(1), chunk_size.cast("int")))).drop("_k", "_chunk")
+    spread = chunks.repartition(*[F.col(c) for c in df.columns], F.col("_chunk"))
+    first = F.col("_chunk") * REPLICATE_CHUNK + 1
+    large_rows = spread.withColumn(index, F.explode(F.sequence(first, first + chunk_size - 1))).drop("_chunk")
     return small.unionByName(large_rows)
 
 
@@ -226,12 +227,10 @@ def distinct_times_with_previous(raw: DataFrame, block_seconds: int = PREDECESSO
 
 
 def _per_event(distinct: DataFrame, first_value: Column, tie_value: Column, name: str) -> DataFrame:
-    """Expand per-second rows to per-event rows: one gets ``first_value``, the ties ``tie_value``."""
-    firsts = distinct.select("user_id", T_COL, first_value.alias(name))
-    ties = replicate(distinct.where(F.col(COUNT) > 1).withColumn("_ties", F.col(COUNT) - 1), "_ties")
-    ties = ties.select("user_id", T_COL, tie_value.alias(name))
-    out = firsts.unionByName(ties)
-    return out.select("user_id", instant_from_epoch(T_COL).alias("event_time_utc"), name)
+    """Expand per-second rows to per-event rows: one gets ``first_value``, the other ties ``tie_value``."""
+    rows = replicate(distinct, COUNT)
+    value = F.when(F.col("_k") == 1, first_value).otherwise(tie_value)
+    return rows.select("user_id", instant_from_epoch(T_COL).alias("event_time_utc"), value.alias(name))
 
 
 def previous_event(raw: DataFrame) -> DataFrame:

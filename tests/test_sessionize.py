@@ -214,5 +214,6 @@ def test_previous_event_and_ties(raw_df):
 
 def test_replicate_spreads_large_counts(spark):
     df = spark.createDataFrame([(1, 10_000), (2, 3), (3, 0)], "k int, n long")
-    out = sz.replicate(df, "n").groupBy("k").count().collect()
+    out = sz.replicate(df, "n").groupBy("k").agg(F.count(F.lit(1)).alias("count"), F.max("_k").alias("top")).collect()
+    assert sorted((r.k, r.top) for r in out) == [(1, 10_000), (2, 3)]
     assert sorted((r.k, r["count"]) for r in out) == [(1, 10_000), (2, 3)]
