@@ -109,15 +109,18 @@ def assign_sessions(
     user: str = "user_id",
     t: str = T_COL,
     context: DataFrame | None = None,
+    rows_in_context: bool = False,
 ) -> DataFrame:
     """Add ``_start`` and ``_ordinal`` to every row by joining it to its gap cell.
 
     ``context`` holds extra (user, t) events that shape sessions without being
-    returned, such as stored events a new load continues from.
+    returned, such as stored events a new load continues from.  When
+    ``rows_in_context`` the context already holds every row's time and alone
+    builds the cells.
     """
     times = rows.select(user, t)
     if context is not None:
-        times = times.unionByName(context.select(user, t))
+        times = context.select(user, t) if rows_in_context else times.unionByName(context.select(user, t))
     cells = session_cells(times, gap_seconds, user, t).select(user, CELL, START, ORDINAL)
     return rows.withColumn(CELL, cell_of(t, gap_seconds)).join(cells, [user, CELL], "inner").drop(CELL)
 
@@ -164,6 +167,23 @@ def sessionize_valid(valid_with_t: DataFrame, gap_minutes: int, zone: str = DEFA
     return curated_projection(assign_sessions(valid_with_t, gap), zone)
 
 
+def sessionize_days(raw: DataFrame, days: DataFrame, gap_minutes: int, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Curated rows of the local days listed in ``days`` (column ``event_date``), sessionized over all rows.
+
+    ``days`` is a list of calendar days, small by construction, and is
+    broadcast.  Only the rows of those days go through the per-row join and projection;
+    every valid row still shapes the session cells (two columns, aggregated
+    before the shuffle), so ids match a full load exactly.
+    """
+    gap = gap_seconds_of(gap_minutes)
+    valid = valid_events(raw).withColumn(T_COL, F.unix_seconds("event_time_utc"))
+    context = valid.select("user_id", T_COL)
+    chosen = valid.withColumn("_day", local_date(T_COL, zone)).join(
+        F.broadcast(days.select(F.col("event_date").alias("_day"))), "_day", "left_semi"
+    )
+    return curated_projection(assign_sessions(chosen.drop("_day"), gap, context=context, rows_in_context=True), zone)
+
+
 def raw_session_cells(
     raw: DataFrame,
     gap_minutes: int = DEFAULT_GAP_MINUTES,

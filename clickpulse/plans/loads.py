@@ -37,7 +37,13 @@ from clickpulse.functions import epoch_seconds, local_date
 from clickpulse.operators.events import T_COL, valid_events
 from clickpulse.operators.ledger import crashed_runs
 from clickpulse.operators.requests import IngestRequest, ingest_request
-from clickpulse.operators.sessionize import assign_sessions, curated_projection, gap_seconds_of, sessionize
+from clickpulse.operators.sessionize import (
+    assign_sessions,
+    curated_projection,
+    gap_seconds_of,
+    sessionize,
+    sessionize_days,
+)
 from clickpulse.plans.common import ensure_checkpoint_dir
 from clickpulse.sources import csv as csv_source
 from clickpulse.sources import ledger_store
@@ -278,23 +284,7 @@ def reload_late_days(
     reloaded = sessionize_days(raw.unionByName(late), days, gap_minutes, zone)
     _load_days(spark, reloaded, warehouse_path, database, table, True)
     stored = warehouse.read_location(spark, warehouse_path)
-    return stored.join(days, "event_date", "left_semi").select(*CURATED_COLUMNS)
-
-
-def sessionize_days(raw: DataFrame, days: DataFrame, gap_minutes: int, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """Curated rows of the local days listed in ``days`` (column ``event_date``), sessionized over all rows.
-
-    Only the rows of those days go through the per-row join and projection;
-    every valid row still shapes the session cells (two columns, aggregated
-    before the shuffle), so ids match a full load exactly.
-    """
-    gap = gap_seconds_of(gap_minutes)
-    valid = valid_events(raw).withColumn(T_COL, epoch_seconds("event_time_utc"))
-    context = valid.select("user_id", T_COL)
-    chosen = valid.withColumn("_day", local_date(T_COL, zone)).join(
-        days.select(F.col("event_date").alias("_day")), "_day", "left_semi"
-    )
-    return curated_projection(assign_sessions(chosen.drop("_day"), gap, context=context), zone)
+    return stored.join(F.broadcast(days), "event_date", "left_semi").select(*CURATED_COLUMNS)
 
 
 def load_range(
@@ -342,4 +332,4 @@ def resume_crashed_load(
         raise
     recorder.success()
     stored = warehouse.read_location(spark, warehouse_path)
-    return stored.join(days, "event_date", "left_semi").select(*CURATED_COLUMNS)
+    return stored.join(F.broadcast(days), "event_date", "left_semi").select(*CURATED_COLUMNS)
