@@ -12,8 +12,10 @@ from clickpulse.functions.csvtext import (
 )
 from clickpulse.functions.timecols import (
     GOOD_TIME_PATTERN,
+    epoch_of_wall_clock,
     epoch_seconds,
     event_time_format,
+    fixed_offset_seconds,
     instant_from_epoch,
     local_date,
     month_label,
@@ -26,9 +28,11 @@ from clickpulse.functions.timecols import (
 
 __all__ = [
     "GOOD_TIME_PATTERN",
+    "epoch_of_wall_clock",
     "epoch_seconds",
     "event_time_format",
     "field_count",
+    "fixed_offset_seconds",
     "instant_from_epoch",
     "is_bad_double",
     "is_bad_long",

@@ -8,6 +8,8 @@ are parsed with an explicit UTC offset, and local wall clocks are built as
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -72,19 +74,45 @@ def instant_from_epoch(seconds: Column | str) -> Column:
     return F.timestamp_seconds(_col(seconds))
 
 
+def fixed_offset_seconds(zone: str) -> int | None:
+    """Seconds east of UTC for 'UTC', 'Z' or a '+HH:MM' offset; None for a named region."""
+    if zone in ("UTC", "Z"):
+        return 0
+    m = re.fullmatch(r"([+-])(\d{2}):(\d{2})", zone)
+    if not m:
+        return None
+    sign = 1 if m.group(1) == "+" else -1
+    return sign * (int(m.group(2)) * 3600 + int(m.group(3)) * 60)
+
+
 def wall_clock(seconds: Column | str, zone: str = DEFAULT_ZONE) -> Column:
-    """Wall clock (``TIMESTAMP_NTZ``) at ``zone`` of an instant given as epoch seconds."""
+    """Wall clock (``TIMESTAMP_NTZ``) at ``zone`` of an instant given as epoch seconds.
+
+    A fixed offset is plain arithmetic; a named region goes through the zone rules.
+    """
+    offset = fixed_offset_seconds(zone)
+    if offset is not None:
+        return F.timestamp_add("SECOND", _col(seconds) + F.lit(offset), _epoch_ntz())
     utc_wall = F.timestamp_add("SECOND", _col(seconds), _epoch_ntz())
-    if zone in ("UTC", "+00:00", "Z"):
-        return utc_wall
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall)
 
 
 def local_date(seconds: Column | str, zone: str = DEFAULT_ZONE) -> Column:
     """Calendar date at ``zone`` of an instant given as epoch seconds."""
+    offset = fixed_offset_seconds(zone)
+    if offset is not None:
+        return F.date_from_unix_date(F.floor((_col(seconds) + F.lit(offset)) / F.lit(86400)).cast("int"))
     return F.to_date(wall_clock(seconds, zone))
 
 
+def epoch_of_wall_clock(wall: Column | str, zone: str = DEFAULT_ZONE) -> Column:
+    """UTC epoch seconds of a ``TIMESTAMP_NTZ`` wall clock read at ``zone``."""
+    offset = fixed_offset_seconds(zone)
+    if offset is not None:
+        return ntz_epoch_seconds(wall) - F.lit(offset)
+    return ntz_epoch_seconds(F.convert_timezone(F.lit(zone), F.lit("UTC"), _col(wall)))
+
+
 def week_start(day: Column | str) -> Column:
     """Monday of the ISO week holding ``day``, as text 'yyyy-MM-dd'."""
     return F.date_format(F.trunc(_col(day), "week"), "yyyy-MM-dd")

@@ -12,7 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickpulse.config import DEFAULT_GAP_MINUTES, DEFAULT_ZONE
-from clickpulse.functions import local_date, month_label, ntz_epoch_seconds, session_id, wall_clock, week_start
+from clickpulse.functions import (
+    epoch_of_wall_clock,
+    local_date,
+    month_label,
+    ntz_epoch_seconds,
+    session_id,
+    wall_clock,
+    week_start,
+)
 from clickpulse.operators.events import T_COL, valid_times
 from clickpulse.operators.sessionize import START, gap_seconds_of, session_cells
 from clickpulse.operators.sessions import weekly_activity
@@ -235,7 +243,7 @@ def curated_consistency(curated: DataFrame, zone: str = DEFAULT_ZONE) -> DataFra
     start), 'kst_shift' (local time vs instant), 'event_date' (day vs local
     time) and 'start_order' (session start after the event).
     """
-    start_epoch = ntz_epoch_seconds(F.convert_timezone(F.lit(zone), F.lit("UTC"), F.col("session_start_kst")))
+    start_epoch = epoch_of_wall_clock("session_start_kst", zone)
     expected_id = session_id("user_id", start_epoch)
     checks = {
         "session_id": ~F.col("session_id").eqNullSafe(expected_id),

@@ -217,3 +217,20 @@ def test_replicate_spreads_large_counts(spark):
     out = sz.replicate(df, "n").groupBy("k").agg(F.count(F.lit(1)).alias("count"), F.max("_k").alias("top")).collect()
     assert sorted((r.k, r.top) for r in out) == [(1, 10_000), (2, 3)]
     assert sorted((r.k, r["count"]) for r in out) == [(1, 10_000), (2, 3)]
+
+
+def test_named_zone_and_fixed_offset_agree(spark):
+    from clickpulse.functions import epoch_of_wall_clock, local_date, wall_clock
+
+    df = spark.createDataFrame([(1740787200,), (1572535800,), (1570373880,)], "t long")
+    rows = df.select(
+        wall_clock("t", "+09:00").alias("a"),
+        wall_clock("t", "Asia/Seoul").alias("b"),
+        local_date("t", "+09:00").alias("c"),
+        local_date("t", "Asia/Seoul").alias("d"),
+        epoch_of_wall_clock(wall_clock("t", "+09:00"), "+09:00").alias("e"),
+        epoch_of_wall_clock(wall_clock("t", "Asia/Seoul"), "Asia/Seoul").alias("f"),
+        "t",
+    ).collect()
+    for r in rows:
+        assert r.a == r.b and r.c == r.d and r.e == r.f == r.t
