@@ -34,13 +34,12 @@ def parse_event_time(text: Column | str) -> Column:
     The text must be exactly ``yyyy-MM-dd HH:mm:ss`` naming a real date and a
     time with hours 00-23, optionally followed by exactly `` UTC``.  Anything
     else, including surrounding spaces, other suffixes or fractional seconds,
-    gives NULL; parsing never fails the job.
+    gives NULL; parsing never fails the job.  Once the pattern has fixed the
+    shape, the text is cast with an explicit UTC designator, which rejects
+    impossible dates and times and ignores the session time zone.
     """
     t = _col(text)
-    instant = F.try_to_timestamp(
-        F.concat(F.substring(t, 1, 19), F.lit("+00:00")),
-        F.lit("yyyy-MM-dd HH:mm:ssXXX"),
-    )
+    instant = F.concat(F.substring(t, 1, 19), F.lit("Z")).try_cast("timestamp")
     return F.when(t.rlike(GOOD_TIME_PATTERN), instant)
 
 
