@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickpulse.operators import ledger, requests
 from clickpulse.plans.common import read_table, use_utc_clock
 
-# Reference instant for crash detection in the shipped reports.
+# Fixed "now" for crash detection in the shipped reports, so reruns give the same rows.
 RECOVERY_NOW = _dt.datetime(2025, 5, 7, 0, 0, 0, tzinfo=_dt.timezone.utc)
 RECOVERY_MIN_AGE_HOURS = 6.0
 

@@ -37,7 +37,7 @@ def spark(tmp_path_factory) -> SparkSession:
 
 
 def raw_row(event_time, user_id, **overrides):
-    """A raw row that varies only in time and user, like the reference's test helper."""
+    """A raw row that varies only in time and user; every other field is a fixed placeholder."""
     row = {
         "event_time": event_time,
         "event_type": "view",
