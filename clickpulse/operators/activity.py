@@ -164,20 +164,24 @@ def check_range(start: str | None, end: str | None) -> None:
             raise ValueError(f"report range ends ({end}) before it starts ({start})")
 
 
-def weekly_report(curated: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
+def weekly_report(
+    curated: DataFrame, start: str | None = None, end: str | None = None, show_weeks: int | None = None
+) -> DataFrame:
     """Weekly active users and sessions over a date range of the curated table.
 
     One pruned scan and one aggregate give both distinct counts.  Weeks are
     Monday-start, labelled 'yyyy-MM-dd'; edge weeks are partial and empty
-    weeks absent.  Sorted by week; the query itself is not capped.
+    weeks absent.  Sorted by week; the query itself is not capped, and
+    ``show_weeks`` keeps only the first weeks for display.
     """
     check_range(start, end)
     rows = in_date_range(curated, start, end)
-    return (
+    report = (
         rows.groupBy(week_start("event_date").alias("week_start_kst"))
         .agg(F.count_distinct("user_id").alias("wau_users"), F.count_distinct("session_id").alias("wau_sessions"))
         .orderBy("week_start_kst")
     )
+    return report.limit(show_weeks) if show_weeks is not None else report
 
 
 def wau_by_user(curated: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:

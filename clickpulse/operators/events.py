@@ -35,13 +35,24 @@ def with_event_time(raw: DataFrame) -> DataFrame:
     return raw.withColumn("event_time_utc", parse_event_time("event_time"))
 
 
-def valid_events(raw: DataFrame) -> DataFrame:
+ON_BAD_TIME_DROP = "drop"
+ON_BAD_TIME_ERROR = "error"
+
+
+def valid_events(raw: DataFrame, on_bad_time: str = ON_BAD_TIME_DROP) -> DataFrame:
     """Raw rows with a good time and a user: nine raw columns plus ``event_time_utc``.
 
     The NULL filter sits below any later shuffle, so rows without a user never
-    pile up in one partition.
+    pile up in one partition.  With ``on_bad_time="error"`` a non-NULL time
+    that is not good fails the job (naming the text) instead of being dropped.
     """
     parsed = with_event_time(raw)
+    if on_bad_time == ON_BAD_TIME_ERROR:
+        bad = F.col("event_time").isNotNull() & F.col("event_time_utc").isNull()
+        checked = F.when(bad, F.raise_error(F.concat(F.lit("malformed event_time: "), F.col("event_time"))))
+        parsed = parsed.withColumn("event_time_utc", F.coalesce(F.col("event_time_utc"), checked.cast("timestamp")))
+    elif on_bad_time != ON_BAD_TIME_DROP:
+        raise ValueError("on_bad_time must be 'drop' or 'error'")
     return parsed.where(F.col("event_time_utc").isNotNull() & F.col("user_id").isNotNull()).select(
         *RAW_COLUMNS, "event_time_utc"
     )

@@ -149,15 +149,17 @@ def sessionize(
     gap_minutes: int = DEFAULT_GAP_MINUTES,
     zone: str = DEFAULT_ZONE,
     context: DataFrame | None = None,
+    on_bad_time: str = "drop",
 ) -> DataFrame:
     """Raw rows to curated rows labelled with deterministic session ids.
 
-    Invalid rows are dropped first; repeated rows are kept.  ``context`` is an
+    Invalid rows are dropped first (``on_bad_time="error"`` fails on a
+    malformed time instead); repeated rows are kept.  ``context`` is an
     optional DataFrame of (``user_id``, ``_t``) events that take part in
     sessionizing without being returned.
     """
     gap = gap_seconds_of(gap_minutes)
-    valid = valid_events(raw).withColumn(T_COL, F.unix_seconds("event_time_utc"))
+    valid = valid_events(raw, on_bad_time).withColumn(T_COL, F.unix_seconds("event_time_utc"))
     return curated_projection(assign_sessions(valid, gap, context=context), zone)
 
 

@@ -234,3 +234,12 @@ def test_named_zone_and_fixed_offset_agree(spark):
     ).collect()
     for r in rows:
         assert r.a == r.b and r.c == r.d and r.e == r.f == r.t
+
+
+def test_malformed_time_can_fail_the_job(raw_df):
+    rows = [("2019-10-01 00:00:00 UTC", 1), (None, 1), ("2019-10-01T00:00:00", 1)]
+    assert sz.sessionize(raw_df(rows)).count() == 1
+    with pytest.raises(Exception, match="malformed event_time"):
+        sz.sessionize(raw_df(rows), on_bad_time="error").collect()
+    ok = [("2019-10-01 00:00:00 UTC", 1), (None, 1), ("2019-10-01 00:01:00", None)]
+    assert sz.sessionize(raw_df(ok), on_bad_time="error").count() == 1
