@@ -99,9 +99,12 @@ def recover_crashed(
     location = ledger_store.ledger_location(checkpoint_path)
     now = now or ledger_store.utc_now()
     ledger = ledger_store.read_ledger(spark, location)
+    if not ledger_store.ledger_exists(spark, location):
+        return crashed_runs(ledger, now, min_age_hours)
     crashed = crashed_runs(ledger, now, min_age_hours).checkpoint(eager=True)
     relabel = _open_started(ledger, now, min_age_hours).checkpoint(eager=True)
-    ledger_store.append_frame(relabel, location)
+    if not relabel.isEmpty():
+        ledger_store.append_frame(relabel, location)
     return crashed
 
 

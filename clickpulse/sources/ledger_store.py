@@ -26,6 +26,14 @@ def ledger_location(checkpoint_path: str) -> str:
     return f"{checkpoint_path.rstrip('/')}/{LEDGER_DIRNAME}"
 
 
+def ledger_exists(spark: SparkSession, location: str) -> bool:
+    """Whether anything was ever written to the ledger folder (a file-system metadata call)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(path))
+
+
 def read_ledger(spark: SparkSession, location: str) -> DataFrame:
     """The ledger rows; an empty ledger when nothing was written yet."""
     try:
