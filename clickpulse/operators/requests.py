@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import re
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -75,7 +75,6 @@ class IngestRequest:
     repair_partitions: bool = True
     database: str = DEFAULT_DATABASE
     table: str = DEFAULT_TABLE
-    options: dict = field(default_factory=dict)
 
 
 def _parse_date(text, name: str) -> _dt.date:

@@ -21,7 +21,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.config import (
@@ -50,7 +50,7 @@ from clickpulse.sources import ledger_store
 from clickpulse.sources import warehouse
 
 
-def _day(value) -> "F.Column":
+def _day(value) -> Column:
     """A date literal from a ``date`` or ISO text (any year)."""
     return F.lit(str(value)).cast("date")
 
