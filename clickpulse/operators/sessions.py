@@ -12,8 +12,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickpulse.config import DEFAULT_GAP_MINUTES, DEFAULT_ZONE
-from clickpulse.functions import instant_from_epoch, wall_clock, week_start
-from clickpulse.operators.sessionize import COUNT, FIRST, LAST, START, raw_session_cells
+from clickpulse.functions import instant_from_epoch, local_date, wall_clock, week_start
+from clickpulse.operators.events import T_COL, valid_events
+from clickpulse.operators.sessionize import (
+    CELL,
+    COUNT,
+    FIRST,
+    LAST,
+    START,
+    cell_of,
+    gap_seconds_of,
+    raw_session_cells,
+    session_cells,
+)
 
 
 def sessions_table(cells: DataFrame) -> DataFrame:
@@ -126,6 +137,42 @@ def user_activity_summary(raw: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES
     )
 
 
+# Ordered funnel steps over event types, compared after trimming and lower-casing.
+FUNNEL_STEPS = ("view", "cart", "purchase")
+
+
+def session_funnel(raw: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Sessions per start day that reach view, then cart, then purchase, in time order.
+
+    A session reaches a step when it has an event of that type at or after the
+    first time it reached the previous step (events in the same second count
+    as in order).  Event types are compared trimmed and lower-cased.
+
+    Rows are first reduced to one row per (user, second) with step flags
+    (partial aggregation), joined to their gap cell for the session start,
+    and each step's first time is found per session with an aggregate and a
+    join on (user, session start) -- never by sorting a session's rows.
+    """
+    gap = gap_seconds_of(gap_minutes)
+    valid = valid_events(raw).withColumn(T_COL, F.unix_seconds("event_time_utc"))
+    kind = F.lower(F.trim(F.col("event_type")))
+    flags = [F.max(kind == F.lit(step)).alias(f"_is_{step}") for step in FUNNEL_STEPS]
+    seconds = valid.groupBy("user_id", T_COL).agg(*flags)
+    cells = session_cells(valid.select("user_id", T_COL), gap).select("user_id", CELL, START)
+    seconds = seconds.withColumn(CELL, cell_of(T_COL, gap)).join(cells, ["user_id", CELL], "inner").drop(CELL)
+    key = ["user_id", START]
+    reached = seconds.groupBy(*key).agg(F.min(F.when(F.col(f"_is_{FUNNEL_STEPS[0]}"), F.col(T_COL))).alias("_at0"))
+    for i, step in enumerate(FUNNEL_STEPS[1:], start=1):
+        prev = f"_at{i - 1}"
+        later = seconds.join(reached.select(*key, prev), key, "inner").where(F.col(T_COL) >= F.col(prev))
+        firsts = later.groupBy(*key).agg(F.min(F.when(F.col(f"_is_{step}"), F.col(T_COL))).alias(f"_at{i}"))
+        reached = reached.join(firsts, key, "left")
+    counts = [F.count(F.col(f"_at{i}")).alias(f"{step}_sessions") for i, step in enumerate(FUNNEL_STEPS)]
+    return reached.groupBy(local_date(START, zone).alias("start_date")).agg(
+        F.count(F.lit(1)).alias("sessions"), *counts
+    )
+
+
 def weekly_activity(cells: DataFrame) -> DataFrame:
     """Distinct users and sessions per Monday-start local week, from session cells."""
     return (

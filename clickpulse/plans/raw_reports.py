@@ -169,6 +169,11 @@ def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.user_activity_summary(_raw(spark, data_dir))
 
 
+def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions per start day reaching view, cart and purchase in order."""
+    return sessions.session_funnel(_raw(spark, data_dir))
+
+
 def weekly_activity_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly users and sessions straight from raw events."""
     return sessions.weekly_activity_from_raw(_raw(spark, data_dir))

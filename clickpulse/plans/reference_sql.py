@@ -174,6 +174,17 @@ def _gap_row(gap_minutes: int) -> str:
 
 GAP_SENSITIVITY_SQL = " UNION ALL ".join(_gap_row(g) for g in (5, 30, 360))
 
+SESSION_FUNNEL_SQL = (
+    f"{RAW_SESSIONS}, k AS (SELECT user_id, start_t, t, lower(trim(event_type)) AS kind FROM s), "
+    "a0 AS (SELECT user_id, start_t, min(t) FILTER (WHERE kind = 'view') AS v FROM k GROUP BY 1, 2), "
+    "a1 AS (SELECT a0.user_id, a0.start_t, a0.v, min(k.t) FILTER (WHERE k.kind = 'cart' AND k.t >= a0.v) AS c "
+    "FROM a0 JOIN k USING (user_id, start_t) GROUP BY 1, 2, 3), "
+    "a2 AS (SELECT a1.user_id, a1.start_t, a1.v, a1.c, min(k.t) FILTER (WHERE k.kind = 'purchase' AND k.t >= a1.c) AS p "
+    "FROM a1 JOIN k USING (user_id, start_t) GROUP BY 1, 2, 3, 4) "
+    f"SELECT CAST(make_timestamp((start_t + {KST_OFFSET_SECONDS}) * 1000000) AS DATE) AS start_date, count(*) AS sessions, "
+    "count(v) AS view_sessions, count(c) AS cart_sessions, count(p) AS purchase_sessions FROM a2 GROUP BY 1"
+)
+
 DAILY_ACTIVE_USERS_SQL = (
     f"{RAW_SESSIONS} SELECT event_date, count(DISTINCT user_id) AS dau_users, "
     "count(DISTINCT CAST(user_id AS VARCHAR) || '_' || CAST(start_t AS VARCHAR)) AS dau_sessions FROM s GROUP BY 1"
@@ -510,6 +521,7 @@ def reference_queries() -> dict[str, str]:
         "sessions_crossing_days": SESSIONS_CROSSING_DAYS_SQL,
         "gap_sensitivity": GAP_SENSITIVITY_SQL,
         "daily_active_users": DAILY_ACTIVE_USERS_SQL,
+        "session_funnel": SESSION_FUNNEL_SQL,
         "daily_sessions_started": DAILY_SESSIONS_STARTED_SQL,
         "user_activity_summary": USER_ACTIVITY_SUMMARY_SQL,
         "weekly_activity_from_raw": WEEKLY_ACTIVITY_FROM_RAW_SQL,
