@@ -23,6 +23,12 @@ from clickpulse.operators.sessionize import (
 )
 
 
+# From this many users on, a fixed slice of the hash space keeps the sample size
+# within a few percent of the fraction; below it the exact hash quantile is used.
+FIXED_SLICE_MIN_USERS = 100_000
+HASH_SLOTS = 1_000_000
+
+
 def sample_users(
     raw: DataFrame,
     fraction: float = 0.01,
@@ -32,19 +38,25 @@ def sample_users(
 ) -> DataFrame:
     """Every sessionized row of a seeded, activity-independent sample of users.
 
-    Users are ranked by a seeded 64-bit hash of their id; those whose hash lies
-    at or below the ``fraction`` quantile of all users' hashes are chosen.  The
-    quantile is a distributed approximate percentile whose rank error is at
-    most one in a million users, so the sample size is ``fraction`` of the
-    users to well within a tenth of a percent.  Rows are cut to the chosen
-    users *before* sessionizing, which is exact because sessions never span
-    users.
+    Each user gets a seeded 64-bit hash of their id.  With many users the
+    sample is the users whose hash falls in a fixed ``fraction`` of the hash
+    space -- deterministic, and independent per user.  With fewer than
+    ``FIXED_SLICE_MIN_USERS`` users (where a fixed slice would miss the size
+    by more) it is the users whose hash lies at or below the ``fraction``
+    quantile of all users' hashes, exact at that size.  Rows are cut to the
+    chosen users *before* sessionizing, which is exact because sessions never
+    span users.
     """
     if not 0 < fraction < 1:
         raise ValueError("fraction must lie strictly between 0 and 1")
     users = valid_times(raw).select("user_id").distinct().withColumn("_h", F.xxhash64(F.lit(seed), "user_id"))
-    threshold = users.agg(F.percentile_approx("_h", fraction, 1_000_000)).scalar()
-    chosen = users.where(F.col("_h") <= threshold).select("user_id")
+    stats = users.agg(
+        F.approx_count_distinct("user_id").alias("_n"), F.percentile_approx("_h", fraction, 1_000_000).alias("_q")
+    )
+    many = stats.select(F.col("_n") >= F.lit(FIXED_SLICE_MIN_USERS)).scalar()
+    quantile = stats.select("_q").scalar()
+    in_slice = F.pmod(F.col("_h"), F.lit(HASH_SLOTS)) < F.lit(int(round(fraction * HASH_SLOTS)))
+    chosen = users.where(F.when(many, in_slice).otherwise(F.col("_h") <= quantile)).select("user_id")
     rows = raw.join(chosen, "user_id", "left_semi")
     return sessionize(rows, gap_minutes, zone)
 
