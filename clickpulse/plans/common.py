@@ -32,15 +32,14 @@ def _checkpoint_dir(spark: SparkSession) -> str | None:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured
-    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-    return jdir.get() if jdir.isDefined() else None
+    return spark.sparkContext.getCheckpointDir()
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder used to cut lineage; see :func:`scratch_dir` for the rules."""
     base = _checkpoint_dir(spark)
     if base:
-        if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+        if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(base)
         return base
     scratch_dir(spark, "checkpoint")

@@ -27,11 +27,12 @@ def ledger_location(checkpoint_path: str) -> str:
 
 
 def ledger_exists(spark: SparkSession, location: str) -> bool:
-    """Whether anything was ever written to the ledger folder (a file-system metadata call)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(location)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(path))
+    """Whether anything was ever written to the ledger folder (a file listing, no data read)."""
+    try:
+        spark.read.schema(LEDGER_SCHEMA).parquet(location)
+    except AnalysisException:
+        return False
+    return True
 
 
 def read_ledger(spark: SparkSession, location: str) -> DataFrame:

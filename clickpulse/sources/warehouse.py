@@ -61,16 +61,6 @@ def append_days(curated: DataFrame, location: str) -> None:
     )
 
 
-def location_exists(spark: SparkSession, location: str) -> bool:
-    """Whether the table folder holds any day folder yet (a file-system metadata call)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(location)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return False
-    return any(st.getPath().getName().startswith(f"{PARTITION_COLUMN}=") for st in fs.listStatus(path))
-
-
 def read_location(spark: SparkSession, location: str) -> DataFrame:
     """Read the curated table by path; ``event_date`` comes from the folder names."""
     return spark.read.schema(CURATED_SCHEMA).parquet(location)
