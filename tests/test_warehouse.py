@@ -199,3 +199,12 @@ def test_seeded_backfill_continues_stored_session(spark, raw_df, tmp_path):
     out = loads.backfill_seeded(spark, raw_df(new), wh, "2019-10-07", "2019-10-07")
     assert sorted(r.session_id for r in out.collect()) == ["3_1570373880", "3_1570377600"]
     assert warehouse.read_location(spark, wh).where(F.col("event_date") == "2019-10-06").count() == 1
+
+
+def test_failed_start_record_aborts_before_any_write(spark, raw_df, tmp_path):
+    wh = tmp_path / "wh"
+    wh.mkdir()
+    (wh / "_runs").write_text("a file where the ledger folder should be")
+    with pytest.raises(Exception):
+        loads.backfill_lookback(spark, raw_df(T6), str(wh), str(wh), "2019-10-07", "2019-10-07", 1)
+    assert not any(name.startswith("event_date=") for name in os.listdir(wh))
