@@ -8,17 +8,18 @@ touches the event rows a second time and none joins cells back to rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpulse.config import DEFAULT_GAP_MINUTES, DEFAULT_ZONE
 from clickpulse.functions import instant_from_epoch, local_date, wall_clock, week_start
-from clickpulse.operators.events import T_COL, valid_events
+from clickpulse.operators.events import T_COL, valid_events, valid_times
 from clickpulse.operators.sessionize import (
     CELL,
     COUNT,
     FIRST,
     LAST,
+    OPENS,
     START,
     cell_of,
     gap_seconds_of,
@@ -90,23 +91,28 @@ def sessions_crossing_days(raw: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTE
 
 
 def gap_sensitivity(raw: DataFrame, gaps_minutes=(5, 30, 360), zone: str = DEFAULT_ZONE) -> DataFrame:
-    """Sessions and day or week crossings for each session gap."""
-    parts = []
-    for gap in gaps_minutes:
-        s = sessions_table(raw_session_cells(raw, gap, zone))
-        parts.append(
-            s.agg(
-                F.count(F.lit(1)).alias("sessions"),
-                F.count(F.when(F.col("first_event_date") != F.col("last_event_date"), 1)).alias("crossing_day"),
-                F.count(
-                    F.when(week_start("first_event_date") != week_start("last_event_date"), 1)
-                ).alias("crossing_week"),
-            ).select(F.lit(gap).cast("int").alias("gap_minutes"), "sessions", "crossing_day", "crossing_week")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Sessions and day or week crossings for each session gap, in one pass over the rows.
+
+    Each valid (user, time) is paired with every gap before the partial
+    aggregation, so one scan and one shuffle build the cells of all gaps; the
+    session window then runs per (gap, user) over cells.
+    """
+    gaps = [gap_seconds_of(g) for g in gaps_minutes]
+    times = valid_times(raw).select("user_id", T_COL, F.explode(F.array(*[F.lit(g) for g in gaps])).alias("_gap"))
+    cells = times.groupBy(
+        "_gap", "user_id", F.floor(F.col(T_COL) / F.col("_gap")).alias(CELL), local_date(T_COL, zone).alias("_day")
+    ).agg(F.min(T_COL).alias(FIRST), F.max(T_COL).alias(LAST))
+    by_user = Window.partitionBy("_gap", "user_id").orderBy(FIRST)
+    previous_last = F.lag(LAST).over(by_user)
+    opens = previous_last.isNull() | (F.col(FIRST) - previous_last >= F.col("_gap"))
+    running = by_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cells = cells.withColumn(OPENS, opens).withColumn(START, F.max(F.when(F.col(OPENS), F.col(FIRST))).over(running))
+    per_session = cells.groupBy("_gap", "user_id", START).agg(F.min("_day").alias("_d0"), F.max("_day").alias("_d1"))
+    return per_session.groupBy((F.col("_gap") / 60).cast("int").alias("gap_minutes")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count(F.when(F.col("_d0") != F.col("_d1"), 1)).alias("crossing_day"),
+        F.count(F.when(week_start("_d0") != week_start("_d1"), 1)).alias("crossing_week"),
+    )
 
 
 def daily_active_users(raw: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES, zone: str = DEFAULT_ZONE) -> DataFrame:
