@@ -77,7 +77,7 @@ SESSION_BOUNDARY_SQL = (
 
 SESSION_ORDINAL_SQL = (
     f"{RAW_SESSIONS} SELECT user_id, make_timestamp(t * 1000000) AS event_time_utc, "
-    "sum(CASE WHEN opens IS NULL THEN 0 ELSE 1 END) OVER (PARTITION BY user_id ORDER BY t) AS session_ordinal FROM s"
+    "CAST(sum(CASE WHEN opens IS NULL THEN 0 ELSE 1 END) OVER (PARTITION BY user_id ORDER BY t) AS BIGINT) AS session_ordinal FROM s"
 )
 
 SESSION_START_SQL = (
@@ -191,7 +191,7 @@ DAILY_ACTIVE_USERS_SQL = (
 )
 
 DAILY_SESSIONS_STARTED_SQL = (
-    f"{SESSIONS_OF_RAW} SELECT first_event_date AS start_date, count(*) AS sessions, sum(events) AS events "
+    f"{SESSIONS_OF_RAW} SELECT first_event_date AS start_date, count(*) AS sessions, CAST(sum(events) AS BIGINT) AS events "
     "FROM per GROUP BY 1"
 )
 
