@@ -52,6 +52,8 @@ OPENS = "_opens"
 START = "_start"
 ORDINAL = "_ordinal"
 
+# A cell number no event can have (cells of real times are far from it).
+NO_CELL = -(2**62)
 # Block width, in seconds, for the per-event predecessor operators.  A block of
 # one user holds at most this many distinct seconds.
 PREDECESSOR_BLOCK_SECONDS = 3600
@@ -122,7 +124,11 @@ def assign_sessions(
     if context is not None:
         times = context.select(user, t) if rows_in_context else times.unionByName(context.select(user, t))
     cells = session_cells(times, gap_seconds, user, t).select(user, CELL, START, ORDINAL)
-    return rows.withColumn(CELL, cell_of(t, gap_seconds)).join(cells, [user, CELL], "inner").drop(CELL)
+    # Rows reaching here always have a time, so the key is declared non-null:
+    # otherwise the optimizer adds a null check on the join key that re-runs
+    # the whole time parsing for every row.
+    key = F.coalesce(cell_of(t, gap_seconds), F.lit(NO_CELL))
+    return rows.withColumn(CELL, key).join(cells, [user, CELL], "inner").drop(CELL)
 
 
 def curated_projection(sessioned: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:

@@ -19,6 +19,7 @@ from clickpulse.operators.sessionize import (
     COUNT,
     FIRST,
     LAST,
+    NO_CELL,
     OPENS,
     START,
     cell_of,
@@ -165,7 +166,8 @@ def session_funnel(raw: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES, zone:
     flags = [F.max(kind == F.lit(step)).alias(f"_is_{step}") for step in FUNNEL_STEPS]
     seconds = valid.groupBy("user_id", T_COL).agg(*flags)
     cells = session_cells(valid.select("user_id", T_COL), gap).select("user_id", CELL, START)
-    seconds = seconds.withColumn(CELL, cell_of(T_COL, gap)).join(cells, ["user_id", CELL], "inner").drop(CELL)
+    key = F.coalesce(cell_of(T_COL, gap), F.lit(NO_CELL))
+    seconds = seconds.withColumn(CELL, key).join(cells, ["user_id", CELL], "inner").drop(CELL)
     key = ["user_id", START]
     reached = seconds.groupBy(*key).agg(F.min(F.when(F.col(f"_is_{FUNNEL_STEPS[0]}"), F.col(T_COL))).alias("_at0"))
     for i, step in enumerate(FUNNEL_STEPS[1:], start=1):
