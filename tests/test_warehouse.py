@@ -208,3 +208,14 @@ def test_failed_start_record_aborts_before_any_write(spark, raw_df, tmp_path):
     with pytest.raises(Exception):
         loads.backfill_lookback(spark, raw_df(T6), str(wh), str(wh), "2019-10-07", "2019-10-07", 1)
     assert not any(name.startswith("event_date=") for name in os.listdir(wh))
+
+
+def test_locations_needing_quotes(spark, raw_df, tmp_path):
+    location = str(tmp_path / "it's a \\ folder")
+    warehouse.drop_table(spark, "analytics_q", "event_log")
+    warehouse.register_table(spark, "analytics_q", "event_log", location)
+    warehouse.register_table(spark, "analytics_q", "event_log", location)
+    warehouse.write_days(sessionize(raw_df(T6)), location)
+    warehouse.repair_partitions(spark, "analytics_q", "event_log")
+    assert warehouse.scan_table(spark, "analytics_q", "event_log", "2019-10-07", "2019-10-07").count() == 3
+    warehouse.drop_table(spark, "analytics_q", "event_log")
