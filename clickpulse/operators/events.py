@@ -58,11 +58,6 @@ def valid_events(raw: DataFrame, on_bad_time: str = ON_BAD_TIME_DROP) -> DataFra
     )
 
 
-def with_epoch(valid: DataFrame) -> DataFrame:
-    """Add the internal epoch-seconds column used by sessionizing."""
-    return valid.withColumn(T_COL, epoch_seconds("event_time_utc"))
-
-
 def valid_times(raw: DataFrame) -> DataFrame:
     """``user_id`` and epoch seconds of every valid row (repeats kept): the sessionizing input."""
     parsed = with_event_time(raw)

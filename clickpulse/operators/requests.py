@@ -23,7 +23,6 @@ from clickpulse.config import DEFAULT_DATABASE, DEFAULT_GAP_MINUTES, DEFAULT_TAB
 
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 JOB_INGEST = "ingest"
-JOB_REPORT = "report"
 
 
 def _date(text: Column) -> Column:

@@ -169,12 +169,6 @@ def sessionize(
     return curated_projection(assign_sessions(valid, gap, context=context), zone)
 
 
-def sessionize_valid(valid_with_t: DataFrame, gap_minutes: int, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """Sessionize rows that are already valid and carry ``_t``."""
-    gap = gap_seconds_of(gap_minutes)
-    return curated_projection(assign_sessions(valid_with_t, gap), zone)
-
-
 def sessionize_days(raw: DataFrame, days: DataFrame, gap_minutes: int, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Curated rows of the local days listed in ``days`` (column ``event_date``), sessionized over all rows.
 

@@ -49,18 +49,6 @@ def write_days(curated: DataFrame, location: str) -> None:
     )
 
 
-def append_days(curated: DataFrame, location: str) -> None:
-    """Append curated rows to their day folders without touching existing files."""
-    (
-        curated.select(*CURATED_COLUMNS)
-        .hint("rebalance", PARTITION_COLUMN)
-        .write.mode("append")
-        .option("compression", "snappy")
-        .partitionBy(PARTITION_COLUMN)
-        .parquet(location)
-    )
-
-
 def read_location(spark: SparkSession, location: str) -> DataFrame:
     """Read the curated table by path; ``event_date`` comes from the folder names."""
     return spark.read.schema(CURATED_SCHEMA).parquet(location)
