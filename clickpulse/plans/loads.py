@@ -162,7 +162,9 @@ def ingest(
     ``inputs`` are CSV export paths read under the fixed schema, binding by
     position.  ``raw`` may instead hand over already parsed raw rows (the nine
     raw columns); ``inputs`` are then recorded only.  Earlier runs left in the
-    started state become recovered first.  The database and external table
+    started state become recovered first, once older than
+    ``recover_min_age_hours`` so that a live concurrent run is not taken for a
+    crash.  The database and external table
     are created if missing, and new day folders registered unless
     ``repair_partitions`` is false.
     """
