@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickpulse.config import DEFAULT_GAP_MINUTES, DEFAULT_ZONE
+from clickpulse.functions import wall_clock
 from clickpulse.operators.events import T_COL, valid_times
 from clickpulse.operators.sessionize import (
     COUNT,
@@ -130,6 +131,32 @@ def bot_user_flags(
     )
 
 
+def gap_quantiles_by_hour(
+    raw: DataFrame, zone: str = DEFAULT_ZONE, gap_minutes: int = DEFAULT_GAP_MINUTES, accuracy: int = 10_000
+) -> DataFrame:
+    """Inter-event gap quantiles per local hour of day, to see whether one gap suits day and night.
+
+    Gaps are between a user's consecutive distinct seconds, attributed to the
+    local hour of the later event.  Quantiles come from a bounded sketch
+    (``percentile_approx``; rank error at most one in ``accuracy``), so no
+    hour's gaps are ever collected in one place; ``share_over_gap`` is exact.
+    """
+    gap = gap_seconds_of(gap_minutes)
+    d = distinct_times_with_previous(raw).where(F.col("_prev").isNotNull())
+    gaps = d.select(
+        F.hour(wall_clock(T_COL, zone)).alias("hour_kst"),
+        (F.col(T_COL) - F.col("_prev")).alias("gap"),
+    )
+    q = F.percentile_approx("gap", [0.5, 0.9, 0.99], accuracy)
+    return gaps.groupBy("hour_kst").agg(
+        F.count(F.lit(1)).alias("gaps"),
+        q[0].cast("long").alias("p50_seconds"),
+        q[1].cast("long").alias("p90_seconds"),
+        q[2].cast("long").alias("p99_seconds"),
+        (F.count(F.when(F.col("gap") >= F.lit(gap), 1)) / F.count(F.lit(1))).cast("double").alias("share_over_gap"),
+    )
+
+
 # Log10-gap histogram used to fit the session gap: bins of 0.05 decades from
 # 1 second to 10^8 seconds (about three years).
 GAP_BIN_WIDTH = 0.05

@@ -258,6 +258,11 @@ def bot_user_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return behavior.bot_user_flags(_raw(spark, data_dir))
 
 
+def session_gap_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inter-event gap quantiles per local hour of day."""
+    return behavior.gap_quantiles_by_hour(_raw(spark, data_dir))
+
+
 def gap_threshold_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Session gap learned from the distribution of inter-event gaps."""
     return behavior.gap_threshold_fit(_raw(spark, data_dir))

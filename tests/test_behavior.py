@@ -95,3 +95,30 @@ def test_hot_users_by_share(spark, raw_df):
 def test_sample_requires_a_fraction(raw_df):
     with pytest.raises(ValueError):
         behavior.sample_users(raw_df([(_text(0), 1)]), 1.5)
+
+
+def test_gap_quantiles_by_hour_match_brute_force(spark, data_root):
+    import numpy as np
+
+    from clickpulse.operators.events import valid_times
+
+    raw = _raw(spark, data_root, "odd")
+    got = {r.hour_kst: r for r in behavior.gap_quantiles_by_hour(raw).collect()}
+    times = valid_times(raw).select("user_id", "_t").distinct().collect()
+    by_user = {}
+    for r in times:
+        by_user.setdefault(r.user_id, []).append(r._t)
+    gaps = {}
+    for ts in by_user.values():
+        ts.sort()
+        for a, b in zip(ts, ts[1:]):
+            gaps.setdefault(((b + 9 * 3600) // 3600) % 24, []).append(b - a)
+    assert set(got) == set(gaps)
+    for hour, values in gaps.items():
+        row, arr = got[hour], np.sort(np.array(values))
+        assert row.gaps == len(values)
+        assert abs(row.share_over_gap - float(np.mean(arr >= 300))) < 1e-12
+        for q, value in ((0.5, row.p50_seconds), (0.9, row.p90_seconds), (0.99, row.p99_seconds)):
+            rank = np.searchsorted(arr, value, side="right") / len(arr)
+            low = np.searchsorted(arr, value, side="left") / len(arr)
+            assert low - 1e-3 <= q <= rank + 1e-3
