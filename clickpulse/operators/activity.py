@@ -22,7 +22,7 @@ from clickpulse.functions import (
     week_start,
 )
 from clickpulse.operators.events import T_COL, valid_times
-from clickpulse.operators.sessionize import START, gap_seconds_of, session_cells
+from clickpulse.operators.sessionize import CELL, NO_CELL, START, cell_of, gap_seconds_of, session_cells
 from clickpulse.operators.sessions import weekly_activity
 
 # Relative standard deviation asked of HyperLogLog++ for approximate counts;
@@ -240,6 +240,29 @@ def approx_weekly_sessions(curated: DataFrame, rsd: float = APPROX_RSD) -> DataF
     )
 
 
+def session_id_drift(curated: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES) -> DataFrame:
+    """Per stored day: rows, and rows whose stored session id differs from re-sessionizing the stored rows.
+
+    The stored (user, time) pairs are sessionized again with the given gap;
+    days loaded in pieces without enough lookback, or with another gap, show
+    drift.  Work is the cell pass over two stored columns plus one join of the
+    distinct (user, second, id) table; rows are never sorted per user.
+    """
+    gap = gap_seconds_of(gap_minutes)
+    times = curated.select("user_id", F.unix_seconds("event_time_utc").alias(T_COL))
+    cells = session_cells(times, gap).select("user_id", CELL, START)
+    stored = curated.groupBy("event_date", "user_id", F.unix_seconds("event_time_utc").alias(T_COL), "session_id").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    key = F.coalesce(cell_of(T_COL, gap), F.lit(NO_CELL))
+    joined = stored.withColumn(CELL, key).join(cells, ["user_id", CELL], "inner")
+    drifted = ~F.col("session_id").eqNullSafe(session_id("user_id", START))
+    return joined.groupBy("event_date").agg(
+        F.sum("_n").cast("long").alias("rows"),
+        F.sum(F.when(drifted, F.col("_n")).otherwise(0)).cast("long").alias("drifted_rows"),
+    )
+
+
 def curated_consistency(curated: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Rows of the curated table whose derived columns disagree with their own values.
 

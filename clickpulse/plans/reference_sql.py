@@ -280,6 +280,14 @@ SESSION_ID_CHECK_SQL = (
     "UNPIVOT (violations FOR \"check\" IN (session_id, kst_shift, event_date, start_order))"
 )
 
+SESSION_ID_DRIFT_SQL = (
+    "WITH w AS (SELECT event_date AS stored_date, session_id AS stored_id, user_id, "
+    "CAST(epoch(event_time_utc) AS BIGINT) AS t FROM warehouse_events), "
+    f"{sessions_cte('w', 's')} SELECT stored_date AS event_date, count(*) AS rows, "
+    "count(*) FILTER (WHERE stored_id IS DISTINCT FROM CAST(user_id AS VARCHAR) || '_' || CAST(start_t AS VARCHAR)) "
+    "AS drifted_rows FROM s GROUP BY 1"
+)
+
 LATE_EVENTS_AFFECTED_DAYS_SQL = (
     f"WITH {valid_cte('late_events', 'v')} SELECT {KST_DATE} AS event_date, count(*) AS late_rows, "
     "count(DISTINCT user_id) AS users FROM v GROUP BY 1"
@@ -537,6 +545,7 @@ def reference_queries() -> dict[str, str]:
         "sessions_per_user": SESSIONS_PER_USER_SQL,
         "week_start": WEEK_START_SQL,
         "session_id_check": SESSION_ID_CHECK_SQL,
+        "session_id_drift": SESSION_ID_DRIFT_SQL,
         "late_events_affected_days": LATE_EVENTS_AFFECTED_DAYS_SQL,
         "session_id_changes": SESSION_ID_CHANGES_SQL,
         "late_reload_closure": LATE_RELOAD_CLOSURE_SQL,

@@ -61,6 +61,11 @@ def approx_wau_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.approx_weekly_sessions(_curated(spark, data_dir))
 
 
+def session_id_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored rows per day whose session id differs from re-sessionizing the stored rows."""
+    return activity.session_id_drift(_curated(spark, data_dir))
+
+
 def session_id_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored rows whose derived columns disagree with their own values, per check."""
     return activity.curated_consistency(_curated(spark, data_dir))
