@@ -85,6 +85,29 @@ def weekly_new_users(raw: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     )
 
 
+def weekly_cohort_retention(raw: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Users grouped by the local week of their first valid event, and how many are active each later week.
+
+    ``week_offset`` counts weeks since the cohort week (0 is the cohort week,
+    where every cohort user is active).  Built from distinct (user, week)
+    pairs and one per-user minimum, joined on the user.
+    """
+    uw = user_weeks(raw, zone)
+    first = uw.groupBy("user_id").agg(F.min("week").alias("cohort"))
+    tagged = uw.join(first, "user_id", "inner").withColumn(
+        "week_offset", (F.datediff("week", "cohort") / 7).cast("int")
+    )
+    active = tagged.groupBy("cohort", "week_offset").agg(F.count(F.lit(1)).alias("active_users"))
+    sizes = first.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_users"))
+    return active.join(sizes, "cohort", "inner").select(
+        F.date_format("cohort", "yyyy-MM-dd").alias("cohort_week"),
+        "week_offset",
+        "cohort_users",
+        "active_users",
+        (F.col("active_users") / F.col("cohort_users")).cast("double").alias("active_share"),
+    )
+
+
 def weekly_retention(raw: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Per local week: active users, those active again the next week, and the share.
 

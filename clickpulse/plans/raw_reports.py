@@ -208,6 +208,11 @@ def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.weekly_retention(_raw(spark, data_dir))
 
 
+def weekly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users by first-active week and the share of them active in each later week."""
+    return activity.weekly_cohort_retention(_raw(spark, data_dir))
+
+
 def approx_dau(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct users per local day."""
     return activity.approx_daily_users(_raw(spark, data_dir))

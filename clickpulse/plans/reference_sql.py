@@ -241,6 +241,15 @@ WEEKLY_RETENTION_SQL = (
     "AND b.wk = a.wk + INTERVAL 7 DAY GROUP BY a.wk"
 )
 
+WEEKLY_COHORT_RETENTION_SQL = (
+    f"{VALID_DAYS}, w AS (SELECT DISTINCT user_id, date_trunc('week', event_date) AS wk FROM d), "
+    "f AS (SELECT user_id, min(wk) AS cohort FROM w GROUP BY 1), "
+    "sizes AS (SELECT cohort, count(*) AS cohort_users FROM f GROUP BY 1) "
+    "SELECT strftime(f.cohort, '%Y-%m-%d') AS cohort_week, CAST(date_diff('day', f.cohort, w.wk) // 7 AS INTEGER) AS week_offset, "
+    "any_value(cohort_users) AS cohort_users, count(*) AS active_users, count(*) / any_value(cohort_users) AS active_share "
+    "FROM w JOIN f USING (user_id) JOIN sizes USING (cohort) GROUP BY f.cohort, 2"
+)
+
 REPORT_RANGE = "event_date BETWEEN DATE '2025-02-15' AND DATE '2025-03-01'"
 
 WEEKLY_REPORT_SQL = (
@@ -538,6 +547,7 @@ def reference_queries() -> dict[str, str]:
         "rolling_7day_active_users": ROLLING_7DAY_ACTIVE_USERS_SQL,
         "weekly_new_users": WEEKLY_NEW_USERS_SQL,
         "weekly_retention": WEEKLY_RETENTION_SQL,
+        "weekly_cohort_retention": WEEKLY_COHORT_RETENTION_SQL,
         "weekly_report": WEEKLY_REPORT_SQL,
         "wau_by_user": WAU_BY_USER_SQL,
         "wau_by_session": WAU_BY_SESSION_SQL,
