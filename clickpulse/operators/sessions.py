@@ -181,6 +181,37 @@ def session_funnel(raw: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES, zone:
     )
 
 
+def session_conversion_by_category(
+    raw: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES
+) -> DataFrame:
+    """Per top-level category: sessions that viewed it, bought from it, and did both.
+
+    The top-level category is the part of ``category_code`` before the first
+    dot (NULL when there is no code); event types are compared trimmed and
+    lower-cased.  Rows are reduced to one row per (user, second, category)
+    with flags before they meet the session cells, then to one row per
+    (category, session).
+    """
+    gap = gap_seconds_of(gap_minutes)
+    valid = valid_events(raw).withColumn(T_COL, F.unix_seconds("event_time_utc"))
+    kind = F.lower(F.trim(F.col("event_type")))
+    top = F.substring_index(F.col("category_code"), ".", 1).alias("top_category")
+    seconds = valid.groupBy("user_id", T_COL, top).agg(
+        F.max(kind == F.lit("view")).alias("_viewed"), F.max(kind == F.lit("purchase")).alias("_bought")
+    )
+    cells = session_cells(valid.select("user_id", T_COL), gap).select("user_id", CELL, START)
+    key = F.coalesce(cell_of(T_COL, gap), F.lit(NO_CELL))
+    seconds = seconds.withColumn(CELL, key).join(cells, ["user_id", CELL], "inner")
+    per_session = seconds.groupBy("top_category", "user_id", START).agg(
+        F.max("_viewed").alias("_viewed"), F.max("_bought").alias("_bought")
+    )
+    return per_session.groupBy("top_category").agg(
+        F.count(F.when(F.col("_viewed"), 1)).alias("viewing_sessions"),
+        F.count(F.when(F.col("_bought"), 1)).alias("buying_sessions"),
+        F.count(F.when(F.col("_viewed") & F.col("_bought"), 1)).alias("viewing_and_buying_sessions"),
+    )
+
+
 def weekly_activity(cells: DataFrame) -> DataFrame:
     """Distinct users and sessions per Monday-start local week, from session cells."""
     return (

@@ -174,6 +174,11 @@ def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.session_funnel(_raw(spark, data_dir))
 
 
+def session_conversion_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions viewing and buying per top-level category."""
+    return sessions.session_conversion_by_category(_raw(spark, data_dir))
+
+
 def weekly_activity_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly users and sessions straight from raw events."""
     return sessions.weekly_activity_from_raw(_raw(spark, data_dir))

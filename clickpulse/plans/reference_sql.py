@@ -185,6 +185,15 @@ SESSION_FUNNEL_SQL = (
     "count(v) AS view_sessions, count(c) AS cart_sessions, count(p) AS purchase_sessions FROM a2 GROUP BY 1"
 )
 
+SESSION_CONVERSION_BY_CATEGORY_SQL = (
+    f"{RAW_SESSIONS}, k AS (SELECT split_part(category_code, '.', 1) AS top_category, user_id, start_t, "
+    "bool_or(lower(trim(event_type)) = 'view') AS viewed, bool_or(lower(trim(event_type)) = 'purchase') AS bought "
+    "FROM s GROUP BY 1, 2, 3) "
+    "SELECT top_category, count(*) FILTER (WHERE viewed) AS viewing_sessions, "
+    "count(*) FILTER (WHERE bought) AS buying_sessions, "
+    "count(*) FILTER (WHERE viewed AND bought) AS viewing_and_buying_sessions FROM k GROUP BY 1"
+)
+
 DAILY_ACTIVE_USERS_SQL = (
     f"{RAW_SESSIONS} SELECT event_date, count(DISTINCT user_id) AS dau_users, "
     "count(DISTINCT CAST(user_id AS VARCHAR) || '_' || CAST(start_t AS VARCHAR)) AS dau_sessions FROM s GROUP BY 1"
@@ -539,6 +548,7 @@ def reference_queries() -> dict[str, str]:
         "gap_sensitivity": GAP_SENSITIVITY_SQL,
         "daily_active_users": DAILY_ACTIVE_USERS_SQL,
         "session_funnel": SESSION_FUNNEL_SQL,
+        "session_conversion_by_category": SESSION_CONVERSION_BY_CATEGORY_SQL,
         "daily_sessions_started": DAILY_SESSIONS_STARTED_SQL,
         "user_activity_summary": USER_ACTIVITY_SUMMARY_SQL,
         "weekly_activity_from_raw": WEEKLY_ACTIVITY_FROM_RAW_SQL,
