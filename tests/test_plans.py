@@ -53,3 +53,11 @@ def test_csv_header_table_is_broadcast(spark, tmp_path):
     path.write_text("event_time,event_type,product_id,category_id,category_code,brand,price,user_id,user_session\n")
     plan = plan_text(csv_source.read_raw_csv(spark, str(path)))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_sessionize_windows_run_over_cells_not_rows(spark, data_root):
+    plan = plan_text(raw_reports.sessionize_raw(spark, os.path.join(data_root, "sf0.001")))
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert windows, plan
+    for line in windows:
+        assert "_first" in line and "_t#" not in line.split("windowspecdefinition")[-1]
