@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.llm import quality_rules
+from clickpulse.llm import quality_rules, secret_ledger, source_mixing
 from clickpulse.plans.common import read_table
 
 
@@ -16,3 +16,23 @@ def learned_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = quality_rules.judge(docs.select("doc_id", "text"), rules)
     counts = [F.col(f"counts.{c}") for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
     return rows.select("row.doc_id", *counts, "base_failed", "kept", "rule")
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: findings of each base kind, a digest of their spans, and all spans as text."""
+    rows = secret_ledger.scan_documents(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    say = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    base = F.filter("spans", lambda s: s["kind"].isin(*secret_ledger.BASE_KINDS))
+    counts = [_count_kind(kind).alias(f"n_{kind}") for kind in secret_ledger.BASE_KINDS]
+    return rows.select("row.doc_id", *counts, F.sha2(say(base), 256).alias("base_sha256"), say(F.col("spans")).alias("spans"))
+
+
+def _count_kind(kind: str):
+    return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its size, its source's size and target, and the words that the mix takes of it."""
+    rows = source_mixing.plan_mix(read_table(spark, data_dir, "documents"))
+    rows = rows.select("*", F.explode(F.sequence(F.lit(1), F.col("repeats").cast("int"))).alias("repeat"))
+    return rows.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source")
