@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.llm import quality_rules, secret_ledger, source_mixing
+from clickpulse.llm import quality_rules, secret_ledger, source_mixing, window_packing
 from clickpulse.plans.common import read_table
 
 
@@ -36,3 +38,13 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = source_mixing.plan_mix(read_table(spark, data_dir, "documents"))
     rows = rows.select("*", F.explode(F.sequence(F.lit(1), F.col("repeats").cast("int"))).alias("repeat"))
     return rows.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source")
+
+
+def word_tokenizer() -> str:
+    """Path of the lower-casing word tokenizer in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into sequences of at most 2048 tokens: one row per piece."""
+    return window_packing.pack_documents(read_table(spark, data_dir, "documents"), word_tokenizer())
