@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.llm import quality_rules, secret_ledger, source_mixing, window_packing
+from clickpulse.llm import jaccard_forest, quality_rules, secret_ledger, source_mixing, window_packing
 from clickpulse.plans.common import read_table
 
 
@@ -48,3 +48,8 @@ def word_tokenizer() -> str:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of at most 2048 tokens: one row per piece."""
     return window_packing.pack_documents(read_table(spark, data_dir, "documents"), word_tokenizer())
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near duplicates and its number of links."""
+    return jaccard_forest.join_similar(read_table(spark, data_dir, "documents")).drop("id")
