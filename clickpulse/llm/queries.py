@@ -7,7 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.llm import jaccard_forest, quality_rules, secret_ledger, source_mixing, window_packing
+from clickpulse.llm import (
+    jaccard_forest,
+    license_scan,
+    quality_rules,
+    secret_ledger,
+    source_mixing,
+    vantage_search,
+    window_packing,
+)
 from clickpulse.plans.common import read_table
 
 
@@ -53,3 +61,21 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of near duplicates and its number of links."""
     return jaccard_forest.join_similar(read_table(spark, data_dir, "documents")).drop("id")
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: places of license names, the licenses named or noticed, and the best match's score."""
+    rows = license_scan.scan_licenses(read_table(spark, data_dir, "documents"))
+    said = lambda spans: F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda s: s["label"]))), ",")
+    starts = F.transform("named", lambda s: s["first_word"])
+    every = F.concat("named", "noticed")
+    score = F.coalesce(F.array_max(F.transform(every, lambda s: s["score"])), F.lit(0.0))
+    places = F.size("named").cast("long").alias("n_base")
+    ends = F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word")
+    return rows.select("doc_id", "n_words", places, *ends, said(F.col("named")).alias("base_labels"), said(every).alias("labels"), score.alias("score"), "noticed")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other vectors of every vector whose id is divisible by 50."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return vantage_search.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
