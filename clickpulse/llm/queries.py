@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.llm import (
+    byte_quality,
     jaccard_forest,
     license_scan,
+    perspectives,
     quality_rules,
     secret_ledger,
     source_mixing,
+    toxicity_chain,
     vantage_search,
     window_packing,
 )
@@ -79,3 +82,22 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest other vectors of every vector whose id is divisible by 50."""
     vectors = read_table(spark, data_dir, "embeddings")
     return vantage_search.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def byte_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of good quality and whether it reaches 0.7."""
+    docs = read_table(spark, data_dir, "documents")
+    net = byte_quality.learn_quality(docs, read_table(spark, data_dir, "labels"))
+    rows = byte_quality.score_quality(docs, net)
+    return rows.select("doc_id", byte_quality.held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def toxicity_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability for each toxicity category and the verdict."""
+    docs = read_table(spark, data_dir, "documents")
+    return toxicity_chain.score_toxicity(docs, toxicity_chain.learn_toxicity(docs, read_table(spark, data_dir, "labels")))
+
+
+def dialogue_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dialogue written from each participant's point of view, with loss masks."""
+    return perspectives.rotate(read_table(spark, data_dir, "conversations"))
