@@ -20,22 +20,27 @@ CUES = {
     "insult": ("idiot", "moron", "stupid", "clown", "loser"),
     "contempt": ("scum", "trash", "worthless", "disgusting", "garbage"),
 }
-#: Words share this many weights by their hash.
-WEIGHTS = 1 << 16
+#: A word has a weight if its share of toxic documents is this many standard errors off the usual share.
+LEAST_ERRORS = 4.0
 
 
 @dataclass(frozen=True)
 class Chain:
-    """Categories in order; ``weights`` has a row for each: the words', then those of earlier categories, then a constant."""
+    """Categories in order; ``weights`` has a row for each: one for each word, one for each category, and a constant.
+
+    ``vocabulary`` holds the words' hashes in ascending order.
+    """
 
     categories: tuple[str, ...]
+    vocabulary: np.ndarray
     weights: np.ndarray
 
-    def predict(self, words: list[np.ndarray]) -> np.ndarray:
-        """Probabilities, a column for each category, of texts given as arrays of word numbers."""
-        known = np.zeros((len(words), len(self.categories)))
+    def predict(self, texts: list[np.ndarray]) -> np.ndarray:
+        """Probabilities, a column for each category, of texts given as arrays of word hashes."""
+        known = np.zeros((len(texts), len(self.categories)))
+        words, owner = number(texts, self.vocabulary)
         for place, weights in enumerate(self.weights):
-            known[:, place] = chances(weights, *flat(words), known)
+            known[:, place] = chances(weights, words, owner, known)
         return known
 
 
@@ -55,71 +60,94 @@ def categorize(docs: DataFrame, labels: DataFrame, cues: Mapping[str, Sequence[s
     return rows.select("doc_id", "text", *kinds, label)
 
 
-def word_numbers(text: Column) -> Column:
-    """Each distinct word's number below :data:`WEIGHTS`."""
-    return F.transform(tokens(text), lambda w: F.pmod(F.xxhash64(w), F.lit(WEIGHTS)).cast("int"))
+def word_hashes(text: Column) -> Column:
+    """A 64-bit hash of each distinct word."""
+    return F.transform(tokens(text), lambda w: F.xxhash64(w))
 
 
-def flat(words: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """All word numbers in a row, and the text that each belongs to."""
-    return np.concatenate([*words, np.empty(0, np.int32)]).astype(np.int64), np.repeat(np.arange(len(words)), [len(w) for w in words])
+def number(texts: list[np.ndarray], vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places in the vocabulary of all known words, and the text that each belongs to."""
+    hashes = np.concatenate([*texts, np.empty(0, np.int64)]).astype(np.int64)
+    owner = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+    if not len(vocabulary):
+        return hashes[:0], owner[:0]
+    place = np.searchsorted(vocabulary, hashes).clip(max=len(vocabulary) - 1)
+    known = vocabulary[place] == hashes
+    return place[known], owner[known]
 
 
 def chances(weights: np.ndarray, words: np.ndarray, owner: np.ndarray, known: np.ndarray) -> np.ndarray:
     """Logistic model of the words and the probabilities ``known`` so far (0 for later categories)."""
-    logit = np.bincount(owner, weights[words], len(known)) + known @ weights[WEIGHTS:-1] + weights[-1]
+    logit = np.bincount(owner, weights[words], len(known)) + known @ weights[-1 - known.shape[1] : -1] + weights[-1]
     return 1 / (1 + np.exp(-logit))
 
 
-def fit(words: list[np.ndarray], known: np.ndarray, truth: np.ndarray, *, steps: int = 80, rate: float = 0.1, decay: float = 1e-5) -> np.ndarray:
-    """Weights of a logistic model by full gradient steps (Adam) with weight decay."""
-    words, owner = flat(words)
-    weights = np.zeros(WEIGHTS + known.shape[1] + 1)
+def fit(words: np.ndarray, owner: np.ndarray, size: int, known: np.ndarray, truth: np.ndarray, *, steps: int = 80, rate: float = 0.1, decay: float = 1e-4) -> np.ndarray:
+    """Weights of a logistic model over ``size`` words by full gradient steps (Adam) with weight decay."""
+    weights = np.zeros(size + known.shape[1] + 1)
     first, second = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, steps + 1):
         error = (chances(weights, words, owner, known) - truth) / max(1, len(truth))
-        slope = np.concatenate([np.bincount(words, error[owner], WEIGHTS), error @ known, [error.sum()]]) + decay * weights
+        slope = np.concatenate([np.bincount(words, error[owner], size), error @ known, [error.sum()]]) + decay * weights
         first += 0.1 * (slope - first)
         second += 0.01 * (slope**2 - second)
         weights -= rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
     return weights
 
 
-def fit_chain(words: list[np.ndarray], truth: np.ndarray, folds: int = 3) -> np.ndarray:
-    """Weights of all categories (the columns of ``truth``), each trained on out-of-fold probabilities of those before."""
-    fold = np.arange(len(words)) % folds
+def telling_words(texts: list[np.ndarray], truth: np.ndarray) -> np.ndarray:
+    """Hashes, ascending, of the words that occur clearly more or less often in some category."""
+    every = np.unique(np.concatenate([*texts, np.empty(0, np.int64)]).astype(np.int64))
+    words, owner = number(texts, every)
+    docs = np.bincount(words, minlength=len(every))
+    tells = np.zeros(len(every), bool)
+    for marks in truth.T:
+        share = marks.mean() if len(marks) else 0
+        spread = np.sqrt(docs * share * (1 - share)) + 1  # the 1 keeps out words of a few documents
+        tells |= np.abs(np.bincount(words, marks[owner], len(every)) - docs * share) >= LEAST_ERRORS * spread
+    return every[tells]
+
+
+def fit_chain(texts: list[np.ndarray], truth: np.ndarray, folds: int = 3) -> tuple[np.ndarray, np.ndarray]:
+    """Vocabulary and weights for the columns of ``truth``, each trained on out-of-fold probabilities of those before."""
+    vocabulary = telling_words(texts, truth)
+    words, owner = number(texts, vocabulary)
+    fold = np.arange(len(texts)) % folds
     known, chain = np.zeros_like(truth), []
     for place in range(truth.shape[1]):
-        chain.append(fit(words, known, truth[:, place]))
+        chain.append(fit(words, owner, len(vocabulary), known, truth[:, place]))
         if place + 1 < truth.shape[1]:
-            unseen = np.zeros(len(words))
+            unseen = np.zeros(len(texts))
             for f in range(folds):
-                rest, own = np.flatnonzero(fold != f), np.flatnonzero(fold == f)
-                weights = fit([words[i] for i in rest], known[rest], truth[rest, place])
-                unseen[own] = chances(weights, *flat([words[i] for i in own]), known[own])
+                rest = np.flatnonzero(fold != f)
+                renumber = np.cumsum(fold != f) - 1
+                mine = fold[owner] != f
+                weights = fit(words[mine], renumber[owner[mine]], len(vocabulary), known[rest], truth[rest, place])
+                unseen[fold == f] = chances(weights, words, owner, known)[fold == f]
             known[:, place] = unseen
-    return np.stack(chain)
+    return vocabulary, np.stack(chain)
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, *, sample: int = 8000, cues: Mapping[str, Sequence[str]] = CUES) -> Chain:
+def learn_toxicity(docs: DataFrame, labels: DataFrame, *, sample: int = 20_000, cues: Mapping[str, Sequence[str]] = CUES) -> Chain:
     """Fit the chain of ``cues`` and ``toxic`` on at most ``sample`` labelled documents, in one task.
 
-    They are picked by a hash of their id; rows with a null id or label take no part.
+    The documents are picked by a hash of their id; rows with a null id or label take no part.
     """
     chosen = labels.where("doc_id is not null and toxic is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     categories = (*cues, "toxic")
-    rows = categorize(docs, F.broadcast(chosen), cues).select("doc_id", word_numbers(F.col("text")).alias("words"), *categories)
+    rows = categorize(docs, F.broadcast(chosen), cues).select("doc_id", word_hashes(F.col("text")).alias("words"), *categories)
 
     def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         batches = [b for b in batches if len(b)]
         if batches:
             whole = pd.concat(batches).sort_values("doc_id", kind="stable")
-            chain = fit_chain(whole["words"].tolist(), whole[list(categories)].to_numpy(float))
-            yield pd.DataFrame({"weights": [chain.tobytes()]})
+            vocabulary, weights = fit_chain(whole["words"].tolist(), whole[list(categories)].to_numpy(float))
+            yield pd.DataFrame({"vocabulary": [vocabulary.tobytes()], "weights": [weights.tobytes()]})
 
-    found = rows.repartition(1).mapInPandas(train, "weights binary").collect()
-    empty = np.zeros((len(categories), WEIGHTS + len(categories) + 1))
-    return Chain(categories, np.frombuffer(found[0].weights).reshape(empty.shape) if found else empty)
+    found = rows.repartition(1).mapInPandas(train, "vocabulary binary, weights binary").first()
+    if not found:
+        return Chain(categories, np.empty(0, np.int64), np.zeros((len(categories), len(categories) + 1)))
+    return Chain(categories, np.frombuffer(found.vocabulary, np.int64), np.frombuffer(found.weights).reshape(len(categories), -1))
 
 
 def score_toxicity(docs: DataFrame, chain: Chain, threshold: float = 0.5) -> DataFrame:
@@ -137,4 +165,4 @@ def score_toxicity(docs: DataFrame, chain: Chain, threshold: float = 0.5) -> Dat
             yield out
 
     schema = ", ".join(["doc_id bigint", *[f"`{n}` double" for n in names], "is_toxic boolean"])
-    return docs.select("doc_id", word_numbers(F.col("text")).alias("words")).mapInPandas(score, schema)
+    return docs.select("doc_id", word_hashes(F.col("text")).alias("words")).mapInPandas(score, schema)
