@@ -82,7 +82,7 @@ def chances(weights: np.ndarray, words: np.ndarray, owner: np.ndarray, known: np
     return 1 / (1 + np.exp(-logit))
 
 
-def fit(words: np.ndarray, owner: np.ndarray, size: int, known: np.ndarray, truth: np.ndarray, *, steps: int = 80, rate: float = 0.1, decay: float = 1e-4) -> np.ndarray:
+def fit(words: np.ndarray, owner: np.ndarray, size: int, known: np.ndarray, truth: np.ndarray, *, steps: int = 200, rate: float = 0.1, decay: float = 2e-5) -> np.ndarray:
     """Weights of a logistic model over ``size`` words by full gradient steps (Adam) with weight decay."""
     weights = np.zeros(size + known.shape[1] + 1)
     first, second = np.zeros_like(weights), np.zeros_like(weights)
