@@ -20,9 +20,9 @@ from clickpulse.llm.text import bind, carry, window_hashes, words
 #: Characters that mark up tables, prices and junk rather than prose.
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
-#: The measures that rules may use, each a number that doesn't grow with a text's length (but for n_words).
+#: The measures that rules may use, each a number that doesn't grow with a text's length (but for length_in_words).
 MEASURES = {
-    "n_words": "n_words",
+    "length_in_words": "n_words",
     "word_length": "word_chars / greatest(n_words, 1)",
     "symbols_per_word": "n_symbols / greatest(n_words, 1)",
     "capitals_per_char": "n_capitals / greatest(word_chars, 1)",
@@ -43,8 +43,8 @@ class Condition:
     def __str__(self) -> str:
         return f"{self.measure} {'>' if self.above else '<='} {self.threshold:.6g}"
 
-    def column(self, measures: Column) -> Column:
-        value = measures[self.measure]
+    def column(self) -> Column:
+        value = F.col(self.measure)
         return value > self.threshold if self.above else value <= self.threshold
 
 
@@ -52,9 +52,10 @@ Rule = tuple[Condition, ...]
 
 
 def text_counts(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``row`` (the document) and ``counts`` (a struct of counts over its whole text).
+    """``row`` (the document) and a column for each count over its whole text.
 
-    A null text counts as an empty one.  ``n_repeat_words`` counts the words
+    The counts are plain columns and not a struct: Spark would compute a
+    struct's field anew wherever a rule reads it.  A null text counts as an empty one.  ``n_repeat_words`` counts the words
     inside eight-word windows that occur at least twice in the text, the first
     occurrence included; ``n_dup_lines`` the lines with a word that equal an
     earlier line; ``n_echoes`` the words equal to the word before them.
@@ -62,10 +63,10 @@ def text_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     body = F.coalesce(F.col(f"row.`{text}`"), F.lit(""))
     rows = carry(docs).select("row", body.alias("body"), words(body).alias("words"))
     lines = F.filter(F.split("body", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    rows = rows.select("*", lines.alias("lines"), window_hashes(F.col("words"), WINDOW).alias("windows"), F.size("words").alias("n_words"))
+    rows = rows.select("*", lines.alias("lines"), window_hashes(F.col("words"), WINDOW).alias("windows"), F.size("words").alias("size"))
     length = F.length("body")
     counts = {
-        "n_words": F.col("n_words"),
+        "n_words": F.col("size"),
         "word_chars": F.length(F.array_join("words", "")),
         "n_symbols": length - F.length(F.translate("body", SYMBOLS, "")),
         "n_capitals": F.regexp_count("body", F.lit(r"\p{Lu}")),
@@ -74,7 +75,7 @@ def text_counts(docs: DataFrame, text: str = "text") -> DataFrame:
         "n_repeat_words": F.when(F.size(F.array_distinct("windows")) == F.size("windows"), 0).otherwise(_covered(F.col("windows"))),
         "n_echoes": F.size(F.filter("words", lambda w, i: w == F.get(F.col("words"), i - 1))),
     }
-    return rows.select("row", F.struct(*[c.cast("long").alias(n) for n, c in counts.items()]).alias("counts"))
+    return rows.select("row", *[c.cast("long").alias(n) for n, c in counts.items()])
 
 
 def _covered(windows: Column) -> Column:
@@ -92,15 +93,9 @@ def _covered(windows: Column) -> Column:
     return F.aggregate(bind(placed, starts), F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")), add, lambda s: s["n"])
 
 
-def measures(counts: str = "counts") -> Column:
-    """The struct of :data:`MEASURES` from the struct of counts."""
-    return F.struct(*[_measure(sql, counts).cast("double").alias(name) for name, sql in MEASURES.items()])
-
-
-def _measure(sql: str, counts: str) -> Column:
-    for field in ("n_words", "word_chars", "n_symbols", "n_capitals", "n_dup_lines", "n_lines", "n_repeat_words", "n_echoes"):
-        sql = sql.replace(field, f"{counts}.{field}")
-    return F.expr(sql)
+def with_measures(rows: DataFrame) -> DataFrame:
+    """Add the columns of :data:`MEASURES` to a table with the counts."""
+    return rows.select("*", *[F.expr(sql).cast("double").alias(name) for name, sql in MEASURES.items()])
 
 
 def learn_rules(
@@ -124,14 +119,14 @@ def learn_rules(
     chosen = labels.where(f"doc_id is not null and `{label}` is not null").groupBy("doc_id").agg(F.min(label).alias("good"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     some = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    table = text_counts(some).select((F.col("row.good") == 0).alias("bad"), (F.pmod(F.xxhash64("row.doc_id", F.lit(1)), F.lit(3)) == 0).alias("held"), measures().alias("m"))
-    table = table.persist()
+    held = F.pmod(F.xxhash64("row.doc_id", F.lit(1)), F.lit(3)) == 0
+    table = with_measures(text_counts(some)).select((F.col("row.good") == 0).alias("bad"), held.alias("held"), *MEASURES).persist()
     names = list(MEASURES)
     steps = [i / cuts for i in range(1, cuts)]
-    found = table.agg(*[F.percentile_approx(f"m.{n}", steps, 10_000).alias(n) for n in names]).first()
+    found = table.agg(*[F.percentile_approx(n, steps, 10_000).alias(n) for n in names]).first()
     edges = [sorted(set(found[n] or [])) for n in names]
     # A measure's bin is the number of thresholds below it, so "bin > k" says "measure > edges[k]".
-    binned = [_bin(F.col(f"m.{n}"), cut) for n, cut in zip(names, edges, strict=True)]
+    binned = [_bin(F.col(n), cut) for n, cut in zip(names, edges, strict=True)]
     cells = table.groupBy(F.array(*binned).alias("bins"), "bad", "held").count().collect()
     table.unpersist()
     grow = [(c["bins"], c["bad"], c["count"]) for c in cells if not c["held"]]
@@ -197,27 +192,28 @@ def _prune(rule: list, held: list) -> list:
     return rule[: max(range(1, len(rule) + 1), key=lambda n: (worth(n), -n), default=0)]
 
 
-def matched_rule(rules: Sequence[Rule], values: Column) -> Column:
+def matched_rule(rules: Sequence[Rule]) -> Column:
     """Number (from 1) of the first rule that holds, or null: an ordered ``CASE`` expression."""
     out = F.when(F.lit(False), F.lit(0))
     for number, rule in enumerate(rules, 1):
         holds = F.lit(True)
         for condition in rule:
-            holds = holds & condition.column(values)
+            holds = holds & condition.column()
         out = out.when(holds, F.lit(number))
     return out
 
 
 def judge(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """``row``, ``counts``, ``base_failed``, ``rule`` and ``kept`` for every document.
+    """``row``, the counts, the measures, ``base_failed``, ``rule`` and ``kept`` for every document.
 
     ``base_failed`` marks texts under 20 words or with over 30 % repeated
     words; they and the documents that a learned rule names aren't kept.
     """
-    rows = text_counts(docs).select("*", measures().alias("m"))
-    failed = (F.col("counts.n_words") < 20) | (100 * F.col("counts.n_repeat_words") > 30 * F.col("counts.n_words"))
-    rows = rows.select("row", "counts", failed.alias("base_failed"), matched_rule(rules, F.col("m")).alias("rule"))
-    return rows.select("*", (~F.col("base_failed") & F.col("rule").isNull()).alias("kept"))
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    rows = with_measures(text_counts(docs)).select("*", failed.alias("base_failed"), matched_rule(rules).alias("rule"))
+    # Always true, but Spark can't move it: a filter on ``kept`` then stays above the counts and doesn't repeat them for each condition.
+    in_place = F.monotonically_increasing_id() >= 0
+    return rows.select("*", (~F.col("base_failed") & F.col("rule").isNull() & in_place).alias("kept"))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -27,8 +27,7 @@ def learned_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     rules = quality_rules.learn_rules(docs, read_table(spark, data_dir, "labels"))
     rows = quality_rules.judge(docs.select("doc_id", "text"), rules)
-    counts = [F.col(f"counts.{c}") for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
-    return rows.select("row.doc_id", *counts, "base_failed", "kept", "rule")
+    return rows.select("row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rule")
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
