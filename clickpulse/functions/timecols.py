@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from clickpulse.config import DEFAULT_ZONE
 
 # A good raw time: 'yyyy-MM-dd HH:mm:ss', optionally followed by exactly ' UTC'.
-GOOD_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}( UTC)?$"
+# '\z' is the very end: '$' would also match before a final line break.
+GOOD_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}( UTC)?\z"
 UTC_SUFFIX = " UTC"
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,10 +24,8 @@ from clickpulse.operators.sessionize import (
 )
 
 
-# From this many users on, a fixed slice of the hash space keeps the sample size
-# within a few percent of the fraction; below it the exact hash quantile is used.
-FIXED_SLICE_MIN_USERS = 100_000
-HASH_SLOTS = 1_000_000
+# Users are spread over this many buckets; a sample takes whole buckets.
+HASH_BUCKETS = 65_536
 
 
 def sample_users(
@@ -39,25 +37,22 @@ def sample_users(
 ) -> DataFrame:
     """Every sessionized row of a seeded, activity-independent sample of users.
 
-    Each user gets a seeded 64-bit hash of their id.  With many users the
-    sample is the users whose hash falls in a fixed ``fraction`` of the hash
-    space -- deterministic, and independent per user.  With fewer than
-    ``FIXED_SLICE_MIN_USERS`` users (where a fixed slice would miss the size
-    by more) it is the users whose hash lies at or below the ``fraction``
-    quantile of all users' hashes, exact at that size.  Rows are cut to the
-    chosen users *before* sessionizing, which is exact because sessions never
-    span users.
+    A seeded hash of their id puts each user into one of ``HASH_BUCKETS``
+    buckets.  The sample takes buckets in order until it holds the wanted
+    ``fraction`` of all users, so it misses the size by less than one bucket's
+    users, at any number of users.  Rows are cut to the chosen users *before*
+    sessionizing, which is exact because sessions never span users.
     """
     if not 0 < fraction < 1:
         raise ValueError("fraction must lie strictly between 0 and 1")
-    users = valid_times(raw).select("user_id").distinct().withColumn("_h", F.xxhash64(F.lit(seed), "user_id"))
-    stats = users.agg(
-        F.approx_count_distinct("user_id").alias("_n"), F.percentile_approx("_h", fraction, 1_000_000).alias("_q")
-    )
-    many = stats.select(F.col("_n") >= F.lit(FIXED_SLICE_MIN_USERS)).scalar()
-    quantile = stats.select("_q").scalar()
-    in_slice = F.pmod(F.col("_h"), F.lit(HASH_SLOTS)) < F.lit(int(round(fraction * HASH_SLOTS)))
-    chosen = users.where(F.when(many, in_slice).otherwise(F.col("_h") <= quantile)).select("user_id")
+    bucket = F.pmod(F.xxhash64(F.lit(seed), "user_id"), F.lit(HASH_BUCKETS))
+    users = valid_times(raw).select("user_id").distinct().withColumn("_bucket", bucket)
+    # One row per bucket at most, so the running total is small however many users there are.
+    sizes = users.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_bucket")) - F.col("_n")
+    total = F.sum("_n").over(Window.partitionBy())
+    taken = sizes.select("_bucket", (before < fraction * total).alias("_in")).where("_in").select("_bucket")
+    chosen = users.join(F.broadcast(taken), "_bucket", "left_semi").select("user_id")
     rows = raw.join(chosen, "user_id", "left_semi")
     return sessionize(rows, gap_minutes, zone)
 

@@ -98,10 +98,10 @@ def day_last_loaded(ledger: DataFrame) -> DataFrame:
 
 
 def error_head(error: Column) -> Column:
-    """First line of an error message, trimmed; '(none)' when there is no text."""
+    """First line of an error message, trimmed; '(none)' when the message is null or empty."""
     first = F.regexp_extract(F.coalesce(error, F.lit("")), r"^([^\r\n]*)", 1)
     trimmed = F.regexp_replace(first, r"^\s+|\s+$", "")
-    return F.when(trimmed == F.lit(""), F.lit("(none)")).otherwise(trimmed)
+    return F.when(F.coalesce(error, F.lit("")) == "", F.lit("(none)")).otherwise(trimmed)
 
 
 def failed_run_errors(ledger: DataFrame) -> DataFrame:
@@ -123,9 +123,8 @@ def concurrent_runs(ledger: DataFrame, bucket_seconds: int = OVERLAP_BUCKET_SECO
     """Pairs of runs active at the same time on overlapping local days.
 
     A range join done as a bucketed equi-join: each run is spread over the
-    (day, hour) cells its days and activity interval cover, pairs meet only in
-    a shared cell, and exact interval and day checks follow.  Candidates are
-    therefore runs that truly share a day and an hour, not all pairs.
+    hours in which it was active, pairs meet only in a shared hour, and exact
+    checks of the intervals follow.  The shared days come from the two ranges.
     """
     span = ledger.groupBy("run_id").agg(F.min("ts").alias("_lo"), F.max("ts").alias("_hi"))
     runs = _first_started(ledger).where(F.col("_days.start_date").isNotNull() & F.col("_days.end_date").isNotNull())
@@ -134,21 +133,17 @@ def concurrent_runs(ledger: DataFrame, bucket_seconds: int = OVERLAP_BUCKET_SECO
     )
     lo_b = F.floor(F.unix_seconds("_lo") / bucket_seconds).cast("long")
     hi_b = F.floor(F.unix_seconds("_hi") / bucket_seconds).cast("long")
-    cells = runs.select(
-        "*",
-        F.explode(F.sequence("_d0", "_d1")).alias("_day"),
-    ).select("*", F.explode(F.sequence(lo_b, hi_b)).alias("_bucket"))
+    cells = runs.select("*", F.explode(F.sequence(lo_b, hi_b)).alias("_bucket"))
     a = cells.select(*[F.col(c).alias(f"a{c}") for c in cells.columns])
     b = cells.select(*[F.col(c).alias(f"b{c}") for c in cells.columns])
     pairs = a.join(
         b,
-        (F.col("a_day") == F.col("b_day"))
-        & (F.col("a_bucket") == F.col("b_bucket"))
+        (F.col("a_bucket") == F.col("b_bucket"))
         & (F.col("arun_id") < F.col("brun_id"))
         & (F.col("a_lo") <= F.col("b_hi"))
         & (F.col("b_lo") <= F.col("a_hi")),
         "inner",
     )
-    return pairs.groupBy(F.col("arun_id").alias("run_a"), F.col("brun_id").alias("run_b")).agg(
-        F.count_distinct("a_day").cast("int").alias("shared_days")
-    )
+    shared = F.datediff(F.least("a_d1", "b_d1"), F.greatest("a_d0", "b_d0")) + 1
+    pairs = pairs.select(F.col("arun_id").alias("run_a"), F.col("brun_id").alias("run_b"), shared.cast("int").alias("shared_days"))
+    return pairs.where("shared_days > 0").distinct()

@@ -391,8 +391,8 @@ DAY_LAST_LOADED_SQL = (
 
 FAILED_RUN_ERRORS_SQL = (
     "WITH f AS (SELECT run_id, arg_max(error, ts) AS error, max(ts) AS ts FROM run_markers WHERE state = 'failed' GROUP BY 1), "
-    "h AS (SELECT run_id, ts, trim(regexp_extract(coalesce(error, ''), '^[^\\r\\n]*')) AS head FROM f) "
-    "SELECT CASE WHEN head = '' THEN '(none)' ELSE head END AS error_head, count(*) AS runs, max(ts) AS last_failed_at "
+    "h AS (SELECT run_id, ts, error, trim(regexp_extract(coalesce(error, ''), '^[^\\r\\n]*')) AS head FROM f) "
+    "SELECT CASE WHEN coalesce(error, '') = '' THEN '(none)' ELSE head END AS error_head, count(*) AS runs, max(ts) AS last_failed_at "
     "FROM h GROUP BY 1"
 )
 

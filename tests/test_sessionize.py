@@ -23,50 +23,45 @@ def sessions_of(df):
     return {r.session_id for r in df.select("session_id").collect()}
 
 
-T1 = [
-    ("2019-10-01 00:00:00 UTC", 1),
-    ("2019-10-01 00:04:00 UTC", 1),
-    ("2019-10-01 00:10:00 UTC", 1),
-    ("2019-10-01 00:30:00 UTC", 1),
-    ("2019-10-01 00:11:00 UTC", 2),
+# Made up: user 41 pauses twice for longer than five minutes, user 58 not at all.  09:00 UTC is 1622710800.
+MORNING = [
+    ("2021-06-03 09:00:00 UTC", 41),
+    ("2021-06-03 09:02:30 UTC", 41),
+    ("2021-06-03 09:06:00 UTC", 41),
+    ("2021-06-03 09:19:00 UTC", 58),
+    ("2021-06-03 09:20:00 UTC", 41),
+    ("2021-06-03 09:21:00 UTC", 58),
+    ("2021-06-03 11:45:10 UTC", 41),
 ]
 
 
-def test_gaps_split_sessions_per_user(raw_df):
-    out = sz.sessionize(raw_df(T1))
-    per_user = {}
-    for r in out.select("user_id", "session_id").distinct().collect():
-        per_user.setdefault(r.user_id, set()).add(r.session_id)
-    assert len(per_user[1]) == 3
-    assert len(per_user[2]) == 1
-    assert sessions_of(out) == {"1_1569888000", "1_1569888600", "1_1569889800", "2_1569888660"}
+def test_long_pauses_split_each_users_events(raw_df):
+    out = sz.sessionize(raw_df(MORNING))
+    assert sessions_of(out) == {"41_1622710800", "41_1622712000", "41_1622720710", "58_1622711940"}
 
 
-def test_gap_of_exactly_the_threshold_opens_a_session(raw_df):
-    out = sz.sessionize(raw_df([("2019-10-01 00:00:00 UTC", 7), ("2019-10-01 00:05:00 UTC", 7)]))
-    assert sessions_of(out) == {"7_1569888000", "7_1569888300"}
+@pytest.mark.parametrize(("second", "sessions"), [("09:04:59", 1), ("09:05:00", 2), ("09:05:01", 2)])
+def test_a_pause_of_the_whole_gap_opens_a_session(raw_df, second, sessions):
+    out = sz.sessionize(raw_df([("2021-06-03 09:00:00 UTC", 6), (f"2021-06-03 {second} UTC", 6)]))
+    assert len(sessions_of(out)) == sessions
 
 
-def test_session_id_is_user_and_utc_epoch_of_start(raw_df):
-    out = sz.sessionize(raw_df([("2019-10-01 00:00:00 UTC", 1), ("2019-10-01 00:01:00 UTC", 1)]))
-    assert sessions_of(out) == {"1_1569888000"}
+def test_late_evening_in_utc_is_the_next_day_in_seoul(raw_df):
+    row = sz.sessionize(raw_df([("2021-12-31 22:10:05 UTC", 73)])).first()
+    assert row.event_date == dt.date(2022, 1, 1)
+    assert row.event_time_kst == row.session_start_kst == dt.datetime(2022, 1, 1, 7, 10, 5)
 
 
-def test_local_day_is_kst(raw_df):
-    out = sz.sessionize(raw_df([("2019-10-31 15:30:00 UTC", 9)]))
-    row = out.first()
-    assert row.event_date == dt.date(2019, 11, 1)
-    assert row.event_time_kst == dt.datetime(2019, 11, 1, 0, 30)
-    assert row.session_start_kst == dt.datetime(2019, 11, 1, 0, 30)
-    assert row.session_id == "9_1572535800"
+def test_any_order_of_rows_gives_the_same_sessions(raw_df):
+    straight = ids(sz.sessionize(raw_df(MORNING)))
+    for seed in range(2):
+        mixed = random.Random(seed).sample(MORNING, len(MORNING))
+        assert ids(sz.sessionize(raw_df(mixed).repartition(3))) == straight
 
 
-def test_input_order_does_not_matter(raw_df):
-    shuffled = [T1[3], T1[0], T1[1], T1[2]]
-    a = ids(sz.sessionize(raw_df(shuffled)))
-    b = ids(sz.sessionize(raw_df(T1[:4]).repartition(3)))
-    assert a == b
-    assert len({r[2] for r in a}) == 3
+@pytest.mark.parametrize("ending", ["\n", "\r", "\u2028"])
+def test_a_line_break_after_the_time_makes_it_bad(raw_df, ending):
+    assert sz.sessionize(raw_df([("2021-06-03 09:00:00" + ending, 1)])).count() == 0
 
 
 def test_gap_counts_from_previous_event_and_ties_share(raw_df):
@@ -117,18 +112,18 @@ def test_bad_times_and_users_are_dropped(raw_df):
 
 def test_gap_must_be_positive(raw_df):
     with pytest.raises(ValueError):
-        sz.sessionize(raw_df(T1), gap_minutes=0)
+        sz.sessionize(raw_df(MORNING), gap_minutes=0)
     with pytest.raises(ValueError):
-        sz.sessionize(raw_df(T1), gap_minutes=-5)
+        sz.sessionize(raw_df(MORNING), gap_minutes=-5)
 
 
 def test_result_does_not_depend_on_session_time_zone(spark, raw_df):
     before = spark.conf.get("spark.sql.session.timeZone")
     try:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-        a = ids(sz.sessionize(raw_df(T1)))
+        a = ids(sz.sessionize(raw_df(MORNING)))
         spark.conf.set("spark.sql.session.timeZone", "Pacific/Chatham")
-        b = ids(sz.sessionize(raw_df(T1)))
+        b = ids(sz.sessionize(raw_df(MORNING)))
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert a == b

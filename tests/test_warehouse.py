@@ -15,12 +15,13 @@ from clickpulse.plans import loads
 from clickpulse.sources import ledger_store, warehouse
 from tests.conftest import raw_row
 
-T6 = [
-    ("2019-10-07 00:00:00 UTC", 1),
-    ("2019-10-07 00:01:00 UTC", 1),
-    ("2019-10-07 00:15:00 UTC", 1),
-    ("2019-10-08 02:00:00 UTC", 2),
-    ("2019-10-14 02:00:00 UTC", 1),
+# Made up: two users with three sessions in the week of 7 June, one session in the next.
+WEEKS = [
+    ("2021-06-07 03:00:00 UTC", 11),
+    ("2021-06-08 02:00:00 UTC", 12),
+    ("2021-06-09 06:30:00 UTC", 11),
+    ("2021-06-15 01:00:00 UTC", 13),
+    ("2021-06-15 01:02:00 UTC", 13),
 ]
 
 
@@ -30,19 +31,19 @@ def report_rows(df):
 
 def test_round_trip_weekly_report(spark, raw_df, tmp_path):
     location = str(tmp_path / "wh")
-    warehouse.write_days(sessionize(raw_df(T6)), location)
+    warehouse.write_days(sessionize(raw_df(WEEKS)), location)
     stored = warehouse.read_location(spark, location)
-    assert report_rows(activity.weekly_report(stored, "2019-10-01", "2019-10-31")) == [
-        ("2019-10-07", 2, 3),
-        ("2019-10-14", 1, 1),
+    assert report_rows(activity.weekly_report(stored, "2021-06-01", "2021-06-30")) == [
+        ("2021-06-07", 2, 3),
+        ("2021-06-14", 1, 1),
     ]
-    assert report_rows(activity.wau_by_user(stored, "2019-10-01", "2019-10-31")) == [("2019-10-07", 2), ("2019-10-14", 1)]
-    assert report_rows(activity.wau_by_session(stored, "2019-10-01", "2019-10-31")) == [
-        ("2019-10-07", 3),
-        ("2019-10-14", 1),
+    assert report_rows(activity.wau_by_user(stored, "2021-06-01", "2021-06-30")) == [("2021-06-07", 2), ("2021-06-14", 1)]
+    assert report_rows(activity.wau_by_session(stored, "2021-06-01", "2021-06-30")) == [
+        ("2021-06-07", 3),
+        ("2021-06-14", 1),
     ]
     with pytest.raises(ValueError):
-        activity.weekly_report(stored, "2019-10-31", "2019-10-01")
+        activity.weekly_report(stored, "2021-06-30", "2021-06-01")
 
 
 def test_session_over_midnight_counts_in_both_weeks(spark, raw_df, tmp_path):
@@ -57,17 +58,17 @@ def test_reload_replaces_only_days_present(spark, raw_df, tmp_path):
     location = str(tmp_path / "wh")
     (tmp_path / "wh" / "_runs").mkdir(parents=True)
     (tmp_path / "wh" / "_runs" / "keep.txt").write_text("ledger stays")
-    loads.load_range(spark, raw_df(T6), location, "2019-10-01", "2019-10-31")
-    loads.load_range(spark, raw_df(T6), location, "2019-10-01", "2019-10-31")
+    loads.load_range(spark, raw_df(WEEKS), location, "2021-06-01", "2021-06-30")
+    loads.load_range(spark, raw_df(WEEKS), location, "2021-06-01", "2021-06-30")
     stored = warehouse.read_location(spark, location)
     assert stored.count() == 5
-    rows = [raw_row(t, u, price=9.5) if u == 2 else raw_row(t, u) for t, u in T6]
-    loads.load_range(spark, raw_df(rows), location, "2019-10-08", "2019-10-08")
+    rows = [raw_row(t, u, price=9.5) if u == 12 else raw_row(t, u) for t, u in WEEKS]
+    loads.load_range(spark, raw_df(rows), location, "2021-06-08", "2021-06-08")
     stored = warehouse.read_location(spark, location)
     prices = {(r.event_date, r.price) for r in stored.select("event_date", "price").collect()}
     assert stored.count() == 5
-    assert (dt.date(2019, 10, 8), 9.5) in prices
-    assert all(p == 0.0 for d, p in prices if d != dt.date(2019, 10, 8))
+    assert (dt.date(2021, 6, 8), 9.5) in prices
+    assert all(p == 0.0 for d, p in prices if d != dt.date(2021, 6, 8))
     assert (tmp_path / "wh" / "_runs" / "keep.txt").exists()
 
 
@@ -75,7 +76,7 @@ def test_register_repair_reload_drop(spark, raw_df, tmp_path):
     location = str(tmp_path / "wh")
     warehouse.drop_table(spark, "analytics_test", "event_log")
     warehouse.register_table(spark, "analytics_test", "event_log", location)
-    warehouse.write_days(sessionize(raw_df(T6)), location)
+    warehouse.write_days(sessionize(raw_df(WEEKS)), location)
     assert warehouse.scan_table(spark, "analytics_test", "event_log").count() == 0
     warehouse.repair_partitions(spark, "analytics_test", "event_log")
     warehouse.repair_partitions(spark, "analytics_test", "event_log")
@@ -96,7 +97,7 @@ def test_report_prunes_partitions_and_columns(spark, raw_df, tmp_path):
     location = str(tmp_path / "wh")
     warehouse.drop_table(spark, "analytics_test", "pruned")
     warehouse.register_table(spark, "analytics_test", "pruned", location)
-    warehouse.write_days(sessionize(raw_df(T6)), location)
+    warehouse.write_days(sessionize(raw_df(WEEKS)), location)
     warehouse.repair_partitions(spark, "analytics_test", "pruned")
     table = warehouse.scan_table(spark, "analytics_test", "pruned")
     plan = activity.weekly_report(table, "2019-10-07", "2019-10-08")._jdf.queryExecution().executedPlan().toString()
@@ -206,7 +207,7 @@ def test_failed_start_record_aborts_before_any_write(spark, raw_df, tmp_path):
     wh.mkdir()
     (wh / "_runs").write_text("a file where the ledger folder should be")
     with pytest.raises(Exception):
-        loads.backfill_lookback(spark, raw_df(T6), str(wh), str(wh), "2019-10-07", "2019-10-07", 1)
+        loads.backfill_lookback(spark, raw_df(WEEKS), str(wh), str(wh), "2019-10-07", "2019-10-07", 1)
     assert not any(name.startswith("event_date=") for name in os.listdir(wh))
 
 
@@ -215,7 +216,7 @@ def test_locations_needing_quotes(spark, raw_df, tmp_path):
     warehouse.drop_table(spark, "analytics_q", "event_log")
     warehouse.register_table(spark, "analytics_q", "event_log", location)
     warehouse.register_table(spark, "analytics_q", "event_log", location)
-    warehouse.write_days(sessionize(raw_df(T6)), location)
+    warehouse.write_days(sessionize(raw_df(WEEKS)), location)
     warehouse.repair_partitions(spark, "analytics_q", "event_log")
-    assert warehouse.scan_table(spark, "analytics_q", "event_log", "2019-10-07", "2019-10-07").count() == 3
+    assert warehouse.scan_table(spark, "analytics_q", "event_log", "2021-06-07", "2021-06-07").count() == 1
     warehouse.drop_table(spark, "analytics_q", "event_log")
