@@ -109,7 +109,8 @@ def compare_blocks(members: DataFrame, threshold: float) -> DataFrame:
             lead = least
         return pd.DataFrame({"a": ids, "b": ids[lead], "n": near.astype(np.int64) @ copies})
 
-    return rows.groupBy("root", "x", "y").applyInPandas(compare, "a bigint, b bigint, n bigint")
+    # Dealt out by block pair: by root alone, one task would get all blocks of a large group.
+    return rows.repartition("root", "x", "y").groupBy("root", "x", "y").applyInPandas(compare, "a bigint, b bigint, n bigint")
 
 
 def similar(sets: list[np.ndarray], threshold: float) -> np.ndarray:
