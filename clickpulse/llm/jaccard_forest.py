@@ -23,6 +23,8 @@ from clickpulse.llm.text import window_hashes, words
 SHINGLE = 5
 #: Texts of one side of a comparison block, on average.
 BLOCK = 400
+#: 64-bit words of the sieve that keeps texts without a partner out of the shuffle: 16 MB at most.
+SIEVE_WORDS = 1 << 20
 
 
 def prefix_length(threshold: float, trees: int, longest: int, recall: float) -> int:
@@ -80,17 +82,31 @@ def candidate_links(keys: DataFrame) -> DataFrame:
     return rows.join(shared, "key").where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct()
 
 
+def sift(texts: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Drop most of the ``texts`` whose ``doc_id`` isn't among the values ``first`` of ``chosen``; a join decides on the rest.
+
+    A bitmap of fixed size marks the hashes of the wanted ids.  It lets a few
+    others through, more of them the fuller it is, but never drops a wanted one.
+    """
+    place = lambda name: F.pmod(F.xxhash64(name), F.lit(SIEVE_WORDS * 64))
+    bit = lambda name: F.expr(f"shiftleft(1L, cast(pmod(xxhash64({name}), 64) as int))")
+    word = lambda name: F.floor(place(name) / 64)
+    sieve = chosen.groupBy(word("first").alias("word")).agg(F.bit_or(bit("first")).alias("bits"))
+    rows = texts.select("doc_id", "text", word("doc_id").alias("word"), bit("doc_id").alias("bit"))
+    return rows.join(F.broadcast(sieve), "word").where(F.col("bits").bitwiseAND(F.col("bit")) != 0).select("doc_id", "text")
+
+
 def compare_blocks(members: DataFrame, threshold: float) -> DataFrame:
     """Compare all pairs of texts within each ``root`` exactly: rows ``(a, b, n)``.
 
-    ``members`` has ``root``, ``id``, ``copies`` and ``shingles``.  Each row
-    tells of one comparison block that text ``a`` was in: ``n`` documents there
-    are similar to it, and similar texts lead from it to ``b``.  Pairs are
-    counted and not emitted.  A group larger than a block is dealt out to all
-    pairs of its blocks, so no task holds more than two blocks.
+    ``members`` has ``root``, ``blocks`` (over how many blocks the group is
+    spread), ``id``, ``copies`` and ``shingles``.  Each row tells of
+    one comparison block that text ``a`` was in: ``n`` documents there are
+    similar to it, and similar texts lead from it to ``b``.  Pairs are counted
+    and not emitted.  A group larger than a block is dealt out to all pairs of
+    its blocks, so no task holds more than two blocks.
     """
-    blocks = members.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    rows = members.join(blocks, "root").select("*", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int").alias("own"))
+    rows = members.select("*", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int").alias("own"))
     rows = rows.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     rows = rows.select("root", "id", "copies", "shingles", "own", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
 
@@ -150,8 +166,9 @@ def join_similar(docs: DataFrame, *, threshold: float = 0.8, trees: int = 20, lo
     firsts = worded.groupBy("id").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
     groups = components(candidate_links(worded.dropDuplicates(["id"])))
     # Only texts that met another one are read again for their shingles.
-    chosen = settle(groups.join(firsts, "id"), "candidates").alias("c")
-    read = texts.alias("t").join(chosen, F.expr("t.doc_id <=> c.first")).select("c.root", "c.copies", F.col("c.id").alias("wanted"), "t.text")
+    blocks = groups.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    chosen = settle(groups.join(blocks, "root").join(firsts, "id"), "candidates")
+    read = sift(texts, chosen).alias("t").join(chosen.alias("c"), F.expr("t.doc_id <=> c.first")).select("c.root", "c.blocks", "c.copies", F.col("c.id").alias("wanted"), "t.text")
     compared = settle(compare_blocks(with_shingles(read).where("id = wanted"), threshold), "compared")
     roots = components(compared.select("a", "b"))
     links = compared.groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n"))
