@@ -152,10 +152,8 @@ def gap_quantiles_by_hour(
     )
 
 
-# Log10-gap histogram used to fit the session gap: bins of 0.05 decades from
-# 1 second to 10^8 seconds (about three years).
+# Width, in decades, of the bins of the log10-gap histogram used to fit the session gap.
 GAP_BIN_WIDTH = 0.05
-GAP_MAX_LOG10 = 8.0
 
 
 def _fit_two_gaussians(centers: np.ndarray, weights: np.ndarray, iterations: int = 200):
@@ -209,19 +207,15 @@ def gap_threshold_fit(raw: DataFrame) -> DataFrame:
     """Learn a session gap from the distribution of users' inter-event gaps.
 
     Gaps between a user's consecutive distinct seconds are binned on a log10
-    scale by a distributed aggregate; only the fixed-size histogram (at most
-    160 bins) reaches the driver.  A two-component Gaussian mixture on
+    scale by a distributed aggregate; only the histogram reaches the driver
+    (twenty bins for each power of ten seconds).  A two-component Gaussian mixture on
     log-gaps separates within-session from between-session gaps, and the
     threshold is where the two weighted components cross.
     """
     spark = raw.sparkSession
     d = distinct_times_with_previous(raw).where(F.col("_prev").isNotNull())
     gaps = d.select((F.col(T_COL) - F.col("_prev")).alias("gap"))
-    binned = gaps.select(
-        F.least(
-            F.floor(F.log10("gap") / GAP_BIN_WIDTH), F.lit(int(GAP_MAX_LOG10 / GAP_BIN_WIDTH) - 1)
-        ).alias("bin")
-    )
+    binned = gaps.select(F.floor(F.log10("gap") / GAP_BIN_WIDTH).alias("bin"))
     hist = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("n")).orderBy("bin").collect()
     return _gap_fit_frame(spark, hist)
 

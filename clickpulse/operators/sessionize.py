@@ -57,7 +57,7 @@ NO_CELL = -(2**62)
 # Block width, in seconds, for the per-event predecessor operators.  A block of
 # one user holds at most this many distinct seconds.
 PREDECESSOR_BLOCK_SECONDS = 3600
-# Largest row count replicated from one aggregated row by a single array.
+# Copies of one aggregated row that a single array makes.
 REPLICATE_CHUNK = 4096
 
 
@@ -112,18 +112,25 @@ def assign_sessions(
     t: str = T_COL,
     context: DataFrame | None = None,
     rows_in_context: bool = False,
+    seeds: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``_start`` and ``_ordinal`` to every row by joining it to its gap cell.
 
     ``context`` holds extra (user, t) events that shape sessions without being
     returned, such as stored events a new load continues from.  When
     ``rows_in_context`` the context already holds every row's time and alone
-    builds the cells.
+    builds the cells.  ``seeds`` holds one event (user, t) per user from before
+    all rows, with the start ``_since`` of the session that it lies in: a
+    session that goes on from it keeps that start.
     """
+    context = seeds if context is None else context
     times = rows.select(user, t)
     if context is not None:
         times = context.select(user, t) if rows_in_context else times.unionByName(context.select(user, t))
     cells = session_cells(times, gap_seconds, user, t).select(user, CELL, START, ORDINAL)
+    if seeds is not None:
+        known = seeds.select(user, F.col(t).alias(START), "_since")
+        cells = cells.join(known, [user, START], "left").withColumn(START, F.coalesce("_since", START)).drop("_since")
     # Rows reaching here always have a time, so the key is declared non-null:
     # otherwise the optimizer adds a null check on the join key that re-runs
     # the whole time parsing for every row.
@@ -207,25 +214,16 @@ def raw_session_cells(
 
 
 def replicate(df: DataFrame, copies: str, index: str = "_k") -> DataFrame:
-    """Emit ``copies`` copies of each row, numbered 1.. in ``index``, with bounded arrays spread over tasks.
+    """Emit ``copies`` copies of each row, numbered 1.. in ``index``.
 
-    Rows needing at most ``REPLICATE_CHUNK`` copies are exploded in place.
-    Larger counts are first split into chunk rows, which are hash-distributed
-    by chunk before each chunk is exploded, so one huge group never lands in
-    one task.
+    Copies are made chunk by chunk, so no array grows with a row's count.
     """
     n = F.col(copies)
-    small = df.where((n > 0) & (n <= REPLICATE_CHUNK))
-    small = small.withColumn(index, F.explode(F.sequence(F.lit(1).cast("long"), n.cast("long"))))
-    large = df.where(n > REPLICATE_CHUNK)
-    chunks = large.withColumn(
-        "_chunk", F.explode(F.sequence(F.lit(0), ((n - 1) / REPLICATE_CHUNK).cast("long")))
-    )
-    chunk_size = F.least(F.lit(REPLICATE_CHUNK).cast("long"), n - F.col("_chunk") * REPLICATE_CHUNK)
-    spread = chunks.repartition(*[F.col(c) for c in df.columns], F.col("_chunk"))
+    last_chunk = F.floor((n - 1) / REPLICATE_CHUNK)
+    chunks = df.where(n > 0).withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), last_chunk)))
     first = F.col("_chunk") * REPLICATE_CHUNK + 1
-    large_rows = spread.withColumn(index, F.explode(F.sequence(first, first + chunk_size - 1))).drop("_chunk")
-    return small.unionByName(large_rows)
+    last = F.least(n, first + REPLICATE_CHUNK - 1)
+    return chunks.withColumn(index, F.explode(F.sequence(first, last))).drop("_chunk")
 
 
 def distinct_times_with_previous(raw: DataFrame, block_seconds: int = PREDECESSOR_BLOCK_SECONDS) -> DataFrame:

@@ -144,10 +144,6 @@ def user_activity_summary(raw: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES
     )
 
 
-# Ordered funnel steps over event types, compared after trimming and lower-casing.
-FUNNEL_STEPS = ("view", "cart", "purchase")
-
-
 def session_funnel(raw: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Sessions per start day that reach view, then cart, then purchase, in time order.
 
@@ -156,28 +152,34 @@ def session_funnel(raw: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES, zone:
     as in order).  Event types are compared trimmed and lower-cased.
 
     Rows are first reduced to one row per (user, second) with step flags
-    (partial aggregation), joined to their gap cell for the session start,
-    and each step's first time is found per session with an aggregate and a
-    join on (user, session start) -- never by sorting a session's rows.
+    (partial aggregation) and joined to their gap cell for the session start.
+    A session's first view and last purchase then meet its cart times only: a
+    purchase counts if the last one isn't before the first cart after the view.
     """
     gap = gap_seconds_of(gap_minutes)
     valid = valid_events(raw).withColumn(T_COL, F.unix_seconds("event_time_utc"))
     kind = F.lower(F.trim(F.col("event_type")))
-    flags = [F.max(kind == F.lit(step)).alias(f"_is_{step}") for step in FUNNEL_STEPS]
+    flags = [F.max(kind == F.lit(step)).alias(f"_is_{step}") for step in ("view", "cart", "purchase")]
     seconds = valid.groupBy("user_id", T_COL).agg(*flags)
     cells = session_cells(valid.select("user_id", T_COL), gap).select("user_id", CELL, START)
-    key = F.coalesce(cell_of(T_COL, gap), F.lit(NO_CELL))
-    seconds = seconds.withColumn(CELL, key).join(cells, ["user_id", CELL], "inner").drop(CELL)
+    cell = F.coalesce(cell_of(T_COL, gap), F.lit(NO_CELL))
+    seconds = seconds.withColumn(CELL, cell).join(cells, ["user_id", CELL], "inner").drop(CELL)
     key = ["user_id", START]
-    reached = seconds.groupBy(*key).agg(F.min(F.when(F.col(f"_is_{FUNNEL_STEPS[0]}"), F.col(T_COL))).alias("_at0"))
-    for i, step in enumerate(FUNNEL_STEPS[1:], start=1):
-        prev = f"_at{i - 1}"
-        later = seconds.join(reached.select(*key, prev), key, "inner").where(F.col(T_COL) >= F.col(prev))
-        firsts = later.groupBy(*key).agg(F.min(F.when(F.col(f"_is_{step}"), F.col(T_COL))).alias(f"_at{i}"))
-        reached = reached.join(firsts, key, "left")
-    counts = [F.count(F.col(f"_at{i}")).alias(f"{step}_sessions") for i, step in enumerate(FUNNEL_STEPS)]
+    ends = seconds.groupBy(*key).agg(
+        F.min(F.when(F.col("_is_view"), F.col(T_COL))).alias("_view"),
+        F.max(F.when(F.col("_is_purchase"), F.col(T_COL))).alias("_purchase"),
+    )
+    carts = seconds.where("_is_cart").select(*key, F.col(T_COL).alias("_at"))
+    reached = ends.join(carts, key, "left").groupBy(*key).agg(
+        F.max("_view").alias("_view"),
+        F.max("_purchase").alias("_purchase"),
+        F.min(F.when(F.col("_at") >= F.col("_view"), F.col("_at"))).alias("_cart"),
+    )
     return reached.groupBy(local_date(START, zone).alias("start_date")).agg(
-        F.count(F.lit(1)).alias("sessions"), *counts
+        F.count(F.lit(1)).alias("sessions"),
+        F.count("_view").alias("view_sessions"),
+        F.count("_cart").alias("cart_sessions"),
+        F.count(F.when(F.col("_purchase") >= F.col("_cart"), 1)).alias("purchase_sessions"),
     )
 
 

@@ -19,13 +19,16 @@ Reruns are idempotent: the same input writes the same days with the same ids.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Sequence
+import logging
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.config import (
     CURATED_COLUMNS,
+    CURATED_SCHEMA,
     DEFAULT_GAP_MINUTES,
     DEFAULT_ZONE,
     STATE_FAILED,
@@ -50,40 +53,54 @@ from clickpulse.sources import ledger_store
 from clickpulse.sources import warehouse
 
 
+log = logging.getLogger(__name__)
+
+
 def _day(value) -> Column:
     """A date literal from a ``date`` or ISO text (any year)."""
     return F.lit(str(value)).cast("date")
 
 
-class RunRecorder:
-    """Records one run's states in the ledger: started, then success or failed."""
+@contextmanager
+def recorded(
+    spark: SparkSession, checkpoint_path: str, ranges: Sequence[tuple], gap_minutes: int, inputs: Sequence[str] = ()
+) -> Iterator[list[str]]:
+    """Record one run per day range ``(first, last)`` around the load in the ``with`` block.
 
-    def __init__(self, spark: SparkSession, checkpoint_path: str, start_date, end_date, gap_minutes, inputs):
-        self.spark = spark
-        self.location = ledger_store.ledger_location(checkpoint_path)
-        self.params = (start_date, end_date, gap_minutes, list(inputs) if inputs is not None else None)
-        self.run_id: str | None = None
+    The runs are ``started`` before it and ``success`` after it; if it raises,
+    they are ``failed`` with the error, which goes on to the caller.
+    """
+    location = ledger_store.ledger_location(checkpoint_path)
+    now = ledger_store.utc_now()
+    runs = [(ledger_store.new_run_id(now), (first, last, gap_minutes, list(inputs))) for first, last in ranges]
+    ledger_store.append_states(spark, location, [(run, STATE_STARTED, now, *params, None) for run, params in runs])
+    try:
+        yield [run for run, _ in runs]
+    except BaseException as exc:
+        end, message = ledger_store.utc_now(), str(exc) or type(exc).__name__
+        ledger_store.try_append(spark, location, [(run, STATE_FAILED, end, None, None, None, None, message) for run, _ in runs])
+        raise
+    end = ledger_store.utc_now()
+    ledger_store.try_append(spark, location, [(run, STATE_SUCCESS, end, *params, None) for run, params in runs])
 
-    def start(self) -> str:
-        now = ledger_store.utc_now()
-        self.run_id = ledger_store.new_run_id(now)
-        ledger_store.append_states(self.spark, self.location, [(self.run_id, STATE_STARTED, now, *self.params, None)])
-        return self.run_id
 
-    def success(self) -> None:
-        ledger_store.try_append(
-            self.spark,
-            self.location,
-            [(self.run_id, STATE_SUCCESS, ledger_store.utc_now(), *self.params, None)],
-        )
+def day_ranges(days: DataFrame) -> list[tuple[_dt.date, _dt.date]]:
+    """First and last day of every unbroken stretch of ``event_date`` in a list of calendar days."""
+    ranges: list[tuple[_dt.date, _dt.date]] = []
+    for (day,) in days.select("event_date").distinct().orderBy("event_date").collect():
+        if ranges and day - ranges[-1][1] == _dt.timedelta(days=1):
+            ranges[-1] = (ranges[-1][0], day)
+        else:
+            ranges.append((day, day))
+    return ranges
 
-    def failed(self, error: BaseException) -> None:
-        message = str(error) or type(error).__name__
-        ledger_store.try_append(
-            self.spark,
-            self.location,
-            [(self.run_id, STATE_FAILED, ledger_store.utc_now(), None, None, None, None, message)],
-        )
+
+def _crashed(spark: SparkSession, location: str, now: _dt.datetime, min_age_hours: float) -> tuple[DataFrame, DataFrame]:
+    """The days that crashed runs must reload, and the rows that relabel these runs, both as of now."""
+    ensure_checkpoint_dir(spark)
+    ledger = ledger_store.read_ledger(spark, location)
+    crashed = crashed_runs(ledger, now, min_age_hours).checkpoint(eager=True)
+    return crashed, _open_started(ledger, now, min_age_hours).checkpoint(eager=True)
 
 
 def recover_crashed(
@@ -91,19 +108,16 @@ def recover_crashed(
 ) -> DataFrame:
     """Relabel runs left in the started state as recovered and return the days they must reload.
 
-    Recovery only relabels: it reruns nothing.  The crashed runs are
-    materialized (a reliable checkpoint in the shared checkpoint folder) before
-    the recovered rows are appended, so the returned rows stay those found.
+    Recovery only relabels: it reruns nothing, and it logs a warning with the
+    days of each relabelled run.  The crashed runs are materialized (a reliable
+    checkpoint in the shared checkpoint folder) before the recovered rows are
+    appended, so the returned rows stay those found.
     """
-    ensure_checkpoint_dir(spark)
     location = ledger_store.ledger_location(checkpoint_path)
-    now = now or ledger_store.utc_now()
-    ledger = ledger_store.read_ledger(spark, location)
-    if not ledger_store.ledger_exists(spark, location):
-        return crashed_runs(ledger, now, min_age_hours)
-    crashed = crashed_runs(ledger, now, min_age_hours).checkpoint(eager=True)
-    relabel = _open_started(ledger, now, min_age_hours).checkpoint(eager=True)
+    crashed, relabel = _crashed(spark, location, now or ledger_store.utc_now(), min_age_hours)
     if not relabel.isEmpty():
+        for run in crashed.groupBy("run_id").agg(F.min("day").alias("lo"), F.max("day").alias("hi")).toLocalIterator():
+            log.warning("run %s never finished; reload its days %s to %s", run.run_id, run.lo, run.hi)
         ledger_store.append_frame(relabel, location)
     return crashed
 
@@ -172,18 +186,13 @@ def ingest(
         inputs, warehouse_path, checkpoint_path, start_date, end_date, gap_minutes, repair_partitions, database, table
     )
     recover_crashed(spark, req.checkpoint_path, min_age_hours=recover_min_age_hours)
-    recorder = RunRecorder(spark, req.checkpoint_path, req.start_date, req.end_date, req.gap_minutes, req.inputs)
-    run_id = recorder.start()
-    try:
+    days = [(req.start_date, req.end_date)]
+    with recorded(spark, req.checkpoint_path, days, req.gap_minutes, req.inputs) as (run_id,):
         warehouse.register_table(spark, req.database, req.table, req.warehouse_path)
         source = raw if raw is not None else csv_source.read_raw_csv(spark, list(req.inputs))
         curated = sessionize(source, req.gap_minutes, zone)
         in_range = curated.where(F.col("event_date").between(_day(req.start_date), _day(req.end_date)))
         _load_days(spark, in_range, req.warehouse_path, req.database, req.table, req.repair_partitions)
-    except BaseException as exc:
-        recorder.failed(exc)
-        raise
-    recorder.success()
     return run_id
 
 
@@ -209,9 +218,7 @@ def backfill_lookback(
     req = ingest_request(["<dataframe>"], warehouse_path, checkpoint_path, start_date, end_date, gap_minutes)
     if lookback_days < 0:
         raise ValueError("lookback_days must not be negative")
-    recorder = RunRecorder(spark, checkpoint_path, req.start_date, req.end_date, req.gap_minutes, [])
-    run_id = recorder.start()
-    try:
+    with recorded(spark, checkpoint_path, [(req.start_date, req.end_date)], req.gap_minutes) as (run_id,):
         gap = gap_seconds_of(req.gap_minutes)
         valid = valid_events(raw).withColumn(T_COL, epoch_seconds("event_time_utc"))
         day = local_date(T_COL, zone)
@@ -220,10 +227,6 @@ def backfill_lookback(
         curated = curated_projection(assign_sessions(context, gap), zone)
         in_range = curated.where(F.col("event_date").between(_day(req.start_date), _day(req.end_date)))
         _load_days(spark, in_range, warehouse_path, database, table, True)
-    except BaseException as exc:
-        recorder.failed(exc)
-        raise
-    recorder.success()
     return run_id
 
 
@@ -235,28 +238,43 @@ def backfill_seeded(
     end_date: str,
     gap_minutes: int = DEFAULT_GAP_MINUTES,
     zone: str = DEFAULT_ZONE,
+    checkpoint_path: str | None = None,
 ) -> DataFrame:
     """Load new days so sessions continue from the stored warehouse; return the new rows as written.
 
-    Stored events up to ``end_date`` (read with a partition filter) take part
-    in sessionizing as context, so a user's first new event joins their stored
-    open session and takes its id.  Only the new days are written.
+    A session can only go on from a stored event less than a gap before the
+    first new day.  Only those days are read (with a partition filter), for
+    each user's last event and its session's start.  Rows stored for the days
+    being loaded play no part, so a corrected reload also splits sessions
+    again.  The run is recorded under ``checkpoint_path``, by default the
+    warehouse.
     """
     req = ingest_request(["<dataframe>"], warehouse_path, warehouse_path, start_date, end_date, gap_minutes)
     gap = gap_seconds_of(req.gap_minutes)
-    stored = warehouse.read_location(spark, warehouse_path).where(F.col("event_date") <= _day(req.end_date))
-    context = stored.select("user_id", epoch_seconds("event_time_utc").alias(T_COL))
-    valid = valid_events(raw).withColumn(T_COL, epoch_seconds("event_time_utc"))
-    new_rows = valid.where(local_date(T_COL, zone).between(_day(req.start_date), _day(req.end_date)))
-    curated = curated_projection(assign_sessions(new_rows, gap, context=context), zone)
-    # Materialize before writing into the folder the context was read from.
-    ensure_checkpoint_dir(spark)
-    curated = curated.checkpoint(eager=True)
-    warehouse.write_days(curated, warehouse_path)
-    warehouse.refresh(spark, warehouse_path)
+    with recorded(spark, checkpoint_path or warehouse_path, [(req.start_date, req.end_date)], req.gap_minutes):
+        seeds = last_events(warehouse.read_location(spark, warehouse_path), req.start_date, gap)
+        # Materialize what is read from the folder that is about to be written.
+        ensure_checkpoint_dir(spark)
+        seeds = seeds.checkpoint(eager=True)
+        valid = valid_events(raw).withColumn(T_COL, epoch_seconds("event_time_utc"))
+        new_rows = valid.where(local_date(T_COL, zone).between(_day(req.start_date), _day(req.end_date)))
+        curated = curated_projection(assign_sessions(new_rows, gap, seeds=seeds), zone)
+        _load_days(spark, curated, warehouse_path, None, None, False)
     return read_days(spark, warehouse_path, req.start_date, req.end_date)
 
 
+def last_events(stored: DataFrame, before, gap_seconds: int) -> DataFrame:
+    """Each user's last stored event of the days within a gap before the day ``before``.
+
+    Columns: ``user_id``, ``_t`` and ``_since``, the start of the event's
+    session, both in epoch seconds.
+    """
+    edge = stored.where(F.col("event_date").between(F.date_sub(_day(before), -(-gap_seconds // 86400)), F.date_sub(_day(before), 1)))
+    since = F.substring_index("session_id", "_", -1).cast("long")
+    last = F.max(F.struct(epoch_seconds("event_time_utc").alias(T_COL), since.alias("_since"))).alias("last")
+    return edge.groupBy("user_id").agg(last).select("user_id", "last.*")
+
+
 def read_days(spark: SparkSession, location: str, start, end) -> DataFrame:
     """Curated rows stored for a day range, read back by path with partition pruning."""
     df = warehouse.read_location(spark, location)
@@ -278,16 +296,20 @@ def reload_late_days(
     zone: str = DEFAULT_ZONE,
     database: str | None = None,
     table: str | None = None,
+    checkpoint_path: str | None = None,
 ) -> DataFrame:
     """Reload every local day that received late rows, sessionizing raw and late rows together.
 
-    Exactly the affected days are overwritten; all others are kept.  Returns
-    the reloaded rows read back from the warehouse.
+    Exactly the affected days are overwritten; all others are kept.  Each
+    unbroken stretch of days is recorded as a run under ``checkpoint_path``, by
+    default the warehouse.  Returns the reloaded rows read back from the
+    warehouse.
     """
     ensure_checkpoint_dir(spark)
     days = late_days(late, zone).checkpoint(eager=True)
-    reloaded = sessionize_days(raw.unionByName(late), days, gap_minutes, zone)
-    _load_days(spark, reloaded, warehouse_path, database, table, True)
+    with recorded(spark, checkpoint_path or warehouse_path, day_ranges(days), gap_minutes):
+        reloaded = sessionize_days(raw.unionByName(late), days, gap_minutes, zone)
+        _load_days(spark, reloaded, warehouse_path, database, table, True)
     stored = warehouse.read_location(spark, warehouse_path)
     return stored.join(F.broadcast(days), "event_date", "left_semi").select(*CURATED_COLUMNS)
 
@@ -300,11 +322,17 @@ def load_range(
     end_date: str,
     gap_minutes: int = DEFAULT_GAP_MINUTES,
     zone: str = DEFAULT_ZONE,
+    checkpoint_path: str | None = None,
 ) -> None:
-    """Sessionize all raw rows and replace the stored days of a range that have output rows."""
-    curated = sessionize(raw, gap_minutes, zone)
-    in_range = curated.where(F.col("event_date").between(F.lit(start_date).cast("date"), F.lit(end_date).cast("date")))
-    _load_days(spark, in_range, warehouse_path, None, None, False)
+    """Sessionize all raw rows and replace the stored days of a range that have output rows.
+
+    The run is recorded under ``checkpoint_path``, by default the warehouse.
+    """
+    req = ingest_request(["<dataframe>"], warehouse_path, warehouse_path, start_date, end_date, gap_minutes)
+    with recorded(spark, checkpoint_path or warehouse_path, [(req.start_date, req.end_date)], req.gap_minutes):
+        curated = sessionize(raw, gap_minutes, zone)
+        in_range = curated.where(F.col("event_date").between(_day(req.start_date), _day(req.end_date)))
+        _load_days(spark, in_range, warehouse_path, None, None, False)
 
 
 def resume_crashed_load(
@@ -319,22 +347,22 @@ def resume_crashed_load(
 ) -> DataFrame:
     """Reload the days of crashed runs so the table matches an uninterrupted load.
 
-    Crashed runs are relabelled recovered, a new run is recorded, all raw rows
-    are sessionized and only the crashed runs' days are overwritten.  Returns
-    the reloaded rows read back from the warehouse.
+    All raw rows are sessionized and only the crashed runs' days are
+    overwritten; each unbroken stretch of them is recorded as a new run.  The
+    crashed runs become recovered once their days are written, so a resume that
+    fails can be repeated.  Returns the reloaded rows read back from the
+    warehouse.
     """
-    ensure_checkpoint_dir(spark)
-    crashed = recover_crashed(spark, checkpoint_path, now, min_age_hours)
-    days = crashed.select(F.col("day").alias("event_date")).distinct().checkpoint(eager=True)
-    bounds = days.agg(F.min("event_date").alias("lo"), F.max("event_date").alias("hi")).first()
-    recorder = RunRecorder(spark, checkpoint_path, bounds["lo"], bounds["hi"], gap_minutes, [])
-    recorder.start()
-    try:
-        reloaded = sessionize_days(raw, days, gap_minutes, zone)
-        _load_days(spark, reloaded, warehouse_path, None, None, False)
-    except BaseException as exc:
-        recorder.failed(exc)
-        raise
-    recorder.success()
+    location = ledger_store.ledger_location(checkpoint_path)
+    crashed, relabel = _crashed(spark, location, now or ledger_store.utc_now(), min_age_hours)
+    days = crashed.select(F.col("day").alias("event_date")).distinct()
+    ranges = day_ranges(days)
+    if ranges:
+        with recorded(spark, checkpoint_path, ranges, gap_minutes):
+            _load_days(spark, sessionize_days(raw, days, gap_minutes, zone), warehouse_path, None, None, False)
+    if not relabel.isEmpty():
+        ledger_store.append_frame(relabel, location)
+    if not ranges:
+        return spark.createDataFrame([], CURATED_SCHEMA).select(*CURATED_COLUMNS)
     stored = warehouse.read_location(spark, warehouse_path)
     return stored.join(F.broadcast(days), "event_date", "left_semi").select(*CURATED_COLUMNS)

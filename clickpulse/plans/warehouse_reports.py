@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickpulse.operators import activity
 from clickpulse.plans.common import read_table, use_utc_clock
+from clickpulse.sources import warehouse
 
 REPORT_FROM = "2025-02-15"
 REPORT_TO = "2025-03-01"
@@ -21,6 +22,11 @@ def weekly_report(spark: SparkSession, data_dir: str, start: str = REPORT_FROM,
     return activity.weekly_report(_curated(spark, data_dir), start, end)
 
 
+def weekly_report_of_table(spark: SparkSession, database: str, table: str, start: str, end: str) -> DataFrame:
+    """Weekly active users and sessions of a registered table; only the partitions in the day range are read."""
+    return activity.weekly_report(warehouse.scan_table(spark, database, table), start, end)
+
+
 def report_range(spark: SparkSession, data_dir: str, start: str = REPORT_FROM, end: str = REPORT_TO) -> DataFrame:
     """Curated rows of a report's day range: the partition filter every weekly report starts from."""
     return activity.in_date_range(_curated(spark, data_dir), start, end)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from clickpulse.config import LEDGER_SCHEMA
 from clickpulse.operators import activity, ledger
 from clickpulse.operators.sessionize import sessionize
-from clickpulse.plans import loads
+from clickpulse.plans import loads, warehouse_reports
 from clickpulse.sources import ledger_store, warehouse
 from tests.conftest import raw_row
 
@@ -202,6 +202,63 @@ def test_seeded_backfill_continues_stored_session(spark, raw_df, tmp_path):
     assert warehouse.read_location(spark, wh).where(F.col("event_date") == "2019-10-06").count() == 1
 
 
+def test_seeded_backfill_reads_only_the_days_before_the_range(spark, raw_df, tmp_path):
+    wh = str(tmp_path / "wh")
+    warehouse.write_days(sessionize(raw_df([("2019-10-05 01:00:00", 3), ("2019-10-06 01:00:00", 3), ("2019-10-07 01:00:00", 3)])), wh)
+    found = loads.last_events(warehouse.read_location(spark, wh), "2019-10-07", 300)
+    assert [tuple(r) for r in found.collect()] == [(3, 1570323600, 1570323600)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan
+
+
+def test_corrected_backfill_splits_sessions_again(spark, raw_df, tmp_path):
+    wh = str(tmp_path / "wh")
+    warehouse.write_days(sessionize(raw_df([("2019-10-06 14:58:00", 3)])), wh)
+    times = ["2019-10-06 15:01:00", "2019-10-06 15:05:00", "2019-10-06 15:09:00"]
+    for kept, sessions in ((times, 1), ([times[0], times[2]], 2)):
+        out = loads.backfill_seeded(spark, raw_df([(t, 3) for t in kept]), wh, "2019-10-07", "2019-10-07")
+        ids = {r.session_id for r in out.collect()}
+        assert len(ids) == sessions and "3_1570373880" in ids
+    last = ledger.day_last_loaded(ledger_store.read_ledger(spark, ledger_store.ledger_location(wh)))
+    assert [(r.day, r.successful_runs) for r in last.collect()] == [(dt.date(2019, 10, 7), 2)]
+
+
+def test_failed_resume_can_be_repeated(spark, raw_df, tmp_path, monkeypatch):
+    checkpoint, wh = str(tmp_path / "ck"), str(tmp_path / "wh")
+    location = ledger_store.ledger_location(checkpoint)
+    now = dt.datetime(2019, 10, 9, tzinfo=dt.timezone.utc)
+    began = now - dt.timedelta(days=1)
+    for day in (1, 5):
+        days = (dt.date(2019, 10, day),) * 2
+        ledger_store.append_states(spark, location, [(f"crashed-{day}", "started", began, *days, 5, [], None)])
+    raw = raw_df([(f"2019-10-0{day} 03:00:00", day) for day in range(1, 7)])
+
+    def broken(*args):
+        raise OSError("the disk is full")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(warehouse, "write_days", broken)
+        with pytest.raises(OSError):
+            loads.resume_crashed_load(spark, raw, wh, checkpoint, now)
+    for expected in ([1, 5], []):
+        assert sorted(r.user_id for r in loads.resume_crashed_load(spark, raw, wh, checkpoint, now).collect()) == expected
+    status = ledger.run_status(ledger_store.read_ledger(spark, location)).collect()
+    assert {r.run_id for r in status if r.state == "recovered"} == {"crashed-1", "crashed-5"}
+    loaded = sorted((r.start_date.day, r.end_date.day) for r in status if r.state == "success")
+    assert loaded == [(1, 1), (5, 5)]
+
+
+def test_weekly_report_of_a_registered_table(spark, raw_df, tmp_path):
+    location = str(tmp_path / "wh")
+    warehouse.drop_table(spark, "analytics_test", "reported")
+    warehouse.write_days(sessionize(raw_df(WEEKS)), location)
+    warehouse.register_table(spark, "analytics_test", "reported", location)
+    warehouse.repair_partitions(spark, "analytics_test", "reported")
+    out = warehouse_reports.weekly_report_of_table(spark, "analytics_test", "reported", "2021-06-01", "2021-06-30")
+    assert report_rows(out) == [("2021-06-07", 2, 3), ("2021-06-14", 1, 1)]
+    warehouse.drop_table(spark, "analytics_test", "reported")
+
+
 def test_failed_start_record_aborts_before_any_write(spark, raw_df, tmp_path):
     wh = tmp_path / "wh"
     wh.mkdir()
