@@ -34,9 +34,9 @@ class WordIds:
 
     The tokenizer lower-cases, drops white space and splits a text into words
     and runs of signs, so the ids of a run between two spaces depend on
-    nothing around it.  Lower-case words are remembered; new ones are tokenized
-    together, and the ids that end a word tell where one stops.  The memory
-    starts afresh beyond ``most`` words.
+    nothing around it.  Runs and their lower-case words are remembered; new words
+    are tokenized together, and the ids that end a word tell where one stops.
+    The memory starts afresh beyond ``most`` runs.
     """
 
     def __init__(self, path: str, most: int = 1_000_000):
@@ -45,16 +45,17 @@ class WordIds:
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.words: dict[str, bytes] = {"": b""}
+        self.runs: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
-        if len(self.words) > self.most:
-            self.words = {"": b""}
+        if len(self.runs) > self.most:
+            self.words, self.runs = {"": b""}, {}
         runs = [t.replace("\n", " ").split(" ") for t in texts]
-        ids = self._runs(set().union(*runs)).__getitem__
-        return [b"".join(map(ids, text)) for text in runs]
+        self._learn_runs(set().union(*runs).difference(self.runs))
+        return [b"".join(map(self.runs.__getitem__, text)) for text in runs]
 
-    def _runs(self, runs: set[str]) -> dict[str, bytes]:
+    def _learn_runs(self, runs: set[str]) -> None:
         plain, cores, odd = [], [], []
         for run in runs:
             core = run.rstrip(string.punctuation)
@@ -69,9 +70,8 @@ class WordIds:
         self._learn_words(set(cores).difference(words))
         for tail in set(tails).difference(words):
             words[tail] = self._ids(tail).tobytes()
-        found = {run: words[core] + words[tail] for run, core, tail in zip(plain, cores, tails, strict=False)}
-        found.update((run, self._ids(run).tobytes()) for run in odd)
-        return found
+        self.runs.update((run, words[core] + words[tail]) for run, core, tail in zip(plain, cores, tails, strict=False))
+        self.runs.update((run, self._ids(run).tobytes()) for run in odd)
 
     def _learn_words(self, new: set[str]) -> None:
         names = list(new)
