@@ -13,6 +13,7 @@ import string
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -87,6 +88,12 @@ class WordIds:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
 
+@lru_cache(maxsize=1)
+def _word_ids(path: str) -> WordIds:
+    """One memory of words per Python worker, for all the tasks that it runs one after the other."""
+    return WordIds(path)
+
+
 class OpenWindows:
     """At most ``count`` windows that still have room, kept by their fill."""
 
@@ -150,7 +157,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, *, width: int = WIDTH, windo
     """
 
     def tokenize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids, packer, base = WordIds(tokenizer), OpenWindows(windows, width), _base()
+        ids, packer, base = _word_ids(tokenizer), OpenWindows(windows, width), _base()
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part, rows = batch.iloc[at : at + 256], []
