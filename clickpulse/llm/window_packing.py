@@ -177,10 +177,12 @@ def pack_documents(docs: DataFrame, tokenizer: str, *, width: int = WIDTH, windo
         packer, closed = OpenWindows(len(left), width), []
         for piece in left[PIECES].itertuples(index=False, name=None):
             closed += packer.add(piece[2], [piece])
-        # A merged window takes over the id of a window that it replaces.
         names = sorted(set(left["sequence_id"]))
         windows = [*closed, *packer.pieces.items()]
-        return _frame([row for name, (_, pieces) in zip(names, windows, strict=False) for row in _rows([(0, pieces)], name, False)])
+        if len(windows) > len(names):  # the first packing was tighter, so it stays
+            return left.assign(open=False).astype({"doc_id": "Int64"})
+        # A merged window takes over the id of a window that it replaces.
+        return _frame([row for name, (_, pieces) in zip(names[: len(windows)], windows, strict=True) for row in _rows([(0, pieces)], name, False)])
 
     rows = settle(docs.select("doc_id", "text").mapInPandas(tokenize, SCHEMA), "packed")
     group = F.floor(F.shiftright("sequence_id", 32) / fan_in).alias("tasks")

@@ -152,6 +152,14 @@ def test_packing_is_an_exact_round_trip(docs, texts, nothing):
     assert window_packing.pack_documents(nothing, path).count() == 0
 
 
+def test_packing_keeps_leftovers_that_would_need_more_windows(spark):
+    lengths = [815, 615, 615, 815, 615, 615]  # packed as they come, they fill two windows; longest first, three
+    docs = spark.createDataFrame([(i, " ".join(["the"] * (n - 1))) for i, n in enumerate(lengths)], "doc_id bigint, text string").coalesce(1)
+    rows = window_packing.pack_documents(docs, word_tokenizer()).collect()
+    assert [r.length for r in sorted(rows)] == lengths
+    assert len({r.sequence_id for r in rows}) == 2
+
+
 def test_word_ids_equal_the_tokenizers_on_odd_text():
     ids = window_packing.WordIds(word_tokenizer())
     odd = ["", " ", "It's 12th, ΣΑΣ İstanbul!", "a\tb\x1cc d  e", "<|endoftext|> x", "é ́x क़", "don't.'s '"]
