@@ -1,11 +1,11 @@
 """Near-duplicate join of texts on word shingles, through a MinHash LSH forest.
 
-Each tree of the forest orders the texts by a signature of MinHash values, so
-texts that share a prefix lie together as in a trie.  Matching starts at the
-full signature and shortens the prefix until a pair at the threshold would be
-missed with no more than the allowed chance.  Texts that meet in any tree form
-candidate groups; within a group every pair is compared by its exact Jaccard
-similarity, in blocks of bounded size.
+Each tree of the forest has MinHash values of its own, and texts meet in a tree
+where they share a prefix of them.  All trees use the longest prefix at which a
+pair at the threshold is missed with no more than the allowed chance, one in a
+billion by default; longer prefixes would find nothing that this one doesn't.
+Texts that meet in any tree form candidate groups; within a group every pair is
+compared by its exact Jaccard similarity, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -149,7 +149,7 @@ def similar(sets: list[np.ndarray], threshold: float) -> np.ndarray:
     return both.astype(float) * (1 + threshold) >= threshold * (sizes[:, None] + sizes[None, :]) - 1e-6
 
 
-def join_similar(docs: DataFrame, *, threshold: float = 0.8, trees: int = 20, longest: int = 16, recall: float = 0.995) -> DataFrame:
+def join_similar(docs: DataFrame, *, threshold: float = 0.8, trees: int = 70, longest: int = 16, recall: float = 1 - 1e-9) -> DataFrame:
     """Each document's class of near duplicates and number of links.
 
     ``doc_id``; ``class_id``, the smallest ``doc_id`` that links of similar

@@ -95,6 +95,12 @@ def test_near_duplicates_match_all_pairs(docs, texts, nothing):
     assert jaccard_forest.join_similar(nothing).count() == 0
 
 
+def test_no_pair_at_the_threshold_is_missed(spark):
+    rows = [(2 * i + more, " ".join(f"{i}-{j}" for j in range(8 + more))) for i in range(3000) for more in (0, 1)]  # 4 of 5 shingles shared
+    found = jaccard_forest.join_similar(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert found.where("n_links <> 1 or class_id <> doc_id - doc_id % 2").count() == 0
+
+
 def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(jaccard_forest, "BLOCK", 5)
     base = prose(random.Random(2), 80)
