@@ -154,8 +154,9 @@ def join_similar(docs: DataFrame, *, threshold: float = 0.8, trees: int = 70, lo
 
     ``doc_id``; ``class_id``, the smallest ``doc_id`` that links of similar
     texts lead to; ``n_links``, how many other documents have a Jaccard
-    similarity of ``threshold`` or more with it, exact copies included; and
-    ``id``, which copies share.  A null or wordless text is like no other: it
+    similarity of ``threshold`` or more with it, exact copies included;
+    ``id``, which copies share; and ``root``, the smallest ``id`` of the class,
+    which tells classes apart where a ``doc_id`` has several texts.  A null or wordless text is like no other: it
     has no links and is its own class.  Repeated rows count as copies.  A null
     ``doc_id`` names a class only where no copy has another.
     """
@@ -174,18 +175,18 @@ def join_similar(docs: DataFrame, *, threshold: float = 0.8, trees: int = 70, lo
     links = compared.groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n"))
     texts = firsts.join(roots, "id", "left").join(links, "id", "left")
     texts = texts.select("id", "first", F.coalesce("root", "id").alias("root"), (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    classes = texts.join(texts.groupBy("root").agg(F.min("first").alias("class_id")), "root").select("id", "class_id", "n_links")
-    alone = signed.where(F.size("keys") == 0).select("doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("bigint").alias("n_links"), "id")
-    return worded.select("doc_id", "id").join(classes, "id").select("doc_id", "class_id", "n_links", "id").unionByName(alone)
+    classes = texts.join(texts.groupBy("root").agg(F.min("first").alias("class_id")), "root").select("id", "class_id", "n_links", "root")
+    alone = signed.where(F.size("keys") == 0).select("doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("bigint").alias("n_links"), "id", F.col("id").alias("root"))
+    return worded.select("doc_id", "id").join(classes, "id").select("doc_id", "class_id", "n_links", "id", "root").unionByName(alone)
 
 
 def keep_one_of_each(docs: DataFrame, **options) -> DataFrame:
     """One document of each class of near duplicates, the one with the smallest ``doc_id``; columns unchanged.
 
-    Of repeated rows one stays.  Documents without words all stay.
+    Of repeated rows one stays, also where similar texts share that ``doc_id``.  Documents without words all stay.
     """
     found = settle(join_similar(docs, **options), "classes")
-    kept = found.where("doc_id <=> class_id").groupBy("doc_id", "id").agg(F.count("*").alias("rows"))
+    kept = found.where("doc_id <=> class_id").groupBy("doc_id", "root").agg(F.min("id").alias("id"), F.count("*").alias("rows"))
     rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"), F.xxhash64(words(F.col("text"))).alias("id"))
     rows = rows.alias("d").join(kept.alias("k"), F.expr("d.row.doc_id <=> k.doc_id and d.id = k.id"), "left_semi")
     if kept.where("rows > 1").take(1):

@@ -62,7 +62,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of near duplicates and its number of links."""
-    return jaccard_forest.join_similar(read_table(spark, data_dir, "documents")).drop("id")
+    return jaccard_forest.join_similar(read_table(spark, data_dir, "documents")).drop("id", "root")
 
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:

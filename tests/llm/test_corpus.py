@@ -101,6 +101,14 @@ def test_no_pair_at_the_threshold_is_missed(spark):
     assert found.where("n_links <> 1 or class_id <> doc_id - doc_id % 2").count() == 0
 
 
+def test_one_document_of_a_class_stays_when_ids_repeat(spark):
+    base, other = prose(random.Random(9), 80), prose(random.Random(10), 80)
+    rows = [(1, " ".join(base)), (1, " ".join([*base, "edited"])), (1, " ".join(other)), (2, " ".join(["new", *base])), (3, ""), (4, None)]
+    kept = jaccard_forest.keep_one_of_each(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(r.doc_id for r in kept) == [1, 1, 3, 4]
+    assert " ".join(other) in {r.text for r in kept}
+
+
 def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(jaccard_forest, "BLOCK", 5)
     base = prose(random.Random(2), 80)
