@@ -123,16 +123,18 @@ def held_out(doc_id: str = "doc_id"):
 def learn_quality(docs: DataFrame, labels: DataFrame, *, label: str = "quality", sample: int = 6000, most_bytes: int = 40_000_000) -> ByteNet:
     """Fit a network on at most ``sample`` labelled documents that aren't held out.
 
-    The rows are picked by a hash of their id and trained on in one task; of
-    them, those beyond ``most_bytes`` bytes in all are left out whole, which
-    bounds the task's memory.  Rows with a null id or label take no part.
+    The rows are picked by a hash of their id and trained on in one task.  To
+    bound its memory, single texts over ``most_bytes`` bytes take no part, and
+    neither do those beyond that many bytes in all, in the order of the hash, so
+    the rest is still a fair sample.  Nor do rows with a null id or label.
     """
     chosen = labels.where(f"doc_id is not null and `{label}` is not null").where(~held_out()).groupBy("doc_id").agg(F.min(label).alias("good"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    some = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "good", F.coalesce("text", F.lit("")).alias("text"))
+    some = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "good", F.coalesce("text", F.lit("")).alias("text"), F.xxhash64("doc_id").alias("place"))
+    some = some.where(F.octet_length("text") <= most_bytes)
 
     def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        group = pd.concat([*batches, pd.DataFrame({"doc_id": [], "good": [], "text": []})]).sort_values(["doc_id", "text"])
+        group = pd.concat([*batches, pd.DataFrame({"doc_id": [], "good": [], "text": [], "place": []})]).sort_values(["place", "doc_id", "text"])
         texts = [t.encode() for t in group["text"]]
         fits = np.cumsum([len(t) for t in texts]) <= most_bytes
         net = fit([t for t, f in zip(texts, fits, strict=True) if f], group["good"].to_numpy(float)[fits])

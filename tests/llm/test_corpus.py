@@ -220,6 +220,16 @@ def test_byte_network_scores_unseen_texts(spark, docs):
     assert all(0 <= r.score <= 1 for r in byte_quality.score_quality(docs, net).collect())
 
 
+def test_byte_network_learns_despite_an_oversized_text(spark):
+    rng = random.Random(7)
+    rows = [(i, " ".join(w + "|" * (i >= 300) for w in prose(rng, 30))) for i in range(600)] + [(-2, "x" * 90_000)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, int(i < 300)) for i, _ in rows], "doc_id bigint, quality int")
+    net = byte_quality.learn_quality(table, labels, most_bytes=60_000)  # room for about half of the other texts
+    unseen = byte_quality.score_quality(table.where(byte_quality.held_out()).where("doc_id >= 0"), net).collect()
+    assert np.mean([(r.score > 0.5) == (r.doc_id < 300) for r in unseen]) > 0.97
+
+
 def test_toxicity_chain_on_unseen_texts(spark, docs, nothing):
     # Made-up abuse.
     rng = random.Random(8)
