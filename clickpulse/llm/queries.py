@@ -9,16 +9,20 @@ from pyspark.sql import functions as F
 
 from clickpulse.llm import (
     byte_quality,
+    hard_negatives,
     jaccard_forest,
     license_scan,
     perspectives,
     quality_rules,
+    repeat_anchors,
     secret_ledger,
+    source_divergence,
     source_mixing,
     toxicity_chain,
     vantage_search,
     window_packing,
 )
+from clickpulse.llm.store import settle
 from clickpulse.plans.common import read_table
 
 
@@ -100,3 +104,20 @@ def toxicity_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def dialogue_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dialogue written from each participant's point of view, with loss masks."""
     return perspectives.rotate(read_table(spark, data_dir, "conversations"))
+
+
+def hard_negatives_of_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every vector whose id is divisible by 50; each seventh id has its label moved on by one."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = settle(hard_negatives.whole_vectors(read_table(spark, data_dir, "embeddings"), "embedding", moved, 256), "whole-vectors")
+    return hard_negatives.mine_negatives(rows, rows.where("vec_id % 50 = 0"))
+
+
+def source_divergence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the terms that mark each source."""
+    return source_divergence.audit_sources(read_table(spark, data_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's words, how many lie in passages of 35 words that repeat, and a digest of the others."""
+    return repeat_anchors.remove_repeats(read_table(spark, data_dir, "documents")).drop("kept")
