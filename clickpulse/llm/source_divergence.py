@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,18 +51,21 @@ SELECT lang, source, part, item, value::BIGINT AS value, rank::INTEGER AS rank F
 def count_terms(docs: DataFrame) -> DataFrame:
     """``(lang, source, term, n, held)``: occurrences of each term, and how many documents hold it."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for (lang, source), texts in batch.groupby(["lang", "source"])["text"]:
-                times, held = Counter(), Counter()
-                for text in texts:
-                    terms = text.encode().translate(TERM_BYTES).split()
-                    times.update(terms)
-                    held.update(set(terms))
-                out = pd.DataFrame({"term": [t.decode() for t in times], "n": list(times.values()), "held": [held[t] for t in times]})
-                yield out.assign(lang=lang, source=source)
-
-    rows = docs.select("lang", "source", "text").mapInPandas(count, "term string, n bigint, held bigint, lang string, source string")
+            groups = defaultdict(lambda: (Counter(), Counter()))
+            for lang, source, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                terms = text.translate(TERM_BYTES).split()
+                times, held = groups[lang, source]
+                times.update(terms)
+                held.update(set(terms))
+            for (lang, source), (times, held) in groups.items():
+                names = [pa.repeat(name, len(times)) for name in (lang, source)]
+                terms = pa.array(list(times), pa.binary()).cast(pa.string())
+                counts = [pa.array(list(c), pa.int64()) for c in (times.values(), map(held.__getitem__, times))]
+                yield pa.RecordBatch.from_arrays([*names, terms, *counts], ["lang", "source", "term", "n", "held"])
+
+    rows = docs.select("lang", "source", F.col("text").cast("binary")).mapInArrow(count, "lang string, source string, term string, n bigint, held bigint")
     return rows.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("held").alias("held"))
 
 
@@ -78,6 +82,64 @@ def gap(p, q):
 GAP_SQL = "(({p} - {q}) * ({p} - {q})) div ({p} + {q})"
 
 
+class Meetings:
+    """Nodes that met their ancestors, worked out together once there are many."""
+
+    def __init__(self) -> None:
+        self.names: dict[str, int] = {}
+        self.totals: dict[tuple[str, str], int] = defaultdict(int)
+        self.above: list[tuple] = []
+        self.own: list[tuple] = []
+
+    def add(self, node: tuple, times: int, ancestors: list[tuple]) -> None:
+        self.own.append((*node, times, len(ancestors)))
+        self.above += ancestors
+        if len(self.above) > 1 << 18:
+            self._settle()
+
+    def _settle(self) -> None:
+        if not self.above:
+            return
+        source, p, zero, times, many = zip(*self.own, strict=True)
+        other, q, none = zip(*self.above, strict=True)
+        number = lambda names: np.array([self.names.setdefault(name, len(self.names)) for name in names])
+        p, zero, times, source = (np.repeat(x, many) for x in (np.array(p), np.array(zero), np.array(times), number(source)))
+        q, none, pair = np.array(q), np.array(none), number(other) << 32 | source
+        value = times * (gap(p, q) - gap(p, none) - gap(zero, q) + gap(zero, none))
+        pairs, place = np.unique(pair, return_inverse=True)
+        sums = np.zeros(len(pairs), np.int64)
+        np.add.at(sums, place, value)
+        names = list(self.names)
+        for both, total in zip(pairs.tolist(), sums.tolist(), strict=True):
+            self.totals[names[both >> 32], names[both & 0xFFFFFFFF]] += total
+        self.own, self.above = [], []
+
+    def sums(self, lang: str | None) -> pd.DataFrame:
+        self._settle()
+        return pd.DataFrame([(lang, *pair, value) for pair, value in self.totals.items()], columns=["lang", "source", "item", "value"])
+
+
+class Branch:
+    """The branch of the tree that the walk is on, with the number of terms below each node."""
+
+    def __init__(self) -> None:
+        self.nodes: list[tuple] = []
+        self.below: list[int] = []
+
+    def enter(self, nodes: list[tuple], times: int) -> None:
+        self.nodes += nodes
+        self.below += [0] * len(nodes)
+        self.below[-1] += times
+
+    def leave(self, depth: int, met: Meetings) -> None:
+        """Go back up to ``depth``: each node left meets its ancestors once, for all terms below it."""
+        while len(self.nodes) > depth:
+            node, times = self.nodes.pop(), self.below.pop()
+            if self.nodes:
+                self.below[-1] += times
+                met.add(node, times, self.nodes)
+
+
 def shared_corrections(paths: DataFrame) -> DataFrame:
     """Fold the tree of ``(lang, path, times)`` rows into ``(lang, source, item, value)`` corrections.
 
@@ -88,37 +150,21 @@ def shared_corrections(paths: DataFrame) -> DataFrame:
     """
 
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        branch, below, sums, tree = [], [], defaultdict(int), None
-
-        def close(depth: int) -> None:
-            """Leave all nodes deeper than ``depth``: each meets its ancestors once, for all terms below it."""
-            while len(branch) > depth:
-                (source, p, zero), times = branch.pop(), below.pop()
-                if branch:
-                    below[-1] += times
-                for other, q, none in branch:
-                    sums[other, source] += times * (gap(p, q) - gap(p, none) - gap(zero, q) + gap(zero, none))
-
-        def emit() -> Iterator[pd.DataFrame]:
-            close(0)
-            if sums:
-                yield pd.DataFrame([(tree, *pair, value) for pair, value in sums.items()], columns=["lang", "source", "item", "value"])
-            sums.clear()
-
+        branch, met, sums, tree = Branch(), Meetings(), defaultdict(int), None
         for batch in batches:
             for lang, path, times in zip(batch["lang"], batch["path"], batch["times"].tolist(), strict=True):
                 if lang != tree:
-                    yield from emit()
-                    tree = lang
+                    branch.leave(0, met)
+                    yield met.sums(tree)
+                    tree, met = lang, Meetings()
                 nodes = [(n["source"], n["p"], n["zero"]) for n in path]
                 same = 0
-                while same < min(len(nodes), len(branch)) and nodes[same] == branch[same]:
+                while same < min(len(nodes), len(branch.nodes)) and nodes[same] == branch.nodes[same]:
                     same += 1
-                close(same)
-                branch += nodes[same:]
-                below += [0] * (len(nodes) - same)
-                below[-1] += times
-        yield from emit()
+                branch.leave(same, met)
+                branch.enter(nodes[same:], times)
+        branch.leave(0, met)
+        yield met.sums(tree)
 
     return paths.repartitionByRange("lang", "path").sortWithinPartitions("lang", "path").mapInPandas(fold, "lang string, source string, item string, value bigint")
 
