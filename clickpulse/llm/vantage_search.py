@@ -9,8 +9,10 @@ search is exact.
 
 from __future__ import annotations
 
+import heapq
 import math
 from collections.abc import Iterator
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
@@ -20,6 +22,8 @@ from pyspark.sql import functions as F
 LEAF = 256
 #: Vectors of one shard, on average.
 SHARD = 8192
+#: Cosines that differ by less than this may come out in either order before they are worked out exactly.
+ROUNDING = 1e-12
 
 
 def usable(vectors: DataFrame, vector: str) -> DataFrame:
@@ -59,19 +63,14 @@ class VantageTree:
     def _distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return np.sqrt(np.maximum(0, 2 - 2 * (a @ b)))
 
-    def nearest(self, queries: np.ndarray, k: int, relax: float) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and cosines of the ``k`` distinct vectors nearest to each unit query; row -1 fills up."""
-        best = np.full((len(queries), k), -np.inf)
-        rows = np.full((len(queries), k), -1)
+    def _leaves(self, queries: np.ndarray, worst, read) -> None:
+        """Call ``read(leaf, who)`` for all leaves that can hold something within ``worst(who)`` of the queries ``who``."""
 
         def visit(node, who: np.ndarray) -> None:
             if not len(who):
                 return
             if isinstance(node, np.ndarray):
-                score = np.hstack([best[who], queries[who] @ self.unit[node].T])
-                row = np.hstack([rows[who], np.broadcast_to(node, (len(who), len(node)))])
-                top = np.argpartition(-score, k - 1, axis=1)[:, :k]
-                best[who], rows[who] = np.take_along_axis(score, top, 1), np.take_along_axis(row, top, 1)
+                read(node, who)
                 return
             vantage, radius, inner, outer = node
             far = self._distance(queries[who], vantage)
@@ -79,13 +78,31 @@ class VantageTree:
             visit(inner, who[within])
             visit(outer, who[~within])
             # The other side can hold something nearer only within the worst distance so far.
-            worst = np.sqrt(np.maximum(0, 2 - 2 * best[who].min(axis=1).clip(-1))) / relax + 1e-9
-            other = np.abs(far - radius) <= worst
+            other = np.abs(far - radius) <= worst(who)
             visit(outer, who[within & other])
             visit(inner, who[~within & other])
 
         visit(self.root, np.arange(len(queries)))
-        return rows, best
+
+    def nearest(self, queries: np.ndarray, k: int, relax: float) -> list[np.ndarray]:
+        """For each unit query, all rows whose cosine reaches that of the ``k``-th nearest, give or take rounding."""
+        best = np.full((len(queries), k), -np.inf)
+        reach = lambda least: np.sqrt(np.maximum(0, 2 - 2 * least.clip(-1))) / relax + 1e-9
+
+        def improve(leaf: np.ndarray, who: np.ndarray) -> None:
+            score = np.hstack([best[who], queries[who] @ self.unit[leaf].T])
+            best[who] = np.partition(score, -k, axis=1)[:, -k:]
+
+        self._leaves(queries, lambda who: reach(best[who].min(axis=1)), improve)
+        least, found = best.min(axis=1) - ROUNDING, [[] for _ in queries]
+
+        def collect(leaf: np.ndarray, who: np.ndarray) -> None:
+            at, row = np.nonzero(queries[who] @ self.unit[leaf].T >= least[who, None])
+            for query, hit in zip(who[at].tolist(), leaf[row].tolist(), strict=True):
+                found[query].append(hit)
+
+        self._leaves(queries, lambda who: reach(least[who]), collect)
+        return found
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, *, vector: str = "embedding", k: int = 5, relax: float = 1.0) -> DataFrame:
@@ -128,16 +145,25 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, *, vector: str =
     return found.select("query_id", F.row_number().over(order).alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def _exact_sum(values: np.ndarray) -> Fraction:
+    """The sum of ``values`` to twice the precision of a double."""
+    high = math.fsum(values)
+    return Fraction(high) + Fraction(math.fsum([*values, -high]))
+
+
 def _answers(tree: VantageTree, names: np.ndarray, vectors: np.ndarray, k: int, relax: float) -> pd.DataFrame:
-    norms = np.array([math.sqrt(math.fsum(x)) for x in vectors * vectors])
     # One more than asked for, as the query itself may be among them.
-    rows, _ = tree.nearest(vectors / norms[:, None], k + 1, relax)
+    near = tree.nearest(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), k + 1, relax)
+    squares: dict[int, Fraction] = {}
     out = []
-    for name, vector, norm, near in zip(names.tolist(), vectors, norms, rows, strict=True):
-        for row in near[near >= 0]:
-            other = tree.raw[row]
-            # Exactly rounded sums give equal vectors equal scores on every shard.
-            score = math.fsum(vector * other) / (norm * math.sqrt(math.fsum(other * other)))
-            ids = tree.ids[row][: k + 1]
-            out += [(name, i, score) for i in ids.tolist() if i != name][:k]
+    for name, vector, rows in zip(names.tolist(), vectors, near, strict=True):
+        own, found = _exact_sum(vector * vector), []
+        for row in rows:
+            if row not in squares:
+                squares[row] = _exact_sum(tree.raw[row] ** 2)
+            # Rounded once, at the end: vectors of one direction tie whatever their lengths.
+            dot = _exact_sum(vector * tree.raw[row])
+            score = math.copysign(math.sqrt(dot * dot / (own * squares[row])), dot)
+            found += [(-score, i) for i in tree.ids[row][: k + 1].tolist() if i != name]
+        out += [(name, i, -score) for score, i in heapq.nsmallest(k, found)]
     return pd.DataFrame(out, columns=["query_id", "vec_id", "score"]).astype({"query_id": "int64", "vec_id": "int64", "score": float})
