@@ -26,6 +26,10 @@ from clickpulse.llm.store import settle
 
 WIDTH = 2048
 END_ID = 1
+#: Runs between two spaces that are longer than this are tokenized each time they come.
+LONG_RUN = 64
+#: What a remembered run takes besides its characters: two keys, two values and their places in the tables.
+ENTRY_BYTES = 170
 PIECES = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
 SCHEMA = ", ".join(f"{name} bigint" for name in [*PIECES, "sequence_id", "offset"]) + ", open boolean"
 
@@ -37,11 +41,12 @@ class WordIds:
     and runs of signs, so the ids of a run between two spaces depend on
     nothing around it.  Runs and their lower-case words are remembered; new words
     are tokenized together, and the ids that end a word tell where one stops.
-    The memory starts afresh beyond ``most`` runs.
+    The memory starts afresh once it holds about ``most`` bytes, and no run of
+    more than ``LONG_RUN`` characters outlasts the call that it came with.
     """
 
-    def __init__(self, path: str, most: int = 1_000_000):
-        self.tokenizer, self.most = Tokenizer.from_file(path), most
+    def __init__(self, tokenizer: Tokenizer, most: int = 128 << 20):
+        self.tokenizer, self.most, self.held = tokenizer, most, 0
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
@@ -50,11 +55,19 @@ class WordIds:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
-        if len(self.runs) > self.most:
-            self.words, self.runs = {"": b""}, {}
+        if self.held > self.most:
+            self.words, self.runs, self.held = {"": b""}, {}, 0
         runs = [t.replace("\n", " ").split(" ") for t in texts]
-        self._learn_runs(set().union(*runs).difference(self.runs))
-        return [b"".join(map(self.runs.__getitem__, text)) for text in runs]
+        new = set().union(*runs).difference(self.runs)
+        self._learn_runs(new)
+        out = [b"".join(map(self.runs.__getitem__, text)) for text in runs]
+        for run in new:
+            if len(run) > LONG_RUN:
+                del self.runs[run]
+                self.words.pop(run.rstrip(string.punctuation).lower(), None)
+            else:
+                self.held += ENTRY_BYTES + 6 * len(run)
+        return out
 
     def _learn_runs(self, runs: set[str]) -> None:
         plain, cores, odd = [], [], []
@@ -89,9 +102,9 @@ class WordIds:
 
 
 @lru_cache(maxsize=1)
-def _word_ids(path: str) -> WordIds:
-    """One memory of words per Python worker, for all the tasks that it runs one after the other."""
-    return WordIds(path)
+def _tokenizer(path: str) -> Tokenizer:
+    """The tokenizer file, read once per Python worker."""
+    return Tokenizer.from_file(path)
 
 
 class OpenWindows:
@@ -157,7 +170,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, *, width: int = WIDTH, windo
     """
 
     def tokenize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids, packer, base = _word_ids(tokenizer), OpenWindows(windows, width), _base()
+        ids, packer, base = WordIds(_tokenizer(tokenizer)), OpenWindows(windows, width), _base()
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part, rows = batch.iloc[at : at + 256], []
