@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickpulse.llm.store import settle
+
 WINDOW = 35
 #: Characters or words that are hashed in one step: few enough to stay in a processor's cache.
 SLICE = 1 << 17
@@ -221,7 +223,8 @@ def remove_repeats(docs: DataFrame, *, window: int = WINDOW) -> DataFrame:
                     yield part.assign(doc_id=ids.take(part["owner"] + passage.first), address=addresses[part["owner"]]).drop(columns="owner")
 
     places = texts.mapInPandas(seek, "start bigint, head bigint, tail int, doc_id bigint, address bigint")
-    repeated = places.groupBy("head", "tail").count().where("count > 1")
+    # Written out, so that the join deals both sides anew and adaptive execution can split a window that a third of all texts share.
+    repeated = settle(places.groupBy("head", "tail").count().where("count > 1").select("head", "tail"), "repeated-windows")
     found = places.join(repeated, ["head", "tail"], "left_semi")
     # 64 starts to a number: however often a row repeats, its starts take no more room than its text.
     bits = F.bit_or(F.expr("shiftleft(1L, cast(start & 63 as int))")).alias("bits")
