@@ -11,6 +11,7 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from clickpulse.llm import (
@@ -175,7 +176,7 @@ def test_packing_keeps_leftovers_that_would_need_more_windows(spark):
 
 
 def test_word_ids_equal_the_tokenizers_on_odd_text():
-    ids = window_packing.WordIds(word_tokenizer())
+    ids = window_packing.WordIds(Tokenizer.from_file(word_tokenizer()))
     odd = ["", " ", "It's 12th, ΣΑΣ İstanbul!", "a\tb\x1cc d  e", "<|endoftext|> x", "é ́x क़", "don't.'s '"]
     for text, found in zip(odd, ids.encode(odd), strict=True):
         assert np.frombuffer(found, "<u4").tolist() == ids.tokenizer.encode(text, add_special_tokens=False).ids, text
@@ -191,6 +192,43 @@ def test_notices_are_found_despite_edits(spark, docs, nothing):
     assert license_scan.scan_licenses(nothing).count() == 0
 
 
+def test_words_that_name_a_license_allow_no_edit(spark):
+    said = ["Released under the BSD license", "Released under the GPL license.", "released under the ISC license", "Relased under the MIT License", "Licensed under the Apache License, Version 1.1", "Licenced under the Apache License, Version 2.0"]
+    found = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(said)), "doc_id bigint, text string")).orderBy("doc_id").collect()
+    assert [[s.label for s in r.noticed] for r in found] == [[], [], [], ["mit-notice"], [], ["apache-2.0"]]
+
+
+def test_license_places_match_a_direct_search_in_a_long_text(spark):
+    rng = random.Random(8)
+    parts = [rng.choice(["MIT License", "é, ü;", "CC-BY", "the", "GNU General Public License"]) for _ in range(60_000)]
+    text = " ".join(parts)  # about a megabyte with some 36,000 findings
+    (row,) = license_scan.scan_licenses(spark.createDataFrame([(1, text)], "doc_id bigint, text string")).collect()
+    words = [m for m in re.finditer("[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", text)]
+    phrases = {"gpl": "gnu general public license", "cc-by": "cc by", "mit": "mit license", "apache": "apache license"}
+    said, expected = [m.group().lower() for m in words], []
+    for label, phrase in phrases.items():
+        size = len(phrase.split())
+        expected += [(label, i, words[i].start(), words[i + size - 1].end()) for i in range(len(said) - size + 1) if " ".join(said[i : i + size]) == phrase]
+    assert sorted((s.label, s.first_word, s.start, s.end) for s in row.named) == sorted(expected)
+
+
+def test_the_memory_of_words_is_bounded():
+    ids = window_packing.WordIds(Tokenizer.from_file(word_tokenizer()), most=20_000)
+    rng = random.Random(2)
+    for _ in range(20):
+        ids.encode([" ".join([*prose(rng, 30), "x" * 5_000])])
+        assert len(ids.runs) < 200 and max(map(len, ids.runs)) <= window_packing.LONG_RUN
+        assert max(map(len, ids.words)) <= window_packing.LONG_RUN
+
+
+def test_vectors_of_one_direction_tie_by_id(spark):
+    rows = [(i, [1.5 * i, 2.0 * i, -0.25 * i]) for i in range(1, 41)] + [(50 + i, [1.0, -float(i), 3.0]) for i in range(9)]
+    vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    found = vantage_search.nearest_neighbours(vectors, vectors.where("vec_id in (3, 30)")).orderBy("query_id", "rank").collect()
+    assert [r.vec_id for r in found] == [1, 2, 4, 5, 6, 1, 2, 3, 4, 5]
+    assert {r.score for r in found} == {1.0}
+
+
 def test_vantage_trees_find_the_exact_neighbours(spark, monkeypatch):
     monkeypatch.setattr(vantage_search, "SHARD", 300)
     monkeypatch.setattr(vantage_search, "LEAF", 20)
