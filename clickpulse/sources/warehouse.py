@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from clickpulse.config import CURATED_COLUMNS, CURATED_SCHEMA, PARTITION_COLUMN
 
+# Files of a rewritten day are about this large.
+FILE_BYTES = 128 << 20
+
 
 def quote_identifier(name: str) -> str:
     """A SQL identifier in backticks, with backticks inside doubled."""
@@ -49,6 +52,27 @@ def write_days(curated: DataFrame, location: str) -> None:
     )
 
 
+def write_day_files(stored: DataFrame, location: str, file_bytes: int = FILE_BYTES) -> None:
+    """Write curated rows read from files as whole days, each in one file or in files of about ``file_bytes``.
+
+    The size of the files that a day is read from tells how many it needs.
+    """
+    files = stored.select(PARTITION_COLUMN, "_metadata.file_path", "_metadata.file_size").distinct()
+    parts = F.ceil(F.sum("file_size") / file_bytes).alias("_parts")
+    days = files.groupBy(PARTITION_COLUMN).agg(parts)
+    part = F.pmod(F.xxhash64("user_id", "event_time_utc"), F.col("_parts")).alias("_part")
+    # One row per calendar day, so the join needs no shuffle.
+    dealt = stored.join(F.broadcast(days), PARTITION_COLUMN).select(*CURATED_COLUMNS, part).repartition(PARTITION_COLUMN, "_part")
+    (
+        dealt.drop("_part")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .option("compression", "snappy")
+        .partitionBy(PARTITION_COLUMN)
+        .parquet(location)
+    )
+
+
 def read_location(spark: SparkSession, location: str) -> DataFrame:
     """Read the curated table by path; ``event_date`` comes from the folder names."""
     return spark.read.schema(CURATED_SCHEMA).parquet(location)
