@@ -57,7 +57,8 @@ def features(days: DataFrame, starts: list[dt.date]) -> tuple[DataFrame, list[st
 def purchase_propensity(raw: DataFrame, start: dt.date, weeks: int = 3, zone: str = DEFAULT_ZONE) -> DataFrame:
     """``(user_id, score)``: the chance that each user seen before ``start`` buys in the week from then on.
 
-    Learned from the ``weeks`` weeks before ``start``.  Without a purchase in
+    Learned from the ``weeks`` weeks before ``start`` and given to six places,
+    as sums in another order may differ in the last ones.  Without a purchase in
     them every score is 0.
     """
     known = daily_behaviour(raw, zone).where(F.col("day") < F.lit(start))
@@ -67,4 +68,4 @@ def purchase_propensity(raw: DataFrame, start: dt.date, weeks: int = 3, zone: st
         return now.select("user_id", F.lit(0.0).alias("score"))
     vector = VectorAssembler(inputCols=names, outputCol="features")
     model = LogisticRegression(labelCol="bought", regParam=1e-3, maxIter=50).fit(vector.transform(past))
-    return model.transform(vector.transform(now)).select("user_id", vector_to_array("probability")[1].alias("score"))
+    return model.transform(vector.transform(now)).select("user_id", F.round(vector_to_array("probability")[1], 6).alias("score"))
