@@ -12,7 +12,7 @@ import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickpulse.llm.text import bind, carry
@@ -46,6 +46,9 @@ RULES = (
 )
 BASE_KINDS = ("assign", "access", "hex")
 SPAN = "struct<start:bigint,place:int,end:bigint,rule:string,kind:string>"
+PIECE = "struct<place:int,number:int,gap:bigint,whole:bigint,value:bigint>"
+#: Characters of a chunk that a text is cut into to be redacted.
+CHUNK = 1024
 LEDGER = f"blob string, rules array<string>, spans array<{SPAN}>"
 
 
@@ -54,33 +57,39 @@ def blob_of(text: Column) -> Column:
     return F.sha2(F.coalesce(text, F.lit("")), 256)
 
 
-def find_spans(text: Column, rule: SecretRule, place: int) -> Column:
-    """The rule's findings in a text as spans of code points, end exclusive.
+def find_pieces(text: Column, rule: SecretRule, place: int) -> Column:
+    """The rule's matches in a text, each with its number and its length, and that of its checked group and of the text before it.
 
-    Splitting at the pattern gives the pieces between the matches, so the
-    lengths of pieces and matches add up to each match's position.
+    Splitting at the pattern gives the texts between the matches, so the
+    lengths add up to each match's position in code points.
     """
 
-    def locate(found: Column) -> Column:
-        # found: the matches, their checked groups and the pieces between them
-        def add(state: Column, i: Column) -> Column:
-            start = state["at"] + F.length(F.get(found["gaps"], i))
-            end = start + F.length(F.get(found["whole"], i))
-            span = F.struct(start.alias("start"), F.lit(place).alias("place"), end.alias("end"), F.lit(rule.version).alias("rule"), F.lit(rule.kind).alias("kind"))
-            more = F.when(F.length(F.get(found["values"], i)) >= rule.least, F.array(span)).otherwise(none)
-            return F.struct(end.alias("at"), F.concat(state["spans"], more).alias("spans"))
+    def measure(found: Column) -> Column:
+        size = lambda name, i: F.length(F.get(found[name], i)).cast("bigint").alias(name)
+        return F.transform(F.sequence(F.lit(0), F.size(found["whole"]) - 1), lambda i: F.struct(F.lit(place).alias("place"), i.alias("number"), size("gap", i), size("whole", i), size("value", i)))
 
-        start = F.struct(F.lit(0).cast("bigint").alias("at"), none.alias("spans"))
-        return F.aggregate(F.sequence(F.lit(0), F.size(found["whole"]) - 1), start, add, lambda s: s["spans"])
-
-    none = F.array().cast(f"array<{SPAN}>")
     pattern = F.lit(rule.pattern)
     parts = F.struct(
+        F.split(text, rule.pattern, -1).alias("gap"),
         F.regexp_extract_all(text, pattern, F.lit(0)).alias("whole"),
-        F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("values"),
-        F.split(text, rule.pattern, -1).alias("gaps"),
+        F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("value"),
     )
-    return F.when(text.rlike(rule.pattern), bind(parts, locate)).otherwise(none)
+    return F.when(text.rlike(rule.pattern), bind(parts, measure)).otherwise(F.array().cast(f"array<{PIECE}>"))
+
+
+def place_spans(pieces: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
+    """Entries of the ledger from rows ``(blob, rules, piece)``: one span for each long enough match, none for a null piece.
+
+    Positions are running sums over a blob's matches of one rule, so the work
+    grows in step with the findings of a text.
+    """
+    before = Window.partitionBy("blob", "piece.place").orderBy("piece.number")
+    end = F.sum(F.col("piece.gap") + F.col("piece.whole")).over(before)
+    said = lambda value: F.get(F.array(*[F.lit(value(r)) for r in rules]), F.col("piece.place"))
+    span = F.struct((F.col("end") - F.col("piece.whole")).alias("start"), F.col("piece.place").alias("place"), F.col("end"), said(lambda r: r.version).alias("rule"), said(lambda r: r.kind).alias("kind"))
+    rows = pieces.select("*", end.alias("end")).where(F.col("piece").isNull() | (F.col("piece.value") >= said(lambda r: r.least)))
+    none = F.array().cast(f"array<{SPAN}>")
+    return rows.select("blob", "rules", F.when(F.col("piece").isNull(), none).otherwise(F.array(span)).alias("spans"))
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
@@ -107,20 +116,30 @@ def scan_new_blobs(versions: DataFrame, ledger: str, rules: Sequence[SecretRule]
     todo = todo.where(F.size("todo") > 0)
     rows = rows.select("path", blob_of(F.col("body")).alias("blob"), "body").alias("v")
     rows = rows.join(todo.alias("t"), F.expr("v.path <=> t.path and v.blob = t.blob")).select("t.blob", "t.todo", "v.body")
-    none = F.array().cast(f"array<{SPAN}>")
-    spans = [F.when(F.array_contains("todo", r.version), find_spans(F.col("body"), r, i)).otherwise(none) for i, r in enumerate(rules)]
-    rows.select("blob", F.col("todo").alias("rules"), F.concat(*spans).alias("spans")).write.mode("append").parquet(ledger)
+    none = F.array().cast(f"array<{PIECE}>")
+    found = [F.when(F.array_contains("todo", r.version), find_pieces(F.col("body"), r, i)).otherwise(none) for i, r in enumerate(rules)]
+    # The null piece stands for the blob itself and says which rules have scanned it.
+    pieces = rows.select("blob", "todo", F.explode(F.concat(F.array(F.lit(None).cast(PIECE)), *found)).alias("piece"))
+    said = F.when(F.col("piece").isNull(), F.col("todo")).otherwise(F.array().cast("array<string>")).alias("rules")
+    place_spans(pieces.select("blob", said, "piece"), rules).write.mode("append").parquet(ledger)
 
 
 def findings(spark: SparkSession, ledger: str, rules: Sequence[SecretRule] = RULES) -> DataFrame:
-    """``(blob, spans)`` for the blobs in which the given rule versions found something."""
+    """``(blob, spans, clean, reach)`` for the blobs in which the given rule versions found something.
+
+    ``clean`` has the ranges of the text before each group of overlapping
+    spans, and ``reach`` is the end of the last one.
+    """
     rows = read_ledger(spark, ledger).select("blob", F.explode("spans").alias("span"))
-    rows = rows.where(F.col("span.rule").isin([r.version for r in rules]))
-    return rows.groupBy("blob").agg(F.sort_array(F.collect_set("span")).alias("spans"))
+    rows = rows.where(F.col("span.rule").isin([r.version for r in rules])).distinct()
+    earlier = Window.partitionBy("blob").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.select("*", F.coalesce(F.max("span.end").over(earlier), F.lit(0)).alias("reach"))
+    gap = F.when(F.col("span.start") >= F.col("reach"), F.struct(F.col("reach").alias("start"), F.col("span.start").alias("end")))
+    return rows.groupBy("blob").agg(F.sort_array(F.collect_list("span")).alias("spans"), F.sort_array(F.collect_list(gap)).alias("clean"), F.max("span.end").alias("reach"))
 
 
 def scan_documents(docs: DataFrame, ledger: str | None = None, rules: Sequence[SecretRule] = RULES) -> DataFrame:
-    """``row`` (the document), its ``blob`` and ``spans`` (by start, then by the order of the rules).
+    """``row`` (the document), its ``blob``, ``spans`` (by start, then by the order of the rules), ``clean`` and ``reach``.
 
     Every row gets its findings, repeated rows and rows with a null id
     included; the array is empty where nothing was found.  Without a
@@ -131,25 +150,35 @@ def scan_documents(docs: DataFrame, ledger: str | None = None, rules: Sequence[S
     rows = carry(docs).select("row", blob_of(F.col("row.text")).alias("blob"))
     found = findings(docs.sparkSession, ledger, rules)
     none = F.array().cast(f"array<{SPAN}>")
-    return rows.join(found, "blob", "left").select("row", "blob", F.coalesce("spans", none).alias("spans"))
+    return rows.join(found, "blob", "left").select("row", "blob", F.coalesce("spans", none).alias("spans"), "clean", "reach")
+
+
+def redact(text: Column, clean: Column, reach: Column, mark: str = "[SECRET]") -> Column:
+    """The text with every group of overlapping spans replaced by ``mark``; unchanged where ``reach`` is null.
+
+    The text is cut into chunks once, so that each clean range is read from its own chunks and not from the start.
+    """
 
+    def join(chunks: Column) -> Column:
+        def read(start: Column, end: Column) -> Column:
+            def part(n: Column) -> Column:
+                low = F.greatest(start - n * CHUNK, F.lit(0))
+                return F.substring(F.get(chunks, n.cast("int")), (low + 1).cast("int"), (F.least(end - n * CHUNK, F.lit(CHUNK)) - low).cast("int"))
 
-def redact(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
-    """The text with every span replaced by ``mark``; overlapping spans become one mark."""
+            numbers = F.sequence(F.floor(start / CHUNK), F.floor((end - 1) / CHUNK))
+            return F.when(end > start, F.array_join(F.transform(numbers, part), "")).otherwise("")
 
-    def add(state: Column, span: Column) -> Column:
-        kept = F.substring(text, (state["at"] + 1).cast("int"), (span["start"] - state["at"]).cast("int"))
-        fresh = span["start"] >= state["at"]
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(fresh, F.concat(state["out"], kept, F.lit(mark))).otherwise(state["out"]).alias("out"))
+        marked = F.array_join(F.transform(clean, lambda c: F.concat(read(c["start"], c["end"]), F.lit(mark))), "")
+        return F.concat(marked, read(reach, F.length(text).cast("bigint")))
 
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("out"))
-    rest = lambda s: F.concat(s["out"], F.substring(text, (s["at"] + 1).cast("int"), F.length(text)))
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(spans, start, add, rest))
+    return F.when(reach.isNull(), text).otherwise(bind(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CHUNK}}}"), F.lit(0)), join))
 
 
 def redact_secrets(docs: DataFrame, ledger: str | None = None) -> DataFrame:
     """All documents with their columns; found secrets are replaced in ``text`` and ``n_chars`` follows."""
     rows = scan_documents(docs, ledger)
-    clean = rows.select("row", "spans", redact(F.col("row.text"), F.col("spans")).alias("clean"))
-    changed = {"text": F.col("clean"), "n_chars": F.when(F.size("spans") > 0, F.length("clean")).otherwise(F.col("row.n_chars")).cast("bigint")} if "n_chars" in docs.columns else {"text": F.col("clean")}
+    clean = rows.select("row", "reach", redact(F.col("row.text"), F.col("clean"), F.col("reach")).alias("clean"))
+    changed = {"text": F.col("clean")}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.when(F.col("reach").isNotNull(), F.length("clean")).otherwise(F.col("row.n_chars")).cast("bigint")
     return clean.select(*[changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
