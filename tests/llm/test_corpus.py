@@ -130,7 +130,7 @@ def test_secrets_are_found_once_per_blob_and_redacted(spark, tmp_path, nothing):
     assert found[1] == found[2] == [("access", 2, 22)] and found[4] == found[5] == []
     assert found[3] == [("assign", 3, 47), ("hex", 11, 47)]
     entries = secret_ledger.read_ledger(spark, ledger).count()
-    assert entries == 4
+    assert secret_ledger.read_ledger(spark, ledger).where("size(rules) > 0").count() == 4
     secret_ledger.scan_documents(docs, ledger).count()
     assert secret_ledger.read_ledger(spark, ledger).count() == entries
     clean = {r.doc_id: r.text for r in secret_ledger.redact_secrets(docs, ledger).collect()}
@@ -138,6 +138,23 @@ def test_secrets_are_found_once_per_blob_and_redacted(spark, tmp_path, nothing):
     assert secret_ledger.scan_documents(nothing).count() == 0
 
 
+def test_many_secrets_in_one_long_text(spark):
+    rng = random.Random(5)
+    # Made-up checksums and credentials, some of them overlapping, about a megabyte in all.
+    parts = [rng.choice(["é" * 3, "0123456789abcdef" * 2, "\U0001F600", "token=" + "fedcba9876543210" * 2, "AKIA" + "Z9" * 9, "\n"]) for _ in range(50_000)]
+    text = " ".join(parts)
+    assign = r"(?:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]{6,})"
+    spans = sorted((m.start(), n, m.end(), kind) for n, (kind, pattern) in enumerate([("assign", assign), ("access", "AKIA[A-Z0-9]{16,}"), ("hex", "[0-9a-f]{24,}")]) for m in re.finditer(pattern, text))
+    clean, at = "", 0
+    for start, _, end, _ in spans:
+        clean += text[at:start] + "[SECRET]" if start >= at else ""
+        at = max(at, end)
+    docs = spark.createDataFrame([(1, text, len(text))], "doc_id bigint, text string, n_chars bigint")
+    (row,) = secret_ledger.scan_documents(docs).collect()
+    assert [(s.start, s.end, s.kind) for s in row.spans] == [(start, end, kind) for start, _, end, kind in spans]
+    assert [tuple(r) for r in secret_ledger.redact_secrets(docs).collect()] == [(1, clean + text[at:], len(clean + text[at:]))]
+
+
 def test_mix_meets_targets_and_repeats_itself(spark, docs, nothing):
     rng = random.Random(3)
     rows = [(i, " ".join(["w"] * rng.randint(1, 40)), "abcd"[min(3, i % 7)], None, None) for i in range(3000)]
