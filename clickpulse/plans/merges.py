@@ -1,8 +1,8 @@
 """Jobs that change stored days without the exports that they came from.
 
-:func:`merge_delivery` adds a delivery to the stored rows, and
-:func:`rebuild_sessions` cuts the stored rows into sessions anew.  Both go
-through :mod:`clickpulse.sources.rewrites`, so a stop loses and doubles nothing,
+:func:`merge_delivery` adds a delivery to the stored rows,
+:func:`rebuild_sessions` cuts the stored rows into sessions anew, and
+:func:`erase_users` removes all rows of some users.  All go through :mod:`clickpulse.sources.rewrites`, so a stop loses and doubles nothing,
 and a second call finishes the job.
 """
 
@@ -113,3 +113,45 @@ def rebuild_sessions(
         rows = assign_sessions(stored.withColumn(T_COL, epoch_seconds("event_time_utc")), gap)
         rewrites.replace_days(_with_start(rows, zone), warehouse_path, f"sessions at {gap_minutes} minutes")
         warehouse.refresh(spark, warehouse_path, database, table)
+
+
+def erase_users(
+    spark: SparkSession,
+    users: DataFrame,
+    warehouse_path: str,
+    checkpoint_path: str | None = None,
+    database: str | None = None,
+    table: str | None = None,
+) -> None:
+    """Remove every stored row whose ``user_id`` is among those of ``users``; all other rows stay as they are.
+
+    Only days that hold such rows are rewritten; a day that holds nothing else
+    is left without rows.  Copies of days that interrupted rewrites left behind
+    are cleaned in the same way.  Null and repeated ids are no error.
+
+    The run ledger notes the run without days: loading days again, as for other
+    crashed runs, would bring the erased rows back.  Run a stopped erasure again instead.
+    """
+    ensure_checkpoint_dir(spark)
+    with recorded(spark, checkpoint_path or warehouse_path, [(None, None)], None):
+        listed = users.where("user_id is not null").select("user_id").distinct().checkpoint(eager=True)
+        _erase(spark, listed, warehouse_path)
+        warehouse.refresh(spark, warehouse_path, database, table)
+
+
+def _erase(spark: SparkSession, listed: DataFrame, location: str) -> None:
+    rewrites.finish(spark, location)
+    stored = warehouse.read_location(spark, location)
+    # One row per user and day, so a user with many rows weighs no more than others.
+    present = stored.select("user_id", "event_date").distinct().join(listed.withColumn("_listed", F.lit(True)), "user_id", "left")
+    days = present.groupBy("event_date").agg(F.count("_listed").alias("erased"), F.count("*").alias("users")).where("erased > 0").collect()
+    shared = [d["event_date"] for d in days if d["erased"] < d["users"]]
+    if shared:
+        kept = stored.where(F.col("event_date").isin(shared)).join(listed, "user_id", "left_anti")
+        rewrites.replace_days(kept, location, "erased users")
+    for day in days:
+        if day["event_date"] not in shared:
+            warehouse.empty_day(spark, location, day["event_date"])
+    warehouse.refresh(spark, location)
+    for copy in rewrites.copies(spark, location):
+        _erase(spark, listed, copy)

@@ -79,3 +79,11 @@ def finish(spark: SparkSession, location: str) -> list[str]:
     for row in left:
         _put_in_place(spark, location, row["rewrite"], row["name"])
     return [row["name"] for row in left]
+
+
+def copies(spark: SparkSession, location: str) -> list[str]:
+    """Folders with copies of days that interrupted rewrites left behind."""
+    parent = spark._jvm.org.apache.hadoop.fs.Path(_path(location, ""))
+    files = parent.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = files.listStatus(parent) if files.exists(parent) else []
+    return sorted(f.getPath().toString() for f in found if f.isDirectory() and f.getPath().getName() != "log")

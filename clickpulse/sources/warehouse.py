@@ -10,8 +10,11 @@ overwritten.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clickpulse.config import CURATED_COLUMNS, CURATED_SCHEMA, PARTITION_COLUMN
 
@@ -73,6 +76,12 @@ def write_day_files(stored: DataFrame, location: str, file_bytes: int = FILE_BYT
     )
 
 
+def empty_day(spark: SparkSession, location: str, day: date) -> None:
+    """Replace a stored day by one without rows."""
+    columns = StructType([f for f in CURATED_SCHEMA.fields if f.name != PARTITION_COLUMN])
+    spark.createDataFrame([], columns).write.mode("overwrite").parquet(f"{location.rstrip('/')}/{PARTITION_COLUMN}={day}")
+
+
 def read_location(spark: SparkSession, location: str) -> DataFrame:
     """Read the curated table by path; ``event_date`` comes from the folder names."""
     return spark.read.schema(CURATED_SCHEMA).parquet(location)
