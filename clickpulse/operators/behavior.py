@@ -51,9 +51,8 @@ def sample_users(
     sizes = users.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = F.sum("_n").over(Window.orderBy("_bucket")) - F.col("_n")
     total = F.sum("_n").over(Window.partitionBy())
-    taken = sizes.select("_bucket", (before < fraction * total).alias("_in")).where("_in").select("_bucket")
-    chosen = users.join(F.broadcast(taken), "_bucket", "left_semi").select("user_id")
-    rows = raw.join(chosen, "user_id", "left_semi")
+    taken = sizes.select("_bucket", (before < fraction * total).alias("_in")).where("_in")
+    rows = raw.where(bucket <= taken.agg(F.max("_bucket")).scalar())
     return sessionize(rows, gap_minutes, zone)
 
 

@@ -37,6 +37,8 @@ count per-day figures without touching rows again.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -80,6 +82,7 @@ def session_cells(
     user: str = "user_id",
     t: str = T_COL,
     split_by: dict[str, Column] | None = None,
+    also: Sequence[Column] = (),
 ) -> DataFrame:
     """One row per (user, gap cell[, split keys]) with its session.
 
@@ -87,12 +90,13 @@ def session_cells(
     (row count), ``_opens`` (the cell opens a session), ``_start`` (epoch seconds
     of its session's first event) and ``_ordinal`` (1-based session number within
     the user).  ``split_by`` maps names to expressions that must be functions of
-    the time column (e.g. the local date).
+    the time column (e.g. the local date).  ``also`` holds further aggregates of a
+    cell's rows, so that reports on sessions need no second pass over them.
     """
     split_by = split_by or {}
     keys = [F.col(user), cell_of(t, gap_seconds).alias(CELL)] + [e.alias(k) for k, e in split_by.items()]
     cells = times.groupBy(*keys).agg(
-        F.min(t).alias(FIRST), F.max(t).alias(LAST), F.count(F.lit(1)).alias(COUNT)
+        F.min(t).alias(FIRST), F.max(t).alias(LAST), F.count(F.lit(1)).alias(COUNT), *also
     )
     by_user = Window.partitionBy(user).orderBy(FIRST)
     running = by_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -151,29 +151,18 @@ def session_funnel(raw: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES, zone:
     first time it reached the previous step (events in the same second count
     as in order).  Event types are compared trimmed and lower-cased.
 
-    Rows are first reduced to one row per (user, second) with step flags
-    (partial aggregation) and joined to their gap cell for the session start.
-    A session's first view and last purchase then meet its cart times only: a
-    purchase counts if the last one isn't before the first cart after the view.
+    Each gap cell keeps its first view, its last purchase and the seconds with
+    a cart event, at most one per second of the gap.  A purchase counts if the
+    session's last one isn't before the first cart after its first view.
     """
     gap = gap_seconds_of(gap_minutes)
-    valid = valid_events(raw).withColumn(T_COL, F.unix_seconds("event_time_utc"))
-    kind = F.lower(F.trim(F.col("event_type")))
-    flags = [F.max(kind == F.lit(step)).alias(f"_is_{step}") for step in ("view", "cart", "purchase")]
-    seconds = valid.groupBy("user_id", T_COL).agg(*flags)
-    cells = session_cells(valid.select("user_id", T_COL), gap).select("user_id", CELL, START)
-    cell = F.coalesce(cell_of(T_COL, gap), F.lit(NO_CELL))
-    seconds = seconds.withColumn(CELL, cell).join(cells, ["user_id", CELL], "inner").drop(CELL)
-    key = ["user_id", START]
-    ends = seconds.groupBy(*key).agg(
-        F.min(F.when(F.col("_is_view"), F.col(T_COL))).alias("_view"),
-        F.max(F.when(F.col("_is_purchase"), F.col(T_COL))).alias("_purchase"),
-    )
-    carts = seconds.where("_is_cart").select(*key, F.col(T_COL).alias("_at"))
-    reached = ends.join(carts, key, "left").groupBy(*key).agg(
-        F.max("_view").alias("_view"),
-        F.max("_purchase").alias("_purchase"),
-        F.min(F.when(F.col("_at") >= F.col("_view"), F.col("_at"))).alias("_cart"),
+    rows = valid_events(raw).withColumn(T_COL, F.unix_seconds("event_time_utc"))
+    at = lambda step: F.when(F.lower(F.trim(F.col("event_type"))) == step, F.col(T_COL))
+    steps = [F.min(at("view")).alias("_view"), F.max(at("purchase")).alias("_purchase"), F.collect_set(at("cart")).alias("_carts")]
+    cells = session_cells(rows, gap, also=steps).withColumn("_seen", F.min("_view").over(Window.partitionBy("user_id", START)))
+    cells = cells.withColumn("_carted", F.array_min(F.filter("_carts", lambda t: t >= F.col("_seen"))))
+    reached = cells.groupBy("user_id", START).agg(
+        F.min("_view").alias("_view"), F.max("_purchase").alias("_purchase"), F.min("_carted").alias("_cart")
     )
     return reached.groupBy(local_date(START, zone).alias("start_date")).agg(
         F.count(F.lit(1)).alias("sessions"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from clickpulse.config import DEFAULT_GAP_MINUTES, DEFAULT_ZONE
 from clickpulse.functions import epoch_seconds, fixed_offset_seconds, instant_from_epoch, session_id, wall_clock
 from clickpulse.operators.events import T_COL, valid_events, valid_times
-from clickpulse.operators.sessionize import CELL, LAST, START, cell_of, gap_seconds_of, session_cells
+from clickpulse.operators.sessionize import LAST, START, gap_seconds_of, session_cells
 from clickpulse.operators.shopping import PURCHASE, event_kind, session_products
 
 HOUR = 3600
@@ -21,18 +21,19 @@ RANK_BLOCK = 1 << 16
 
 
 def purchase_totals(raw: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES) -> DataFrame:
-    """One row per buyer: ``_last`` (epoch seconds of the last purchase), ``orders`` (sessions with one) and ``_cents`` spent.
+    """One row per buyer: ``_paid_at`` (epoch seconds of the last purchase), ``orders`` (sessions with one) and ``_cents`` spent.
 
     Prices are added up as decimals, so the order of rows can't change a sum.
     """
     gap = gap_seconds_of(gap_minutes)
     rows = valid_events(raw).withColumn(T_COL, epoch_seconds("event_time_utc"))
     price = F.coalesce(F.col("price").try_cast("decimal(28,8)"), F.lit(0).cast("decimal(28,8)"))
-    bought = rows.where(event_kind() == PURCHASE).groupBy("user_id", cell_of(T_COL, gap).alias(CELL)).agg(F.max(T_COL).alias("_last"), F.sum(price).alias("_spent"))
-    cells = session_cells(rows.select("user_id", T_COL), gap).select("user_id", CELL, START)
-    orders = bought.join(cells, ["user_id", CELL]).groupBy("user_id", START).agg(F.max("_last").alias("_last"), F.sum("_spent").alias("_spent"))
+    paid = lambda value: F.when(event_kind() == PURCHASE, value)
+    totals = [F.max(paid(F.col(T_COL))).alias("_paid_at"), F.sum(paid(price)).alias("_spent")]
+    cells = session_cells(rows, gap, also=totals).where("_paid_at is not null")
+    orders = cells.groupBy("user_id", START).agg(F.max("_paid_at").alias("_paid_at"), F.sum("_spent").alias("_spent"))
     cents = (F.round(F.sum("_spent"), 2) * 100).cast("long")
-    return orders.groupBy("user_id").agg(F.max("_last").alias("_last"), F.count("*").alias("orders"), cents.alias("_cents"))
+    return orders.groupBy("user_id").agg(F.max("_paid_at").alias("_paid_at"), F.count("*").alias("orders"), cents.alias("_cents"))
 
 
 def score_starts(values: DataFrame, scores: int) -> DataFrame:
@@ -62,7 +63,7 @@ def customer_segments(raw: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES) ->
     the same.  Null prices count as 0, zero and negative ones as given.
     """
     buyers = purchase_totals(raw, gap_minutes)
-    measures = {"recency": "_last", "frequency": "orders", "money": "_cents"}
+    measures = {"recency": "_paid_at", "frequency": "orders", "money": "_cents"}
     values = F.array(*[F.struct(F.lit(name).alias("measure"), F.col(value).alias("value")) for name, value in measures.items()])
     starts = score_starts(buyers.select(F.explode(values).alias("v")).select("v.*"), 5)
     # At most 15 rows in all, whatever the number of buyers.
@@ -73,7 +74,7 @@ def customer_segments(raw: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES) ->
         return F.array_max(F.transform(reached, lambda s: s["score"])).alias(f"{name}_score")
 
     spent = (F.col("_cents") / 100).alias("spent")
-    return buyers.withColumn("_limits", limits).select("user_id", instant_from_epoch("_last").alias("last_purchase_utc"), "orders", spent, *map(score, measures))
+    return buyers.withColumn("_limits", limits).select("user_id", instant_from_epoch("_paid_at").alias("last_purchase_utc"), "orders", spent, *map(score, measures))
 
 
 def purchase_journeys(raw: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES) -> DataFrame:
