@@ -20,11 +20,12 @@ def rotate(turns: DataFrame, *, part_turns: int = 256, setting: str = "system")
     ``turns`` has ``conv_id``, ``turn``, ``role`` (the speaker) and ``text``.
     Returns ``conv_id``, ``speaker``, ``part`` (``turn`` divided by
     ``part_turns``, so that long dialogues are never gathered whole),
-    ``n_turns``, ``text``, and ``mask``: spans of characters in ``text``, end
+    ``n_turns`` (turns of the part), ``text``, and ``mask``: spans of characters in ``text``, end
     exclusive, that hold the speaker's words and the closing mark.
 
     Turns of the speaker ``setting`` set the scene: they take part in every
-    view and have none of their own.  A null speaker is called ``unknown``, a
+    view and have none of their own.  Those of the first part that has any also
+    open every later part, so that no part lacks its setting.  A null speaker is called ``unknown``, a
     null text is empty, and turns without a number come first, in part 0.
     Repeated rows are repeated turns.  A dialogue with the setting alone has no
     view.  Marks inside a text are broken up, so no text can open a turn.
@@ -35,10 +36,13 @@ def rotate(turns: DataFrame, *, part_turns: int = 256, setting: str = "system")
     rows = turns.select("conv_id", part.alias("part"), F.struct("turn", who.alias("who"), said.alias("said")).alias("said"))
     speakers = rows.where(F.col("said.who") != setting).select("conv_id", F.col("said.who").alias("speaker")).distinct()
     parts = rows.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("said")).alias("turns"))
-    views = parts.alias("p").join(speakers.alias("s"), F.expr("p.conv_id <=> s.conv_id"))
-    views = views.select("p.conv_id", "s.speaker", "p.part", "p.turns")
+    scenes = rows.where(F.col("said.who") == setting).groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("said")).alias("turns"))
+    scenes = scenes.groupBy("conv_id").agg(F.min(F.struct("part", "turns")).alias("scene"))
+    views = parts.alias("p").join(speakers.alias("s"), F.expr("p.conv_id <=> s.conv_id")).join(scenes.alias("o"), F.expr("p.conv_id <=> o.conv_id"), "left")
+    shown = F.when(F.col("scene.part") < F.col("p.part"), F.concat("scene.turns", "p.turns")).otherwise(F.col("p.turns"))
+    views = views.select("p.conv_id", "s.speaker", "p.part", F.size("p.turns").cast("long").alias("n_turns"), shown.alias("turns"))
     pieces = F.transform("turns", lambda t: _render(t, F.col("speaker"), setting))
-    views = views.select("conv_id", "speaker", "part", pieces.alias("pieces"))
+    views = views.select("conv_id", "speaker", "part", "n_turns", pieces.alias("pieces"))
 
     def add(state: Column, piece: Column) -> Column:
         start = state["at"] + F.length(piece["head"])
@@ -50,7 +54,7 @@ def rotate(turns: DataFrame, *, part_turns: int = 256, setting: str = "system")
     start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(SPANS).alias("spans"))
     text = F.array_join(F.transform("pieces", lambda p: F.concat(p["head"], p["body"], F.lit("\n"))), "")
     mask = F.aggregate("pieces", start, add, lambda s: s["spans"])
-    return views.select("conv_id", "speaker", "part", F.size("pieces").cast("long").alias("n_turns"), text.alias("text"), mask.alias("mask"))
+    return views.select("conv_id", "speaker", "part", "n_turns", text.alias("text"), mask.alias("mask"))
 
 
 def _render(turn: Column, speaker: Column, setting: str) -> Column:

@@ -310,5 +310,26 @@ def test_each_participant_gets_a_view(spark):
     assert "user name=Bo_Li\nHello" in views[1, "Ann"].text and "system\nBe kind." in views[1, "Ann"].text
 
 
+def test_views_match_a_direct_rendering_in_every_part(spark):
+    # Made-up dialogue: a setting, 600 turns of three speakers, a second setting later on, a repeated turn, equal turn numbers.
+    turns = [(7, 0, "system", "Play chess."), (7, 0, "system", "Be brief.")]
+    turns += [(7, i, "Ann Bo Cy".split()[i % 3], f"move {i}") for i in range(1, 601)]
+    turns += [(7, 5, "Cy", "move 5"), (7, 9, "Ann", "also nine"), (7, 400, "system", "Now slowly.")]
+    schema = "conv_id bigint, turn bigint, role string, text string"
+    found = {(r.speaker, r.part): r for r in perspectives.rotate(spark.createDataFrame(turns, schema)).collect()}
+    assert set(found) == {(who, part) for who in ("Ann", "Bo", "Cy") for part in range(3)}
+    for (who, part), view in found.items():
+        own = sorted(t[1:] for t in turns if t[1] // 256 == part)
+        shown = (sorted(t[1:] for t in turns[:2]) if part else []) + own
+        text, spans = "", []
+        for _, role, said in shown:
+            text += "<|im_start|>" + ("assistant" if role == who else "system" if role == "system" else f"user name={role}") + "\n"
+            if role == who:
+                spans.append((len(text), len(text) + len(said) + len("<|im_end|>")))
+            text += said + "<|im_end|>\n"
+        assert (view.text, [tuple(m) for m in view.mask], view.n_turns) == (text, spans, len(own))
+    assert perspectives.rotate(spark.createDataFrame([], schema)).count() == 0
+
+
 def test_pipeline_runs_over_the_smallest_tables(spark, data_root):
     assert corpus_pipeline.run(spark, os.path.join(data_root, "sf0.001")).count() > 0
