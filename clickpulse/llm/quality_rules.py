@@ -105,15 +105,19 @@ def learn_rules(
     label: str = "quality",
     sample: int = 20_000,
     cuts: int = 24,
+    tails: Sequence[float] = (0.01, 0.02, 0.98, 0.99, 0.995),
     max_rules: int = 12,
     max_conditions: int = 3,
-    min_precision: float = 0.8,
+    min_precision: float = 0.95,
 ) -> list[Rule]:
     """Learn the ordered rules that name low-quality documents (``label`` = 0).
 
     At most ``sample`` labelled rows are used, picked by a hash of their id, so
     the statistics that reach the driver are bounded: one row for each distinct
-    combination of binned measures.  Rows with a null id or label are left out;
+    combination of binned measures.  Thresholds lie at even quantiles and in the
+    ``tails``, so a rule can single out a few extreme documents.  A rule must be
+    right for ``min_precision`` of the documents that it names among those it
+    wasn't grown on.  Rows with a null id or label are left out;
     without labels of both kinds there are no rules.
     """
     chosen = labels.where(f"doc_id is not null and `{label}` is not null").groupBy("doc_id").agg(F.min(label).alias("good"))
@@ -122,7 +126,7 @@ def learn_rules(
     held = F.pmod(F.xxhash64("row.doc_id", F.lit(1)), F.lit(3)) == 0
     table = with_measures(text_counts(some)).select((F.col("row.good") == 0).alias("bad"), held.alias("held"), *MEASURES).persist()
     names = list(MEASURES)
-    steps = [i / cuts for i in range(1, cuts)]
+    steps = sorted({*(i / cuts for i in range(1, cuts)), *tails})
     found = table.agg(*[F.percentile_approx(n, steps, 10_000).alias(n) for n in names]).first()
     edges = [sorted(set(found[n] or [])) for n in names]
     # A measure's bin is the number of thresholds below it, so "bin > k" says "measure > edges[k]".
