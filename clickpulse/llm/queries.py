@@ -36,7 +36,7 @@ def learned_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: findings of each base kind, a digest of their spans, and all spans as text."""
-    rows = secret_ledger.scan_documents(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    rows = secret_ledger.scan_documents(read_table(spark, data_dir, "documents"), columns=["doc_id"])
     say = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
     base = F.filter("spans", lambda s: s["kind"].isin(*secret_ledger.BASE_KINDS))
     counts = [_count_kind(kind).alias(f"n_{kind}") for kind in secret_ledger.BASE_KINDS]

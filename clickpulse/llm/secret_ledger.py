@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickpulse.llm.text import bind, carry
+from clickpulse.llm.text import bind
 from clickpulse.plans.common import scratch_dir
 
 
@@ -81,10 +81,12 @@ def place_spans(pieces: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
     """Entries of the ledger from rows ``(blob, rules, piece)``: one span for each long enough match, none for a null piece.
 
     Positions are running sums over a blob's matches of one rule, so the work
-    grows in step with the findings of a text.
+    grows in step with the findings of a text.  A blob that was read from
+    several equal rows gives equal entries: only the first of its repeated pieces counts.
     """
     before = Window.partitionBy("blob", "piece.place").orderBy("piece.number")
-    end = F.sum(F.col("piece.gap") + F.col("piece.whole")).over(before)
+    pieces = pieces.withColumn("again", F.lag("piece.number").over(before).eqNullSafe(F.col("piece.number")))
+    end = F.sum(F.when(~F.col("again"), F.col("piece.gap") + F.col("piece.whole"))).over(before)
     said = lambda value: F.get(F.array(*[F.lit(value(r)) for r in rules]), F.col("piece.place"))
     span = F.struct((F.col("end") - F.col("piece.whole")).alias("start"), F.col("piece.place").alias("place"), F.col("end"), said(lambda r: r.version).alias("rule"), said(lambda r: r.kind).alias("kind"))
     rows = pieces.select("*", end.alias("end")).where(F.col("piece").isNull() | (F.col("piece.value") >= said(lambda r: r.least)))
@@ -138,16 +140,18 @@ def findings(spark: SparkSession, ledger: str, rules: Sequence[SecretRule] = RUL
     return rows.groupBy("blob").agg(F.sort_array(F.collect_list("span")).alias("spans"), F.sort_array(F.collect_list(gap)).alias("clean"), F.max("span.end").alias("reach"))
 
 
-def scan_documents(docs: DataFrame, ledger: str | None = None, rules: Sequence[SecretRule] = RULES) -> DataFrame:
+def scan_documents(docs: DataFrame, ledger: str | None = None, rules: Sequence[SecretRule] = RULES, columns: Sequence[str] | None = None) -> DataFrame:
     """``row`` (the document), its ``blob``, ``spans`` (by start, then by the order of the rules), ``clean`` and ``reach``.
 
     Every row gets its findings, repeated rows and rows with a null id
     included; the array is empty where nothing was found.  Without a
-    ``ledger`` path the run starts one of its own.
+    ``ledger`` path the run starts one of its own.  ``row`` keeps the named
+    ``columns``, by default all; without the text far less is shuffled.
     """
     ledger = ledger or scratch_dir(docs.sparkSession, "secret-ledger")
     scan_new_blobs(docs, ledger, rules)
-    rows = carry(docs).select("row", blob_of(F.col("row.text")).alias("blob"))
+    kept = F.struct(*[docs[f"`{c}`"] for c in columns or docs.columns]).alias("row")
+    rows = docs.select(kept, blob_of(docs["text"]).alias("blob"))
     found = findings(docs.sparkSession, ledger, rules)
     none = F.array().cast(f"array<{SPAN}>")
     return rows.join(found, "blob", "left").select("row", "blob", F.coalesce("spans", none).alias("spans"), "clean", "reach")

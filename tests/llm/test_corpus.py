@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import os
 import random
@@ -20,6 +21,7 @@ from clickpulse.llm import (
     license_scan,
     perspectives,
     quality_rules,
+    queries,
     secret_ledger,
     source_mixing,
     toxicity_chain,
@@ -333,3 +335,44 @@ def test_views_match_a_direct_rendering_in_every_part(spark):
 
 def test_pipeline_runs_over_the_smallest_tables(spark, data_root):
     assert corpus_pipeline.run(spark, os.path.join(data_root, "sf0.001")).count() > 0
+
+
+def test_secret_report_matches_a_direct_search(spark, tmp_path):
+    # Made-up secrets: overlapping kinds, too short ones, other cases, a null text and repeated rows.
+    key, digest = "AKIA" + "Q7" * 9, "0f" * 14
+    bodies = [f"a Password = '{digest}' b", f"{key} é {key[:12]} {digest}x{digest[:22]}", 'api_key": abc', 'APIKEY: "abcdef" token=zzzzzz.', "", None]
+    rows = [(i, t) for i, t in enumerate(bodies)] + [(0, bodies[0]), (9, f"x {digest} " * 50)]
+    spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    kinds = {
+        "assign": (re.compile(r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""), 2, 6),
+        "access": (re.compile(r"AKIA[A-Z0-9]+"), 0, 20),
+        "hex": (re.compile(r"[0-9a-f]+"), 0, 24),
+    }
+    expected = []
+    for i, text in rows:
+        spans = [(m.start(), place, kind, m.end()) for place, (kind, (p, group, least)) in enumerate(kinds.items()) for m in p.finditer(text or "") if len(m[group]) >= least]
+        said = ",".join(f"{kind}:{start}:{end}" for start, _, kind, end in sorted(spans))
+        expected.append((i, *[sum(s[2] == kind for s in spans) for kind in kinds], hashlib.sha256(said.encode()).hexdigest()))
+    assert sorted(tuple(r)[:5] for r in queries.secret_findings(spark, str(tmp_path)).collect()) == sorted(expected)
+
+
+def test_source_report_matches_direct_targets(spark, tmp_path):
+    # Made-up sources of uneven size: the second stops at three times its size; the null source comes last.
+    rows = [(i, "w " * 10, "a") for i in range(60)] + [(100 + i, "w " * 5, "b") for i in range(4)] + [(200 + i, "w w", None) for i in range(150)] + [(999, None, "a")]
+    spark.createDataFrame(rows, "doc_id bigint, text string, source string").write.parquet(str(tmp_path / "documents.parquet"))
+    sizes, weights = {"a": 600, "b": 20, None: 300}, {"a": 5, "b": 2, None: 1}
+    targets, open_ = {}, set(sizes)
+    while True:
+        level = (sum(sizes.values()) - sum(targets.values())) / sum(weights[s] for s in open_)
+        over = {s for s in open_ if level * weights[s] > 3 * sizes[s]}
+        if not over:
+            break
+        targets |= {s: 3 * sizes[s] for s in over}
+        open_ -= over
+    targets |= {s: level * weights[s] for s in open_}
+    found = queries.mixed_sources(spark, str(tmp_path)).collect()
+    assert sorted(r.doc_id for r in found) == sorted(r[0] for r in rows)
+    for source, size in sizes.items():
+        own = [r for r in found if r.source == source]
+        assert {r.source_size for r in own} == {size} and all(abs(r.target - targets[source]) < 1e-6 for r in own)
+        assert abs(sum(r.taken for r in own) - targets[source]) <= 10 and all(r.taken <= 3 * r.size for r in own)
