@@ -80,7 +80,7 @@ def round_copies(units: DataFrame, seed: int = 7) -> DataFrame:
         bucket = F.floor(F.log2(F.col("size") + 1) * 4) if level == 0 else F.lit(0)
         rows = left.select("*", bucket.alias("bucket"))
         blocks = rows.groupBy("source", "bucket").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-        rows = rows.alias("r").join(F.broadcast(blocks).alias("b"), F.expr("r.source <=> b.source and r.bucket = b.bucket"))
+        rows = rows.alias("r").join(blocks.alias("b"), F.expr("r.source <=> b.source and r.bucket = b.bucket"))
         block = F.pmod(F.xxhash64(F.lit(seed + level), "r.key"), F.col("b.blocks"))
         rows = rows.select("r.source", "r.bucket", block.alias("block"), F.struct("r.size", "r.key", "r.p").alias("unit"))
         rows = rows.groupBy("source", "bucket", "block").agg(F.sort_array(F.collect_list("unit")).alias("units"))
