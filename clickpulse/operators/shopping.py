@@ -18,8 +18,10 @@ from clickpulse.operators.events import T_COL, valid_events
 from clickpulse.operators.sessionize import CELL, START, cell_of, gap_seconds_of, session_cells
 
 VIEW, CART, REMOVE, PURCHASE = "view", "cart", "remove_from_cart", "purchase"
-#: Products of one session that a task pairs with as many others, on average.
-PAIR_BLOCK = 512
+#: A task counts the pairs of so many products with as many others, on average.
+PAIR_BLOCK = 1024
+#: Tasks that the products are dealt to at most.
+MOST_PARTS = 4096
 
 
 def event_kind() -> Column:
@@ -56,25 +58,27 @@ def session_path_length(raw: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES)
 def also_viewed_products(raw: DataFrame, top: int = 10, gap_minutes: int = DEFAULT_GAP_MINUTES) -> DataFrame:
     """For each product, the ``top`` products that share the most sessions with it; ties go to the smaller id.
 
-    A session with many products is cut into blocks, and each pair of its
-    blocks is a key of its own, so one long session spreads over many tasks
-    and none of its pairs is lost.
+    The catalogue is cut into parts, one to a task.  The list of a session's
+    products goes once to each part that it touches and is paired there with
+    the session's products of that part.  All pairs of a product thus arise and
+    are counted in one place: however long a session is, its lists are shuffled
+    and not its pairs.
     """
     viewed = session_products(raw, gap_minutes).where("_viewed is not null and product_id is not null")
-    viewed = viewed.select("user_id", START, "product_id")
-    sizes = viewed.groupBy("user_id", START).agg(F.ceil(F.count("*") / PAIR_BLOCK).cast("int").alias("_blocks"), F.count("*").alias("_n"))
-    # A session with one product has no pair.
-    viewed = viewed.join(sizes.where("_n > 1").drop("_n"), ["user_id", START])
-    own, every = F.pmod(F.xxhash64("product_id"), F.col("_blocks")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
-    left = viewed.select("user_id", START, "product_id", own.alias("_x"), every.alias("_y"))
-    right = viewed.select("user_id", START, F.col("product_id").alias("other_product_id"), every.alias("_x"), own.alias("_y"))
-    pairs = left.join(right, ["user_id", START, "_x", "_y"]).where("product_id <> other_product_id")
-    shared = pairs.groupBy("product_id", "other_product_id").agg(F.count("*").alias("shared_sessions"))
-    order = Window.partitionBy("product_id").orderBy(F.desc("shared_sessions"), "other_product_id")
-    best = shared.select("*", F.row_number().over(order).alias("rank")).where(F.col("rank") <= top)
-    views = session_products(raw, gap_minutes).where("_viewed is not null").groupBy("product_id").agg(F.count("*").alias("_sessions"))
+    lists = viewed.groupBy("user_id", START).agg(F.collect_list("product_id").alias("_all"))
+    products = raw.agg(F.approx_count_distinct("product_id")).first()[0]
+    parts = min(max(-(-products // PAIR_BLOCK) ** 2, int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))), MOST_PARTS)
+    part_of = lambda product: F.pmod(F.xxhash64(product), F.lit(parts)).cast("int")
+    dealt = lists.select("_all", F.explode(F.array_distinct(F.transform("_all", part_of))).alias("_part")).repartitionById(parts, F.col("_part"))
+    own = F.explode(F.filter("_all", lambda product: part_of(product) == F.col("_part")))
+    pairs = dealt.select("_part", "_all", own.alias("product_id")).select("_part", "product_id", F.explode("_all").alias("other_product_id"))
+    shared = pairs.groupBy("_part", "product_id", "other_product_id").agg(F.count("*").alias("shared_sessions"))
+    # A product shares all of its sessions with itself, so that pair comes first and tells their number.
+    order = Window.partitionBy("_part", "product_id").orderBy(F.desc("shared_sessions"), F.col("other_product_id") != F.col("product_id"), "other_product_id")
+    sessions = F.first("shared_sessions").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    best = shared.select("*", F.row_number().over(order).alias("_place"), sessions.alias("_sessions")).where(F.col("_place") <= top + 1)
     share = (F.col("shared_sessions") / F.col("_sessions")).alias("share")
-    return best.join(views, "product_id").select("product_id", "rank", "other_product_id", "shared_sessions", share)
+    return best.where("_place > 1").select("product_id", (F.col("_place") - 1).alias("rank"), "other_product_id", "shared_sessions", share)
 
 
 def open_carts(events: DataFrame) -> DataFrame:

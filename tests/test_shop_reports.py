@@ -35,6 +35,13 @@ def test_blocks_of_a_long_session_lose_no_pair(spark, raw_df, monkeypatch):
     assert sorted(shopping.also_viewed_products(raw_df(rows), top=100).collect()) == whole
 
 
+def test_pairs_of_a_session_are_not_shuffled(spark, raw_df):
+    report = shopping.also_viewed_products(raw_df([("2021-06-07 01:00:00", 1)]))
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "other_product_id" in plan
+    assert not [line for line in plan.splitlines() if "Exchange" in line and "other_product_id" in line]
+
+
 def test_scores_know_nothing_of_the_coming_week(spark, raw_df):
     rng, start = random.Random(6), dt.date(2021, 6, 29)
     rows = []
