@@ -108,11 +108,14 @@ def rows_per_local_date(raw: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
 def duplicate_rows(raw: DataFrame) -> DataFrame:
     """Groups of raw rows identical in all nine columns (NULLs equal), with their size.
 
-    A plain group-by: partial aggregation collapses copies on the map side, so
-    even a group holding a large share of all rows costs one row per task.
+    Nearly all rows differ, so counting them where they are read would only
+    fill a task's memory with every row of its file part.  They are dealt out
+    first: a task then holds the rows of one shuffle partition.  The price
+    isn't among the keys for that, since equal prices have several binary forms.
     """
     return (
-        raw.groupBy(*RAW_COLUMNS)
+        raw.repartition(*[c for c in RAW_COLUMNS if c != "price"])
+        .groupBy(*RAW_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )

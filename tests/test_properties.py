@@ -48,3 +48,8 @@ def test_seeded_backfill_equals_full_load(spark, data_root, tmp_path):
     cols = ["user_id", "session_id", "event_date", F.unix_seconds("event_time_utc").alias("t")]
     assert later.select(*cols).exceptAll(expected.select(*cols)).count() == 0
     assert expected.select(*cols).exceptAll(later.select(*cols)).count() == 0
+
+
+def test_rows_are_dealt_out_before_copies_are_counted(raw_df):
+    plan = events.duplicate_rows(raw_df([("2021-06-07 01:00:00", 1)]))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "HashAggregate" not in plan[plan.index("Exchange") :]
