@@ -31,6 +31,8 @@ SLICE = 1 << 17
 FRAME = 1 << 17
 #: The sieve's 64-bit words are found by the top bits of a fingerprint: 32 MB whatever the input.
 SIEVE_BITS = 22
+#: Both parts of a window's fingerprint in one number, for a sieve.
+WINDOW_PRINT = "head ^ shiftleft(cast(tail as bigint), 32)"
 #: Factor of the rolling sums; odd, so that it has an inverse among 64-bit numbers.
 FACTOR = 0x9E3779B97F4A7C15
 
@@ -195,6 +197,12 @@ def candidate_windows(passage: Passage, sieve: np.ndarray, window: int, block: i
     return pd.DataFrame({"owner": passage.owners[starts], "start": passage.places[starts], "head": head, "tail": tail})
 
 
+def held_by(sieve: np.ndarray, found: pd.DataFrame) -> pd.DataFrame:
+    """The windows of ``found`` that the sieve over :data:`WINDOW_PRINT` lets through."""
+    prints = found["head"].to_numpy().view(np.uint64) ^ (found["tail"].to_numpy().astype(np.int64).view(np.uint64) << np.uint64(32))
+    return found[_holds(sieve, prints)]
+
+
 def _digest(words: list[bytes]) -> str:
     return hashlib.sha256(b" ".join(words)).hexdigest()
 
@@ -212,19 +220,29 @@ def remove_repeats(docs: DataFrame, *, window: int = WINDOW) -> DataFrame:
     texts = docs.select("doc_id", "text")
     sieve = docs.sparkSession.sparkContext.broadcast(build_sieve(index_blocks(texts, block)))
 
+    def candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for passage in read_passages(batch["text"].fillna("")):
+                yield candidate_windows(passage, sieve.value, window, block)[["head", "tail"]]
+
+    windows = texts.mapInPandas(candidates, "head bigint, tail int")
+    # Written out, so that the join deals both sides anew and adaptive execution can split a window that a third of all texts share.
+    repeated = settle(windows.groupBy("head", "tail").count().where("count > 1").select("head", "tail"), "repeated-windows")
+    # Many candidates share a block with another text but not a whole window; most of them stay out of the join.
+    prints = repeated.select(F.expr(WINDOW_PRINT).alias("block"), F.lit(False).alias("twice"))
+    again = docs.sparkSession.sparkContext.broadcast(build_sieve(prints))
+
     def seek(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             ids = batch["doc_id"].astype("Int64").array
             for passage in read_passages(batch["text"].fillna("")):
-                found = candidate_windows(passage, sieve.value, window, block)
+                found = held_by(again.value, candidate_windows(passage, sieve.value, window, block))
                 addresses = passage.addresses()
                 for at in range(0, len(found), FRAME):
                     part = found.iloc[at : at + FRAME]
                     yield part.assign(doc_id=ids.take(part["owner"] + passage.first), address=addresses[part["owner"]]).drop(columns="owner")
 
     places = texts.mapInPandas(seek, "start bigint, head bigint, tail int, doc_id bigint, address bigint")
-    # Written out, so that the join deals both sides anew and adaptive execution can split a window that a third of all texts share.
-    repeated = settle(places.groupBy("head", "tail").count().where("count > 1").select("head", "tail"), "repeated-windows")
     found = places.join(repeated, ["head", "tail"], "left_semi")
     # 64 starts to a number: however often a row repeats, its starts take no more room than its text.
     bits = F.bit_or(F.expr("shiftleft(1L, cast(start & 63 as int))")).alias("bits")
@@ -232,11 +250,11 @@ def remove_repeats(docs: DataFrame, *, window: int = WINDOW) -> DataFrame:
     found = found.groupBy("doc_id", "address").agg(F.collect_list(F.struct("chunk", "bits")).alias("starts"))
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Only texts with a candidate are handed on; the others are known to stay as they are.
+        # Only texts with a window that may repeat are handed on; the others are known to stay as they are.
         for batch in batches:
             texts, rows = batch["text"].fillna("").tolist(), []
             for passage in read_passages(texts):
-                touched = set(candidate_windows(passage, sieve.value, window, block)["owner"].tolist())
+                touched = set(held_by(again.value, candidate_windows(passage, sieve.value, window, block))["owner"].tolist())
                 for number, (count, address) in enumerate(zip(passage.counts.tolist(), passage.addresses().tolist(), strict=True)):
                     text = texts[passage.first + number]
                     rows.append((count, _digest(text.encode().split()), address, text if number in touched else None))

@@ -114,3 +114,12 @@ def test_the_threshold_ends_a_search_early():
     places, scores = lists.best(np.array([5, 0]), [(np.ones(4000, bool), -np.inf, np.inf)], 3)[0]
     assert places.tolist() == [3999, 3998, 3997] and scores.tolist() == [19995, 19990, 19985]
     assert met[0] < 100
+
+
+def test_windows_that_only_share_a_block_stay_out_of_the_join(spark):
+    passage = next(repeat_anchors.read_passages([" ".join(f"w{i}" for i in range(300))]))
+    found = repeat_anchors.candidate_windows(passage, np.full(1 << repeat_anchors.SIEVE_BITS, ~np.uint64(0)), 35, 18)
+    repeated = spark.createDataFrame(found[["head", "tail"]].iloc[100:110], "head bigint, tail int")
+    prints = repeated.select(F.expr(repeat_anchors.WINDOW_PRINT).alias("block"), F.lit(False).alias("twice"))
+    held = repeat_anchors.held_by(repeat_anchors.build_sieve(prints), found)
+    assert len(found) == 266 and set(range(100, 110)) <= set(held["start"]) and len(held) < 20
