@@ -37,13 +37,14 @@ count per-day figures without touching rows again.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpulse.config import DEFAULT_GAP_MINUTES, DEFAULT_ZONE
-from clickpulse.functions import instant_from_epoch, local_date, session_id, wall_clock
+from clickpulse.functions import epoch_of_wall_clock, instant_from_epoch, local_date, session_id, wall_clock
 from clickpulse.operators.events import T_COL, valid_events, valid_times
 
 CELL = "_cell"
@@ -197,6 +198,41 @@ def sessionize_days(raw: DataFrame, days: DataFrame, gap_minutes: int, zone: str
     return curated_projection(assign_sessions(chosen.drop("_day"), gap, context=context, rows_in_context=True), zone)
 
 
+def _day_text(day, days: int) -> str | None:
+    """Text of the day so many days from ``day``; None outside the years 1 to 9999."""
+    try:
+        return str(dt.date.fromisoformat(str(day)) + dt.timedelta(days))
+    except OverflowError:
+        return None
+
+
+def sessionize_range(raw: DataFrame, start, end, gap_minutes: int = DEFAULT_GAP_MINUTES, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Curated rows of the local days ``start`` to ``end``, with the session ids that a full load gives.
+
+    Later events never change where a session starts.  Earlier ones matter only
+    to users who were active less than a gap before the first day; for them,
+    all earlier times take part.  Good times sort like their text, so most rows
+    of other days are dropped before their time is parsed.
+    """
+    gap = gap_seconds_of(gap_minutes)
+    day = local_date(T_COL, zone)
+    first, last = (F.lit(str(d)).cast("date") for d in (start, end))
+
+    def between(low: str | None, high: str | None) -> DataFrame:
+        rows = raw if low is None else raw.where(F.col("event_time") >= low)
+        return rows if high is None else rows.where(F.col("event_time") < high)
+
+    # A local day lies within a day of the same day in UTC.
+    rows = valid_events(between(_day_text(start, -1), _day_text(end, 2))).withColumn(T_COL, F.unix_seconds("event_time_utc"))
+    rows = rows.where(day.between(first, last))
+    midnight = epoch_of_wall_clock(F.lit(f"{start} 00:00:00").cast("timestamp_ntz"), zone)
+    recent = valid_times(between(_day_text(start, -2 - gap // 86400), _day_text(start, 2))).where(day < first)
+    active = recent.where(F.col(T_COL) > midnight - gap).select("user_id").distinct()
+    earlier = valid_times(between(None, _day_text(start, 2))).where(day < first).join(active, "user_id", "left_semi")
+    context = rows.select("user_id", T_COL).unionByName(earlier)
+    return curated_projection(assign_sessions(rows, gap, context=context, rows_in_context=True), zone)
+
+
 def raw_session_cells(
     raw: DataFrame,
     gap_minutes: int = DEFAULT_GAP_MINUTES,

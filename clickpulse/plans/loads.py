@@ -44,8 +44,8 @@ from clickpulse.operators.sessionize import (
     assign_sessions,
     curated_projection,
     gap_seconds_of,
-    sessionize,
     sessionize_days,
+    sessionize_range,
 )
 from clickpulse.plans.common import ensure_checkpoint_dir
 from clickpulse.sources import csv as csv_source
@@ -190,8 +190,7 @@ def ingest(
     with recorded(spark, req.checkpoint_path, days, req.gap_minutes, req.inputs) as (run_id,):
         warehouse.register_table(spark, req.database, req.table, req.warehouse_path)
         source = raw if raw is not None else csv_source.read_raw_csv(spark, list(req.inputs))
-        curated = sessionize(source, req.gap_minutes, zone)
-        in_range = curated.where(F.col("event_date").between(_day(req.start_date), _day(req.end_date)))
+        in_range = sessionize_range(source, req.start_date, req.end_date, req.gap_minutes, zone)
         _load_days(spark, in_range, req.warehouse_path, req.database, req.table, req.repair_partitions)
     return run_id
 
@@ -330,8 +329,7 @@ def load_range(
     """
     req = ingest_request(["<dataframe>"], warehouse_path, warehouse_path, start_date, end_date, gap_minutes)
     with recorded(spark, checkpoint_path or warehouse_path, [(req.start_date, req.end_date)], req.gap_minutes):
-        curated = sessionize(raw, gap_minutes, zone)
-        in_range = curated.where(F.col("event_date").between(_day(req.start_date), _day(req.end_date)))
+        in_range = sessionize_range(raw, req.start_date, req.end_date, gap_minutes, zone)
         _load_days(spark, in_range, warehouse_path, None, None, False)
 
 

@@ -238,3 +238,31 @@ def test_malformed_time_can_fail_the_job(raw_df):
         sz.sessionize(raw_df(rows), on_bad_time="error").collect()
     ok = [("2019-10-01 00:00:00 UTC", 1), (None, 1), ("2019-10-01 00:01:00", None)]
     assert sz.sessionize(raw_df(ok), on_bad_time="error").count() == 1
+
+
+@pytest.mark.parametrize("gap", [5, 360, 2147483647])
+def test_a_range_alone_has_the_ids_of_a_full_load(spark, raw_df, gap):
+    rng, start = random.Random(gap), dt.datetime(2021, 6, 5)
+    rows = [(f"{start + dt.timedelta(seconds=rng.randrange(5 * 86400))}", rng.randrange(30)) for _ in range(600)]
+    rows += [(f"{start + dt.timedelta(minutes=4 * i)} UTC", 99) for i in range(1500)] + [("2021-06-07", 1), ("2021-06-07 9:00:00", 1), (None, 1)]
+    raw = raw_df(rows)
+    for first, last in (("2021-06-07", "2021-06-08"), ("0001-01-01", "9999-12-31"), ("2021-06-20", "2021-06-21")):
+        whole = sessionize(raw, gap).where(F.col("event_date").between(first, last))
+        assert sorted(map(str, sessionize_range(raw, first, last, gap).collect())) == sorted(map(str, whole.collect()))
+
+
+def test_a_range_reads_no_later_times(spark, raw_df):
+    plan = sessionize_range(raw_df([("2021-06-07 01:00:00", 1)]), "2021-06-07", "2021-06-08")._jdf.queryExecution().optimizedPlan().toString()
+    scans = plan.count("LogicalRDD")
+    assert scans and plan.count("event_time#") and len([line for line in plan.splitlines() if "Filter" in line and "(event_time#" in line and " < 2021-06-" in line]) == scans
+
+
+@pytest.mark.parametrize("gap", [5, 360, 2147483647])
+def test_a_range_alone_has_the_ids_of_a_full_load(raw_df, gap):
+    rng, start = random.Random(gap), dt.datetime(2021, 6, 5)
+    rows = [(f"{start + dt.timedelta(seconds=rng.randrange(5 * 86400))}", rng.randrange(30)) for _ in range(600)]
+    rows += [(f"{start + dt.timedelta(minutes=4 * i)} UTC", 99) for i in range(1500)] + [("2021-06-07", 1), ("2021-06-07 9:00:00", 1), (None, 1)]
+    raw = raw_df(rows)
+    for first, last in (("2021-06-07", "2021-06-08"), ("0001-01-01", "9999-12-31"), ("2021-06-20", "2021-06-21")):
+        whole = sz.sessionize(raw, gap).where(F.col("event_date").between(first, last))
+        assert ids(sz.sessionize_range(raw, first, last, gap)) == ids(whole)
