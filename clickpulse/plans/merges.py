@@ -8,7 +8,7 @@ and a second call finishes the job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickpulse.config import CURATED_COLUMNS, DEFAULT_GAP_MINUTES, DEFAULT_ZONE
@@ -16,6 +16,8 @@ from clickpulse.functions import epoch_seconds, local_date, session_id, wall_clo
 from clickpulse.operators.events import T_COL, valid_events
 from clickpulse.operators.sessionize import (
     CELL,
+    COUNT,
+    FIRST,
     START,
     assign_sessions,
     cell_of,
@@ -27,6 +29,12 @@ from clickpulse.plans.common import ensure_checkpoint_dir
 from clickpulse.plans.loads import last_events, recorded
 from clickpulse.sources import rewrites, warehouse
 
+# While the files of stored days hold so many rows on average, a merge leaves rows that don't change where they lie;
+# otherwise it groups the days' rows into few files again.
+ROWS_PER_FILE = 20_000
+# Bits that mark changed cells, 64 to a row of a broadcast table.
+MARKS = 1 << 24
+
 
 def _stored_start() -> Column:
     return F.substring_index("session_id", "_", -1).cast("long")
@@ -38,6 +46,12 @@ def _with_start(rows: DataFrame, zone: str) -> DataFrame:
     return rows.withColumns(ids).select(*CURATED_COLUMNS)
 
 
+def _uuid_text(packed: Column) -> Column:
+    digits = F.lower(F.hex(packed))
+    parts = [F.substring(digits, start, length) for start, length in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))]
+    return F.concat(parts[0], *[c for part in parts[1:] for c in (F.lit("-"), part)])
+
+
 def merge_delivery(
     spark: SparkSession,
     delivery: DataFrame,
@@ -64,33 +78,90 @@ def merge_delivery(
         return False
     ensure_checkpoint_dir(spark)
     new = valid_events(delivery).withColumn(T_COL, epoch_seconds("event_time_utc")).withColumn("event_date", local_date(T_COL, zone))
-    first, last = new.agg(F.min("event_date"), F.max("event_date")).first()
+    # Lists of calendar days.
+    days = {row["event_date"] for row in new.select("event_date").distinct().collect()}
+    first, last = min(days, default=None), max(days, default=None)
     with recorded(spark, checkpoint_path or warehouse_path, [(first, last)], gap_minutes, [name]):
         if first is None:
             rewrites.note(spark, warehouse_path, "nothing to merge", name, rewrites.DONE)
             return True
         stored = warehouse.read_location(spark, warehouse_path)
         recent = stored.where(F.col("event_date") >= F.lit(first)).withColumn(T_COL, epoch_seconds("event_time_utc"))
-        recent = recent.withColumn(CELL, cell_of(T_COL, gap))
-        users = new.select("user_id").distinct()
-        seeds = last_events(stored, first, gap).join(users, "user_id", "left_semi")
-        times = recent.select("user_id", T_COL).join(users, "user_id", "left_semi")
-        times = times.unionByName(new.select("user_id", T_COL)).unionByName(seeds.select("user_id", T_COL))
-        cells = session_cells(times, gap).select("user_id", CELL, START)
-        known = seeds.select("user_id", F.col(T_COL).alias(START), "_since")
-        cells = cells.join(known, ["user_id", START], "left").select("user_id", CELL, F.coalesce("_since", START).alias(START))
-        cells = cells.checkpoint(eager=True)  # read twice below
-        moved = recent.select("user_id", CELL, "event_date", _stored_start().alias("_old")).join(cells, ["user_id", CELL])
-        moved = moved.where(F.col("_old") != F.col(START)).select("event_date")
-        # A list of calendar days.
-        days = [row["event_date"] for row in moved.unionByName(new.select("event_date")).distinct().collect()]
-        kept = recent.where(F.col("event_date").isin(days)).join(cells, ["user_id", CELL], "left")
-        kept = _with_start(kept.withColumn(START, F.coalesce(START, _stored_start())), zone)
-        added = curated_projection(new.withColumn(CELL, cell_of(T_COL, gap)).join(cells, ["user_id", CELL]), zone)
-        rewrites.replace_days(kept.unionByName(added), warehouse_path, name)
+        recent = recent.withColumn(START, _stored_start())
+        seeds = last_events(stored, first, gap)
+        starts = _changed_starts(recent, new, seeds, gap).checkpoint(eager=True)  # read twice below
+        days |= {row["event_date"] for row in starts.where("_stored").select("event_date").distinct().collect()}
+        kept = recent.where(F.col("event_date").isin(list(days)))
+        same = None
+        files = stored.where(F.col("event_date").isin(list(days))).groupBy("_metadata.file_path").count()
+        if (files.agg(F.avg("count")).first()[0] or 0) >= ROWS_PER_FILE:
+            same, kept = _apart(kept, starts, gap)
+        merged = _merged(kept, new, starts, gap, zone)
+        rewrites.replace_days(same.unionByName(merged) if same else merged, warehouse_path, name, grouped=True)
     return True
 
 
+def _changed_starts(recent: DataFrame, new: DataFrame, seeds: DataFrame, gap: int) -> DataFrame:
+    """Session starts of the delivery's users that a gap cell's own rows don't tell.
+
+    One row per user, cell and day with ``_start``, left out where all rows are
+    stored with that start, or none is stored and the first row opens the
+    session.  ``_stored`` says whether the cell has stored rows.
+    """
+    users = new.select("user_id").distinct()
+    seeds = seeds.join(users, "user_id", "left_semi")
+    times = recent.select("user_id", T_COL, "event_date", F.col(START).alias("_old")).join(users, "user_id", "left_semi")
+    times = times.unionByName(new.select("user_id", T_COL, "event_date"), allowMissingColumns=True)
+    times = times.unionByName(seeds.select("user_id", T_COL), allowMissingColumns=True)
+    old = [F.min("_old").alias("_least"), F.max("_old").alias("_most"), F.count("_old").alias("_kept")]
+    cells = session_cells(times, gap, split_by={"event_date": F.col("event_date")}, also=old)
+    known = seeds.select("user_id", F.col(T_COL).alias(START), "_since")
+    cells = cells.where("event_date is not null").join(known, ["user_id", START], "left").withColumn(START, F.coalesce("_since", START))
+    untouched = (F.col("_kept") == F.col(COUNT)) & (F.col("_least") == F.col(START)) & (F.col("_most") == F.col(START))
+    opened = (F.col("_kept") == 0) & (F.col(FIRST) == F.col(START))
+    changed = cells.where(~F.coalesce(untouched, F.lit(False)) & ~opened)
+    return changed.select("user_id", CELL, "event_date", START, (F.col("_kept") > 0).alias("_stored"))
+
+
+def _apart(kept: DataFrame, starts: DataFrame, gap: int) -> tuple[DataFrame, DataFrame]:
+    """Stored rows that surely stay as they are, in curated form, and those whose session may change.
+
+    Cells with a new start set one of ``MARKS`` bits each.  Their table has a
+    fixed size, however large the delivery is; a bit shared by chance only
+    sends a few more rows through the shuffle.
+    """
+    mark = F.pmod(F.xxhash64("user_id", CELL), F.lit(MARKS))
+    word, bit = F.floor(mark / 64).alias("_word"), F.pmod(mark, F.lit(64)).cast("int")
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_bits")
+    marks = starts.where("_stored").groupBy(word).agg(bits)
+    rows = kept.withColumn(CELL, cell_of(T_COL, gap)).withColumn("_word", word).join(F.broadcast(marks), "_word", "left")
+    marked = F.coalesce(F.bit_get("_bits", bit), F.lit(0)) == 1
+    return rows.where(~marked).select(*CURATED_COLUMNS), rows.where(marked).select(*kept.columns)
+
+
+def _merged(kept: DataFrame, new: DataFrame, starts: DataFrame, gap: int, zone: str) -> DataFrame:
+    """Stored and new rows in curated form, day by day, with the sessions of ``starts``.
+
+    The starts travel among the rows, so a single shuffle both brings them to
+    their rows and groups the rows by day.  Session columns are made after it.
+    """
+    added = curated_projection(new.withColumn(START, F.lit(None).cast("long")), zone).withColumn(START, F.lit(None).cast("long"))
+    rows = kept.select(*CURATED_COLUMNS, START).unionByName(added).drop("session_id", "session_start_kst")
+    rows = rows.withColumn(CELL, cell_of(epoch_seconds("event_time_utc"), gap))
+    # The widest column: ids that are UUIDs travel as their 16 bytes, all others as they are.
+    source = F.col("source_user_session")
+    packed = F.unhex(F.replace(source, F.lit("-"), F.lit("")))
+    rows = rows.withColumn("_uuid", F.when(_uuid_text(packed) == source, packed))
+    rows = rows.withColumn("source_user_session", F.when(F.col("_uuid").isNull(), source))
+    told = starts.select("user_id", CELL, "event_date", F.col(START).alias("_told"))
+    rows = rows.unionByName(told, allowMissingColumns=True).repartitionByRange("event_date", "user_id", CELL)
+    cell = Window.partitionBy("event_date", "user_id", CELL)
+    opening = F.min(epoch_seconds("event_time_utc")).over(cell)
+    start = F.coalesce(F.max("_told").over(cell), START, opening)
+    rows = rows.withColumn("_new", start).where("_told is null").withColumn(START, F.col("_new"))
+    return _with_start(rows.withColumn("source_user_session", F.coalesce("source_user_session", _uuid_text(F.col("_uuid")))), zone)
+
+
 def rebuild_sessions(
     spark: SparkSession,
     warehouse_path: str,

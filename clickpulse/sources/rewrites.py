@@ -52,11 +52,14 @@ def is_done(spark: SparkSession, location: str, name: str) -> bool:
     return not history(spark, location).where((F.col("name") == name) & (F.col("step") == DONE)).isEmpty()
 
 
-def replace_days(rows: DataFrame, location: str, name: str) -> None:
-    """Replace each stored day that ``rows`` holds by its rows there; ``rows`` may read the table itself."""
+def replace_days(rows: DataFrame, location: str, name: str, grouped: bool = False) -> None:
+    """Replace each stored day that ``rows`` holds by its rows there; ``rows`` may read the table itself.
+
+    ``grouped`` rows already lie day by day in their partitions and aren't shuffled again.
+    """
     spark, rewrite = rows.sparkSession, uuid.uuid4().hex
     folder = _path(location, rewrite)
-    warehouse.write_days(rows, folder)
+    warehouse.write_days(rows, folder, grouped, "zstd")
     note(spark, location, rewrite, name, READY)
     _put_in_place(spark, location, rewrite, name)
     made = spark._jvm.org.apache.hadoop.fs.Path(folder)  # by this very call, and no longer needed
