@@ -9,7 +9,8 @@ together with those of its neighbours.
 
 from __future__ import annotations
 
-import string
+import os
+import uuid
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
@@ -17,94 +18,160 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from clickpulse.llm.store import settle
 
 WIDTH = 2048
 END_ID = 1
-#: Runs between two spaces that are longer than this are tokenized each time they come.
+#: Runs that are longer than this are tokenized each time they come.
 LONG_RUN = 64
-#: What a remembered run takes besides its characters: two keys, two values and their places in the tables.
-ENTRY_BYTES = 170
+#: Characters of text that are tokenized and packed at a time; a longer document comes alone.
+STRETCH = 4 << 20
 PIECES = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
 SCHEMA = ", ".join(f"{name} bigint" for name in [*PIECES, "sequence_id", "offset"]) + ", open boolean"
 
+SPACES = " \t\n\v\f\r"
+LETTER, SIGN, SPACE, BINDING = 1, 2, 4, 8
+#: What each byte of a text is.  An apostrophe (it's), a bar (<|endoftext|>) and all beyond ASCII bind their neighbours.
+KINDS = np.array([BINDING if b > 127 or chr(b) in "'|" else SPACE if chr(b) in SPACES else LETTER if chr(b).isalpha() else SIGN for b in range(256)], np.uint8)
+
+
+def split_runs(texts: list[str]) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All texts cut into runs, and the number of the run that each text starts with (and the last one ends before).
+
+    A run ends after white space, and where an ASCII letter meets another sign
+    of ASCII that binds nothing.  No token reaches over such a place.
+    """
+    text = pa.array(texts, pa.large_string())
+    _, offsets, content = text.buffers()
+    content = content or pa.py_buffer(b"")
+    offsets = np.frombuffer(offsets, np.int64, len(texts) + 1)
+    kinds = KINDS[np.frombuffer(content, np.uint8, offsets[-1])]
+    left, right = kinds[:-1], kinds[1:]
+    cut = np.zeros(len(kinds) + 1, bool)
+    cut[1:-1] = (left | right == LETTER | SIGN) | (left == SPACE) & (right != SPACE)
+    cut[offsets] = True
+    cuts = np.flatnonzero(cut)
+    runs = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
+    return runs.dictionary_encode(), np.searchsorted(cuts, offsets)
+
+
+class Remembered:
+    """Texts and their token ids, in flat arrays.  The empty text, which has none, is always there."""
+
+    def __init__(self) -> None:
+        self.names = pa.array([""], pa.large_string())
+        self.sizes, self.ids = np.zeros(1, np.int64), np.empty(0, "<u4")
+
+    def __len__(self) -> int:
+        return len(self.names)
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self.names.to_pylist())
+
+    def held(self) -> int:
+        """Bytes of memory."""
+        return self.names.nbytes + self.sizes.nbytes + self.ids.nbytes
+
+    def add(self, names: pa.Array, ids: np.ndarray, sizes: np.ndarray) -> None:
+        self.names = pa.concat_arrays([self.names, names])
+        self.sizes, self.ids = np.concatenate([self.sizes, sizes]), np.concatenate([self.ids, ids])
+
+    def forget(self, longer_than: int) -> None:
+        """Drop all texts of more characters."""
+        stay = pc.less_equal(pc.utf8_length(self.names), longer_than)
+        if stay.false_count:
+            mask = stay.to_numpy(zero_copy_only=False)
+            self.ids = self.ids[np.repeat(mask, self.sizes)]
+            self.names, self.sizes = self.names.filter(stay), self.sizes[mask]
+
 
 class WordIds:
     """Token ids (little-endian, 32 bits each) of texts, with every word tokenized once.
 
     The tokenizer lower-cases, drops white space and splits a text into words
-    and runs of signs, so the ids of a run between two spaces depend on
-    nothing around it.  Runs and their lower-case words are remembered; new words
-    are tokenized together, and the ids that end a word tell where one stops.
-    The memory starts afresh once it holds about ``most`` bytes, and no run of
-    more than ``LONG_RUN`` characters outlasts the call that it came with.
+    and runs of signs, so the ids of a run (see ``split_runs``) depend on
+    nothing around it.  ``words`` remembers words of ASCII letters in lower case,
+    ``runs`` all other runs as they stand.  New words are tokenized together, and
+    the ids that end a word tell where one stops.  The memory starts afresh once it
+    holds about ``most`` bytes, and no run of more than ``LONG_RUN`` characters
+    outlasts the call that it came with.
     """
 
-    def __init__(self, tokenizer: Tokenizer, most: int = 128 << 20):
-        self.tokenizer, self.most, self.held = tokenizer, most, 0
+    def __init__(self, tokenizer: Tokenizer, most: int = 64 << 20):
+        self.tokenizer, self.most = tokenizer, most
+        # Lower-case ASCII words need neither normalizing nor a search for their ends.
+        self.plain = Tokenizer.from_str(tokenizer.to_str())
+        self.plain.normalizer, self.plain.pre_tokenizer = normalizers.Sequence([]), pre_tokenizers.WhitespaceSplit()
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.words: dict[str, bytes] = {"": b""}
-        self.runs: dict[str, bytes] = {}
+        self.words, self.runs = Remembered(), Remembered()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
-        if self.held > self.most:
-            self.words, self.runs, self.held = {"": b""}, {}, 0
-        runs = [t.replace("\n", " ").split(" ") for t in texts]
-        new = set().union(*runs).difference(self.runs)
-        self._learn_runs(new)
-        out = [b"".join(map(self.runs.__getitem__, text)) for text in runs]
-        for run in new:
-            if len(run) > LONG_RUN:
-                del self.runs[run]
-                self.words.pop(run.rstrip(string.punctuation).lower(), None)
-            else:
-                self.held += ENTRY_BYTES + 6 * len(run)
-        return out
-
-    def _learn_runs(self, runs: set[str]) -> None:
-        plain, cores, odd = [], [], []
-        for run in runs:
-            core = run.rstrip(string.punctuation)
-            if core.isalpha() and "\u03a3" not in core:  # a capital sigma's lower case depends on its place
-                plain.append(run)
-                cores.append(core)
-            else:
-                odd.append(run)
-        tails = [run[len(core) :] for run, core in zip(plain, cores, strict=True)]
-        cores = "\n".join(cores).lower().split("\n")
-        words = self.words
-        self._learn_words(set(cores).difference(words))
-        for tail in set(tails).difference(words):
-            words[tail] = self._ids(tail).tobytes()
-        self.runs.update((run, words[core] + words[tail]) for run, core, tail in zip(plain, cores, tails, strict=False))
-        self.runs.update((run, self._ids(run).tobytes()) for run in odd)
-
-    def _learn_words(self, new: set[str]) -> None:
-        names = list(new)
-        ids = self._ids(" ".join(names))
-        cuts = (4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()
-        if len(cuts) == len(names):
-            whole = ids.tobytes()
-            self.words.update((name, whole[a:b]) for name, a, b in zip(names, [0, *cuts], cuts, strict=False))
-        else:  # some letter turns into several words once it is normalized
-            self.words.update((name, self._ids(name).tobytes()) for name in names)
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        if self.words.held() + self.runs.held() > self.most:
+            self.words, self.runs = Remembered(), Remembered()
+        runs, bounds = split_runs(texts)
+        names = pc.ascii_rtrim(runs.dictionary, SPACES)
+        simple = pc.ascii_is_alpha(names)
+        words, others = pc.ascii_lower(names.filter(simple)), names.filter(pc.invert(simple))
+        known = self._learn(self.words, words, self.plain), self._learn(self.runs, others, self.tokenizer)
+
+        # Where the ids of each distinct run lie, and how many there are.
+        mask, at = simple.to_numpy(zero_copy_only=False), np.empty(len(names), np.int64)
+        at[mask], at[~mask] = known[0], known[1] + len(self.words)
+        sizes, ids = (np.concatenate(both) for both in ((self.words.sizes, self.runs.sizes), (self.words.ids, self.runs.ids)))
+        first, sizes = (np.cumsum(sizes) - sizes)[at], sizes[at]
+
+        codes = runs.indices.to_numpy()
+        counts = sizes[codes]
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        places = np.repeat(first[codes] - ends[:-1], counts)
+        places += np.arange(len(places))
+        ids, cuts = ids[places], ends[bounds].tolist()
+        self.words.forget(LONG_RUN)
+        self.runs.forget(LONG_RUN)
+        return [ids[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)]
+
+    def _learn(self, memory: Remembered, names: pa.Array, tokenizer: Tokenizer) -> np.ndarray:
+        """The places of ``names`` in the memory, which takes in those that it lacks."""
+        places, before = pc.index_in(names, memory.names), len(memory)
+        lacks = places.is_null()
+        missing = names.filter(lacks)
+        new = missing.unique()
+        letters = pc.utf8_is_alpha(new)
+        words, mixed = new.filter(letters), new.filter(pc.invert(letters))
+        if len(words):
+            ids = _ids(tokenizer, [" ".join(words.to_numpy(zero_copy_only=False))])[0]
+            cuts = np.flatnonzero(self.ends[ids]) + 1
+            if len(cuts) == len(words):
+                memory.add(words, ids, np.diff(cuts, prepend=0))
+            else:  # some letter turns into several words once it is normalized
+                mixed = new
+        if len(mixed):
+            found = _ids(tokenizer, mixed.to_pylist())
+            memory.add(mixed, np.concatenate(found), np.array([len(ids) for ids in found]))
+        places = places.fill_null(0).to_numpy().astype(np.int64)
+        places[lacks.to_numpy(zero_copy_only=False)] = pc.index_in(missing, memory.names.slice(before)).to_numpy() + before
+        return places
+
+
+def _ids(tokenizer: Tokenizer, texts: list[str]) -> list[np.ndarray]:
+    return [np.array(found.ids, "<u4") for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(path: str) -> Tokenizer:
-    """The tokenizer file, read once per Python worker."""
-    return Tokenizer.from_file(path)
+def _word_ids(path: str, call: str) -> WordIds:
+    """The tokenizer file and what is known of its words, which a worker's tasks of one ``call`` share."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks already keep the cores busy
+    return WordIds(Tokenizer.from_file(path))
 
 
 class OpenWindows:
@@ -169,12 +236,15 @@ def pack_documents(docs: DataFrame, tokenizer: str, *, width: int = WIDTH, windo
     is bounded by ``windows * fan_in`` windows.
     """
 
+    call = uuid.uuid4().hex
+
     def tokenize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids, packer, base = WordIds(_tokenizer(tokenizer)), OpenWindows(windows, width), _base()
+        ids, packer, base = _word_ids(tokenizer, call), OpenWindows(windows, width), _base()
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                part, rows = batch.iloc[at : at + 256], []
-                for doc, tokens in zip(part["doc_id"].astype("Int64"), ids.encode(part["text"].fillna("").tolist()), strict=True):
+            texts = batch["text"].fillna("")
+            for _, part in texts.groupby(texts.str.len().cumsum() // STRETCH):
+                rows = []
+                for doc, tokens in zip(batch.loc[part.index, "doc_id"].astype("Int64"), ids.encode(part.tolist()), strict=True):
                     tokens += END_ID.to_bytes(4, "little")
                     total = len(tokens) // 4
                     for start in range(0, total, width):

@@ -201,6 +201,23 @@ def test_word_ids_equal_the_tokenizers_on_odd_text():
         assert np.frombuffer(found, "<u4").tolist() == ids.tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
+def test_word_ids_equal_the_tokenizers_wherever_signs_and_words_meet():
+    rng = random.Random(5)
+    ids = window_packing.WordIds(Tokenizer.from_file(word_tokenizer()))
+    parts = ["it", "'", "'s", "S", "LL", ",", "=", "\u0338", "\u0301", "\u0308", "T", "é", "É", "×", "\u00a0", "\u2028", " ", "\n", "\x1c", "7", "<", "|", "|>", "<|endoftext|>", "İ", "Σ", "क़", "語", "\U0001f600", "\x00"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(3_000)]
+    for text, found in zip(texts, [*ids.encode(texts[:1_000]), *ids.encode(texts[1_000:])], strict=True):
+        assert np.frombuffer(found, "<u4").tolist() == ids.tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
+def test_a_known_word_is_not_tokenized_again_for_its_signs_and_capitals():
+    ids = window_packing.WordIds(Tokenizer.from_file(word_tokenizer()))
+    ids.encode(["one two"])
+    ids.encode(["One, two,one\nTWO (one)\ttwo,"])
+    assert sorted(ids.words) == ["", "one", "two"]
+    assert sorted(ids.runs) == ["", "(", ")", ","]
+
+
 def test_notices_are_found_despite_edits(spark, docs, nothing):
     rows = [(1, "x\nPermission is herby granted, free of charge, to any persn obtaining a copy!", None, None, None), (2, "é GNU General\nPublic-License, MIT licenses", None, None, None)]
     found = {r.doc_id: r for r in license_scan.scan_licenses(spark.createDataFrame(rows, DOCS)).collect()}
