@@ -11,19 +11,21 @@ its ancestors is worked out once for all of them.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpulse.llm.store import settle
 
 #: Bytes of a text as terms: A-Z in lower case, a-z and everything beyond ASCII; the rest separates.
-TERM_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c > 127 else 32 for c in range(256))
+TERM_BYTES = np.array([c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c > 127 else 32 for c in range(256)], np.uint8)
+#: Bytes of text whose terms are counted at a time; a longer document is taken whole.
+STRETCH = 32 << 20
 
 #: The audit with the library's default settings, stated over the table ``documents``.
 SOURCE_DIVERGENCE_SQL = r"""
@@ -48,24 +50,56 @@ SELECT lang, source, part, item, value::BIGINT AS value, rank::INTEGER AS rank F
 """
 
 
+def _numbered(values: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The distinct values, and each value's place among them."""
+    found = values.dictionary_encode()
+    return found.dictionary, found.indices.to_numpy().astype(np.int64)
+
+
+def _terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct terms of some texts; and for each occurrence, the term's place among them and the text's."""
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    content = TERM_BYTES[np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]]
+    offsets = offsets - offsets[0]
+    gaps = content == 32
+    cut = np.zeros(len(content) + 1, bool)
+    cut[1:-1] = gaps[:-1] & ~gaps[1:]
+    cut[offsets] = True
+    cuts = np.flatnonzero(cut)  # each piece is a term with the gap after it, or the gap that a text begins with
+    pieces, piece = _numbered(pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content)))
+    terms, term = _numbered(pc.ascii_rtrim(pieces, " "))
+    term, text = term[piece], np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(cuts, offsets)))
+    filled = pc.not_equal(terms, "").to_numpy(zero_copy_only=False)[term]
+    return terms, term[filled], text[filled]
+
+
+def _count(batch: pa.RecordBatch) -> pa.RecordBatch:
+    (langs, lang), (sources, source) = _numbered(batch["lang"]), _numbered(batch["source"])
+    groups, group = np.unique(lang * len(sources) + source, return_inverse=True)
+    terms, term, text = _terms(batch["text"].cast(pa.large_string()))
+    # Sorted by group, term and text, equal numbers are a term's occurrences in one text.
+    places = np.sort((group[text] * len(terms) + term) * len(batch) + text)
+    pairs = places // len(batch)
+    first = np.flatnonzero(np.diff(pairs, prepend=-1))
+    n = np.diff(first, append=len(pairs))
+    held = np.add.reduceat(np.diff(places, prepend=-1) != 0, first, dtype=np.int64) if len(first) else n
+    group, term = np.divmod(pairs[first], max(len(terms), 1))
+    lang, source = np.divmod(groups[group], len(sources))
+    names = [values.take(pa.array(at)).cast(pa.string()) for values, at in ((langs, lang), (sources, source), (terms, term))]
+    return pa.RecordBatch.from_arrays([*names, pa.array(n, pa.int64()), pa.array(held, pa.int64())], ["lang", "source", "term", "n", "held"])
+
+
 def count_terms(docs: DataFrame) -> DataFrame:
     """``(lang, source, term, n, held)``: occurrences of each term, and how many documents hold it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            groups = defaultdict(lambda: (Counter(), Counter()))
-            for lang, source, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                terms = text.translate(TERM_BYTES).split()
-                times, held = groups[lang, source]
-                times.update(terms)
-                held.update(set(terms))
-            for (lang, source), (times, held) in groups.items():
-                names = [pa.repeat(name, len(times)) for name in (lang, source)]
-                terms = pa.array(list(times), pa.binary()).cast(pa.string())
-                counts = [pa.array(list(c), pa.int64()) for c in (times.values(), map(held.__getitem__, times))]
-                yield pa.RecordBatch.from_arrays([*names, terms, *counts], ["lang", "source", "term", "n", "held"])
-
-    rows = docs.select("lang", "source", F.col("text").cast("binary")).mapInArrow(count, "lang string, source string, term string, n bigint, held bigint")
+            stretch = np.cumsum(pc.binary_length(batch["text"]).to_numpy().astype(np.int64)) // STRETCH
+            starts = np.flatnonzero(np.diff(stretch, prepend=-1)).tolist()
+            for start, end in zip(starts, [*starts[1:], len(batch)], strict=True):
+                yield _count(batch.slice(start, end - start))
+
+    rows = docs.select("lang", "source", "text").mapInArrow(count, "lang string, source string, term string, n bigint, held bigint")
     return rows.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("held").alias("held"))
 
 
@@ -82,91 +116,75 @@ def gap(p, q):
 GAP_SQL = "(({p} - {q}) * ({p} - {q})) div ({p} + {q})"
 
 
-class Meetings:
-    """Nodes that met their ancestors, worked out together once there are many."""
-
-    def __init__(self) -> None:
-        self.names: dict[str, int] = {}
-        self.totals: dict[tuple[str, str], int] = defaultdict(int)
-        self.above: list[tuple] = []
-        self.own: list[tuple] = []
-
-    def add(self, node: tuple, times: int, ancestors: list[tuple]) -> None:
-        self.own.append((*node, times, len(ancestors)))
-        self.above += ancestors
-        if len(self.above) > 1 << 18:
-            self._settle()
-
-    def _settle(self) -> None:
-        if not self.above:
-            return
-        source, p, zero, times, many = zip(*self.own, strict=True)
-        other, q, none = zip(*self.above, strict=True)
-        number = lambda names: np.array([self.names.setdefault(name, len(self.names)) for name in names])
-        p, zero, times, source = (np.repeat(x, many) for x in (np.array(p), np.array(zero), np.array(times), number(source)))
-        q, none, pair = np.array(q), np.array(none), number(other) << 32 | source
-        value = times * (gap(p, q) - gap(p, none) - gap(zero, q) + gap(zero, none))
-        pairs, place = np.unique(pair, return_inverse=True)
-        sums = np.zeros(len(pairs), np.int64)
-        np.add.at(sums, place, value)
-        names = list(self.names)
-        for both, total in zip(pairs.tolist(), sums.tolist(), strict=True):
-            self.totals[names[both >> 32], names[both & 0xFFFFFFFF]] += total
-        self.own, self.above = [], []
-
-    def sums(self, lang: str | None) -> pd.DataFrame:
-        self._settle()
-        return pd.DataFrame([(lang, *pair, value) for pair, value in self.totals.items()], columns=["lang", "source", "item", "value"])
-
-
-class Branch:
-    """The branch of the tree that the walk is on, with the number of terms below each node."""
-
-    def __init__(self) -> None:
-        self.nodes: list[tuple] = []
-        self.below: list[int] = []
-
-    def enter(self, nodes: list[tuple], times: int) -> None:
-        self.nodes += nodes
-        self.below += [0] * len(nodes)
-        self.below[-1] += times
-
-    def leave(self, depth: int, met: Meetings) -> None:
-        """Go back up to ``depth``: each node left meets its ancestors once, for all terms below it."""
-        while len(self.nodes) > depth:
-            node, times = self.nodes.pop(), self.below.pop()
-            if self.nodes:
-                self.below[-1] += times
-                met.add(node, times, self.nodes)
+class Tree:
+    """The tree of some sorted paths.
+
+    A node goes by the place of its entry in the first path that holds it, all
+    paths laid end to end.
+    """
+
+    def __init__(self, lang: np.ndarray, sizes: np.ndarray, entries: list[np.ndarray], times: np.ndarray):
+        path = np.repeat(np.arange(len(sizes)), sizes)
+        first = np.cumsum(sizes) - sizes
+        places = np.arange(len(path))
+        depth = places - first[path]
+        # An entry is shared if the path before has the same ones up to there.
+        same = (path > 0) & (depth < sizes[path - 1]) & (lang[path] == lang[path - 1])
+        here = np.flatnonzero(same)
+        there = first[path[here] - 1] + depth[here]
+        same[here] = np.logical_and.reduce([values[here] == values[there] for values in entries])
+        breaks = np.cumsum(~same)
+        shared = breaks == (breaks - ~same)[first][path]
+        # The node of a shared entry is the last one that began at its depth.
+        order = np.argsort(depth, kind="stable")
+        node = np.empty_like(places)
+        node[order] = order[np.maximum.accumulate(np.where(shared[order], 0, places))]
+        self.nodes = np.flatnonzero(~shared)
+        self.parent = np.where(depth > 0, node[places - 1], -1)
+        #: Number of terms below each node.
+        self.below = np.zeros(len(places), np.int64)
+        np.add.at(self.below, node, times[path])
+
+    def meetings(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """All pairs of a node and one of its ancestors, first the parents."""
+        nodes, above = self.nodes, self.parent[self.nodes]
+        while len(nodes := nodes[above >= 0]):
+            above = above[above >= 0]
+            yield nodes, above
+            above = self.parent[above]
+
+
+def _fold(batch: pa.RecordBatch) -> pa.RecordBatch:
+    entries = batch["path"].flatten()
+    (langs, lang), (sources, source) = _numbered(batch["lang"]), _numbered(entries.field("source"))
+    p, zero = (entries.field(name).to_numpy() for name in ("p", "zero"))
+    sizes = batch["path"].value_lengths().to_numpy().astype(np.int64)
+    tree = Tree(lang, sizes, [source, p, zero], batch["times"].to_numpy())
+    lang, sums = np.repeat(lang, sizes), []
+    for node, above in tree.meetings():
+        value = gap(p[node], p[above]) - gap(p[node], zero[above]) - gap(zero[node], p[above]) + gap(zero[node], zero[above])
+        pair = (lang[node] * len(sources) + source[above]) * len(sources) + source[node]
+        sums.append(pd.Series(tree.below[node] * value).groupby(pair).sum())
+    total = pd.concat(sums).groupby(level=0).sum()
+    rest, item = np.divmod(total.index.to_numpy(), len(sources))
+    lang, source = np.divmod(rest, len(sources))
+    names = [values.take(pa.array(at)) for values, at in ((langs, lang), (sources, source), (sources, item))]
+    return pa.RecordBatch.from_arrays([*names, pa.array(total.to_numpy(), pa.int64())], ["lang", "source", "item", "value"])
 
 
 def shared_corrections(paths: DataFrame) -> DataFrame:
     """Fold the tree of ``(lang, path, times)`` rows into ``(lang, source, item, value)`` corrections.
 
-    A path lists ``(source, p, zero)`` by source, ``zero`` being the share of a
-    term that the source lacks.  Sorted rows walk the tree branch by branch, so
-    a task holds one branch and the sums of a language's pairs of sources.
-    Parts of a tree may lie in several tasks: their corrections add up.
+    A path lists two or more ``(source, p, zero)`` by source, ``zero`` being the
+    share of a term that the source lacks.  In sorted rows equal beginnings are
+    neighbours, so a task builds the tree of one batch of rows at a time.  Parts
+    of a tree may lie in several batches and tasks: their corrections add up.
     """
 
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        branch, met, sums, tree = Branch(), Meetings(), defaultdict(int), None
-        for batch in batches:
-            for lang, path, times in zip(batch["lang"], batch["path"], batch["times"].tolist(), strict=True):
-                if lang != tree:
-                    branch.leave(0, met)
-                    yield met.sums(tree)
-                    tree, met = lang, Meetings()
-                nodes = [(n["source"], n["p"], n["zero"]) for n in path]
-                same = 0
-                while same < min(len(nodes), len(branch.nodes)) and nodes[same] == branch.nodes[same]:
-                    same += 1
-                branch.leave(same, met)
-                branch.enter(nodes[same:], times)
-        branch.leave(0, met)
-        yield met.sums(tree)
-
-    return paths.repartitionByRange("lang", "path").sortWithinPartitions("lang", "path").mapInPandas(fold, "lang string, source string, item string, value bigint")
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_fold(batch) for batch in batches if len(batch))
+
+    return paths.repartitionByRange("lang", "path").sortWithinPartitions("lang", "path").select("lang", "path", "times").mapInArrow(fold, "lang string, source string, item string, value bigint")
 
 
 def audit_sources(docs: DataFrame, *, least: int = 10, top: int = 10) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import random
 import re
 from collections import Counter
@@ -123,3 +124,21 @@ def test_windows_that_only_share_a_block_stay_out_of_the_join(spark):
     prints = repeated.select(F.expr(repeat_anchors.WINDOW_PRINT).alias("block"), F.lit(False).alias("twice"))
     held = repeat_anchors.held_by(repeat_anchors.build_sieve(prints), found)
     assert len(found) == 266 and set(range(100, 110)) <= set(held["start"]) and len(held) < 20
+
+
+def test_the_tree_of_paths_meets_every_pair_of_entries_once():
+    rng = random.Random(9)
+    paths = sorted((rng.choice([0, 0, 1]), [(source, rng.randint(1, 2)) for source in range(5) if rng.random() < 0.8] or [(0, 1)]) for _ in range(200))
+    lang, sizes, times = np.array([l for l, _ in paths]), np.array([len(path) for _, path in paths]), np.arange(1, 201)
+    source, p = (np.array([entry[k] for _, path in paths for entry in path]) for k in (0, 1))
+    tree = source_divergence.Tree(lang, sizes, [source, p], times)
+    begun = {(l, *path[: i + 1]) for l, path in paths for i in range(len(path))}
+    assert len(tree.nodes) == len(begun) < len(source)
+    found, wanted = Counter(), Counter()
+    for nodes, above in tree.meetings():
+        for node, other in zip(nodes.tolist(), above.tolist(), strict=True):
+            found[source[other], p[other], source[node], p[node]] += tree.below[node]
+    for (_, path), many in zip(paths, times.tolist(), strict=True):
+        for other, node in itertools.combinations(path, 2):
+            wanted[*other, *node] += many
+    assert found == wanted
