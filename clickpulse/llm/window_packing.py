@@ -31,7 +31,7 @@ WIDTH = 2048
 END_ID = 1
 #: Runs that are longer than this are tokenized each time they come.
 LONG_RUN = 64
-#: Characters of text that are tokenized and packed at a time; a longer document comes alone.
+#: Characters of text that are tokenized and packed at a time; a longer document is taken whole.
 STRETCH = 4 << 20
 PIECES = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
 SCHEMA = ", ".join(f"{name} bigint" for name in [*PIECES, "sequence_id", "offset"]) + ", open boolean"
